@@ -259,3 +259,36 @@ def first_event_per_key(events: DataFrame) -> DataFrame:
         .groupBy(*K)
         .agg(F.min(TS).alias("first_event_at"), F.count_distinct("event_id").alias("events"))
     )
+
+
+def assign_to_sessions(items: DataFrame, sessions: DataFrame, ts_col: str,
+                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add to each item the ``session_start`` of the session of its timeline that holds it.
+
+    ``items`` carry the timeline key and a time ``ts_col``; ``sessions`` carry the key and
+    ``session_start``. The session of an instant is the one with the latest start at or
+    before it, so session starts and items are merged into one timeline and that start is
+    carried forward: a running maximum inside each (K, bucket) plus the latest start of
+    earlier buckets from the summary. This replaces an interval join. Items before the first
+    session of their key get NULL.
+    """
+    starts = sessions.select(*K, F.col("session_start").alias("_t"), F.lit(True).alias("_is_start"))
+    marked = items.withColumn("_t", F.col(ts_col)).withColumn("_is_start", F.lit(False))
+    both = marked.unionByName(starts, allowMissingColumns=True)
+    lay = with_layout(both, "_t", bucket_seconds)
+    start_time = F.when(F.col("_is_start"), F.col("_t"))
+    lay = lay.withColumn(
+        "_run", F.max(start_time).over(in_bucket(F.col("_us")).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    summary = (
+        lay.groupBy(*PART_COLS)
+        .agg(F.max(start_time).alias("_bstart"))
+        .withColumn("_carried", F.max("_bstart").over(across_buckets(F.col("_tb")).rowsBetween(Window.unboundedPreceding, -1)))
+        .select(*PART_COLS, "_carried")
+    )
+    return (
+        attach_summary(lay, summary)
+        .filter(~F.col("_is_start"))
+        .withColumn("session_start", F.coalesce(F.col("_run"), F.col("_carried")))
+        .drop("_t", "_is_start", "_run", "_carried", "_sk", "_gk", "_tb", "_us")
+    )
