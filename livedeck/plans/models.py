@@ -217,3 +217,9 @@ FIRST_EVENT_PER_KEY_SQL = """
 SELECT season_id, game_id, user_id, MIN(timestamp_utc) AS first_event_at, COUNT(DISTINCT event_id) AS events
 FROM game_events WHERE user_id IS NOT NULL GROUP BY 1, 2, 3
 """
+
+BUILD_ALL_MODELS_SQL = f"""
+SELECT 'sessions' AS table_name, COUNT(*) AS row_count FROM ({VIEWING_SESSIONS_SQL})
+UNION ALL SELECT 'rounds', COUNT(*) FROM ({ROUNDS_SQL})
+UNION ALL SELECT 'staging_rounds', COUNT(*) FROM ({ROUNDS_SQL})
+"""
