@@ -31,6 +31,7 @@ from livedeck.operators.timeline import (
     across_buckets,
     attach_summary,
     in_bucket,
+    materialize,
     with_layout,
 )
 
@@ -75,23 +76,37 @@ def round_events(events: DataFrame) -> DataFrame:
 
 
 def tag_round_ends(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Round events with ``end_event_id``: the smallest terminal id of K timed at or after them."""
+    """Round events with their round end: the terminal of K with the smallest id timed at or after them.
+
+    Adds ``end_event_id`` and, from the same terminal, ``round_end`` (its time) and
+    ``outcome`` (its message type). The minimum runs over structs led by the terminal's
+    id, so the end's details travel with it and need no lookup join. The result is
+    checkpointed: rounds, deal ends and orphan reports all read it more than once.
+    """
     lay = with_layout(round_events(events), TS, bucket_seconds)
-    terminal_id = F.when(is_terminal(F.col("message_type_id")), F.col("event_id"))
+    terminal = F.when(
+        is_terminal(F.col("message_type_id")),
+        F.struct(F.col("event_id").alias("id"), F.col(TS).alias("ts"), F.col("message_type").alias("outcome")),
+    )
     at_or_after = in_bucket(F.col("_us").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    lay = lay.withColumn("_local_end", F.min(terminal_id).over(at_or_after))
+    lay = lay.withColumn("_local_end", F.min(terminal).over(at_or_after))
     summary = (
         lay.groupBy(*PART_COLS)
-        .agg(F.min(terminal_id).alias("_btmin"))
+        .agg(F.min(terminal).alias("_btmin"))
         .withColumn(
             "_later_end",
             F.min("_btmin").over(across_buckets(F.col("_tb").desc()).rowsBetween(Window.unboundedPreceding, -1)),
         )
         .select(*PART_COLS, "_later_end")
     )
-    return attach_summary(lay, summary).select(
-        *_EVENT_COLS, F.least(F.col("_local_end"), F.col("_later_end")).alias("end_event_id")
+    end = F.least(F.col("_local_end"), F.col("_later_end"))
+    tagged = attach_summary(lay, summary).select(
+        *_EVENT_COLS,
+        end["id"].alias("end_event_id"),
+        end["ts"].alias("round_end"),
+        end["outcome"].alias("outcome"),
     )
+    return materialize(tagged)
 
 
 def deal_round_end(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -132,6 +147,8 @@ def rounds(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> D
                     *[F.col(c) for c in K],
                     F.col("hand_shuffled_card_ids").alias("first_hand"),
                     F.col("match_end_card_ids").alias("first_special_hand"),
+                    F.col("round_end"),
+                    F.col("outcome"),
                 ),
                 F.col("event_id"),
             ).alias("_s"),
@@ -164,17 +181,11 @@ def rounds(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> D
     picks = members.filter(F.col("message_type_id") == PICK).select(
         "end_event_id", F.col("selected_card_id").alias("picked_card_id")
     )
-    ends = tagged.filter(is_terminal(F.col("message_type_id"))).select(
-        F.col("event_id").alias("end_event_id"),
-        F.col(TS).alias("round_end"),
-        F.col("message_type").alias("outcome"),
-    )
 
     count = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
     reshuffled = count > 0
     return (
-        starts.join(ends, "end_event_id")
-        .join(reshuffles, "end_event_id", "left")
+        starts.join(reshuffles, "end_event_id", "left")
         .join(picks, "end_event_id", "left")
         .select(
             "user_id",

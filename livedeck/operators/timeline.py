@@ -41,15 +41,21 @@ def restore(c: Column) -> Column:
 
 
 def with_layout(df: DataFrame, ts: str = "timestamp_utc",
-                bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Add key surrogates, the time bucket and epoch columns, then partition by (K, bucket)."""
-    return (
+                bucket_seconds: int = DEFAULT_BUCKET_SECONDS, checkpoint: bool = True) -> DataFrame:
+    """Add key surrogates, the time bucket and epoch columns, then partition by (K, bucket).
+
+    The laid-out rows are read twice, by the in-bucket windows and by the bucket summary,
+    so by default they are checkpointed (see ``materialize``). The checkpoint keeps the
+    (K, bucket) partitioning, so the windows and the summary join add no shuffle.
+    """
+    laid = (
         df.withColumn("_sk", surrogate(F.col("season_id")))
         .withColumn("_gk", surrogate(F.col("game_id")))
         .withColumn("_tb", time_bucket(F.col(ts), bucket_seconds))
         .withColumn("_us", F.unix_micros(F.col(ts)))
         .repartition(*PART_COLS)
     )
+    return materialize(laid) if checkpoint else laid
 
 
 def in_bucket(order: Column) -> Window:
@@ -67,5 +73,19 @@ def attach_summary(events: DataFrame, summary: DataFrame) -> DataFrame:
     return events.join(summary, on=PART_COLS, how="inner")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Several branches of a job read the laid-out events; Catalyst prunes and filters each
+    branch differently, so their shuffles would not be shared and the scan, de-duplication
+    and layout would run once per branch. The checkpoint runs them once and also cuts the
+    lineage, so a lost executor does not send the job back to the raw events.
+    """
+    from livedeck.runtime import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def drop_layout(df: DataFrame) -> DataFrame:
     return df.drop("_sk", "_gk", "_tb", "_us")
