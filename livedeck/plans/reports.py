@@ -109,6 +109,7 @@ def weekly_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("cohort_week", "week_offset")
         .agg(F.count(F.lit(1)).alias("active_viewers"))
     )
+    # One row per cohort week: bounded by the weeks the log spans.
     return active.join(F.broadcast(sizes), "cohort_week").select(
         "cohort_week", "week_offset", "cohort_size", "active_viewers"
     )
@@ -226,19 +227,30 @@ GROUP BY 1, 2, 3
 """
 
 
+# Sub-groups a (season, game) pair's viewers are ranked in before the final top-k.
+LEADERBOARD_SALT = 64
+
+
 def season_leaderboard_top10(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     """The ``top`` viewers by net points in each (season, game) pair of the season table.
 
-    Viewers are ranked inside each pair after their points are aggregated, so a ranking
-    partition holds one row per viewer of a pair, not their events.
+    Ranking runs in two stages so a season with very many viewers is not one task's sort:
+    viewers are first ranked within hash sub-groups of the pair and only each sub-group's
+    ``top`` survive; the final ranking then sees at most ``top`` x ``LEADERBOARD_SALT`` rows
+    per pair.
     """
     seasons = read_table(spark, root, "game_seasons").select("season_id", "game_id").dropDuplicates()
     points = viewer_points_by_season(spark, root).join(seasons, ["season_id", "game_id"], "left_semi")
-    rank = F.row_number().over(
-        Window.partitionBy("season_id", "game_id").orderBy(F.col("net_points").desc(), F.col("user_id").asc())
+    order = [F.col("net_points").desc(), F.col("user_id").asc()]
+    salt = F.pmod(F.xxhash64("user_id"), F.lit(LEADERBOARD_SALT))
+    local = (
+        points.withColumn("_salt", salt)
+        .withColumn("_r", F.row_number().over(Window.partitionBy("season_id", "game_id", "_salt").orderBy(*order)))
+        .filter(F.col("_r") <= top)
     )
+    rank = F.row_number().over(Window.partitionBy("season_id", "game_id").orderBy(*order))
     return (
-        points.withColumn("rank", rank)
+        local.withColumn("rank", rank)
         .filter(F.col("rank") <= top)
         .select("season_id", "game_id", "rank", "user_id", "net_points")
     )
@@ -338,9 +350,9 @@ def denormalized_name_drift(spark: SparkSession, root: str) -> DataFrame:
     seasons = read_table(spark, root, "game_seasons").select(
         "season_id", "game_id", F.col("name").alias("_season")
     ).dropDuplicates(["season_id", "game_id"])
-    joined = cards.join(F.broadcast(games), "game_id", "left").join(
-        F.broadcast(seasons), ["season_id", "game_id"], "left"
-    )
+    # games is keyed by a 16-bit id, so it has at most 65,536 rows; the season table's
+    # size has no such bound and is left to adaptive execution.
+    joined = cards.join(F.broadcast(games), "game_id", "left").join(seasons, ["season_id", "game_id"], "left")
     fields = F.array(
         F.struct(F.lit("game_name").alias("field"), F.col("game_name").alias("card_value"), F.col("_game").alias("expected_value")),
         F.struct(F.lit("season_name").alias("field"), F.col("season_name").alias("card_value"), F.col("_season").alias("expected_value")),
