@@ -16,6 +16,9 @@ reject NULL keys, so the layout adds non-NULL surrogates ``_sk`` and ``_gk``.
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +34,9 @@ NULL_KEY_PART = 1 << 16
 KEY_COLS = ["_sk", "_gk", "user_id"]
 PART_COLS = KEY_COLS + ["_tb"]
 
+# Catalog database of the bucketed scratch tables a job writes under the checkpoint folder.
+SCRATCH_DATABASE = "livedeck_scratch"
+
 
 def surrogate(c: Column) -> Column:
     return F.coalesce(c.cast("int"), F.lit(NULL_KEY_PART))
@@ -45,17 +51,39 @@ def with_layout(df: DataFrame, ts: str = "timestamp_utc",
     """Add key surrogates, the time bucket and epoch columns, then partition by (K, bucket).
 
     The laid-out rows are read twice, by the in-bucket windows and by the bucket summary,
-    so by default they are checkpointed (see ``materialize``). The checkpoint keeps the
-    (K, bucket) partitioning, so the windows and the summary join add no shuffle.
+    so by default they are written once as a table bucketed by (K, bucket) under the shared
+    checkpoint folder (see ``materialize_bucketed``). Reading it back keeps the partitioning,
+    so the windows, the summary aggregation and the summary join add no shuffle of events.
     """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid = (
         df.withColumn("_sk", surrogate(F.col("season_id")))
         .withColumn("_gk", surrogate(F.col("game_id")))
         .withColumn("_tb", time_bucket(F.col(ts), bucket_seconds))
         .withColumn("_us", F.unix_micros(F.col(ts)))
-        .repartition(*PART_COLS)
+        .repartition(n, *PART_COLS)
     )
-    return materialize(laid) if checkpoint else laid
+    return materialize_bucketed(laid, PART_COLS, n) if checkpoint else laid
+
+
+def materialize_bucketed(df: DataFrame, cols: list[str], buckets: int) -> DataFrame:
+    """Write ``df`` as a table bucketed by ``cols`` under the checkpoint folder and read it back.
+
+    A plain ``checkpoint()`` forgets the hash partitioning when adaptive execution is on,
+    so every later window or join would shuffle the rows again. A bucketed table keeps it:
+    its scan reports hash partitioning on ``cols`` with ``buckets`` partitions, the same
+    hash Spark's shuffles use. The write also cuts the lineage, so a lost executor does not
+    send the job back to the raw events.
+    """
+    from livedeck.runtime import checkpoint_root
+
+    spark = df.sparkSession
+    name = f"layout_{uuid.uuid4().hex}"
+    path = posixpath.join(checkpoint_root(spark), "livedeck", "layouts", name)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {SCRATCH_DATABASE}")
+    (df.write.mode("overwrite").format("parquet").bucketBy(buckets, *cols).option("path", path)
+     .saveAsTable(f"{SCRATCH_DATABASE}.{name}"))
+    return spark.table(f"{SCRATCH_DATABASE}.{name}")
 
 
 def in_bucket(order: Column) -> Window:
