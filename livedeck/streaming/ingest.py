@@ -62,6 +62,8 @@ def upsert_batch(lines: DataFrame, batch_id: int, table: str, quarantine: str, b
     checkpoint_root(spark)
     parsed = parse_event_lines(lines).persist()
     try:
+        if parsed.isEmpty():
+            return
         rejected = parsed.filter(~F.col("parsed")).select("file_path", "line_number")
         rejected.join(lines, ["file_path", "line_number"]).write.mode("overwrite").parquet(
             posixpath.join(quarantine, f"batch_id={batch_id}")

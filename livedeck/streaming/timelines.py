@@ -39,6 +39,8 @@ def apply_batch(batch: DataFrame, batch_id: int, model: Callable[[DataFrame], Da
     spark = batch.sparkSession
     batch = batch.select(*EVENT_COLUMNS).persist()
     try:
+        if batch.isEmpty():
+            return
         (batch.withColumn("key_bucket", key_bucket(buckets)).write.mode("overwrite")
          .partitionBy("key_bucket").parquet(posixpath.join(store, f"batch_id={batch_id}")))
         keys = batch.select(*K).distinct().checkpoint()
