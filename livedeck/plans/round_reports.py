@@ -327,3 +327,40 @@ FROM s LEFT JOIN pr ON pr.season_id = s.season_id AND pr.game_id = s.game_id AND
                    AND pr.round_start BETWEEN s.session_start AND s.session_end
 GROUP BY 1, 2, 3, 4
 """
+
+
+# Lower bounds, in seconds, of the idle-gap histogram: 1 s, 1 min, 5 min, 15 min, 30 min,
+# 1 h, 6 h and 1 day.
+GAP_BUCKETS = [0, 1, 60, 300, 900, 1800, 3600, 21600, 86400]
+
+
+def session_gap_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Idle gaps between consecutive distinct event times of each timeline, per game and gap bucket.
+
+    Only timelines with a season and a game are used, as in the session model. The share of
+    gaps around the 30-minute bucket shows how sensitive session counts are to that rule.
+    Returns game_id, gap_lower_seconds and gaps (the number of gaps in the bucket).
+    """
+    gaps = (
+        session_ops.next_event_gap(events(spark, root))
+        .filter(F.col("gap_seconds").isNotNull())
+        .select(*K, "timestamp_utc", "gap_seconds")
+        .dropDuplicates([*K, "timestamp_utc"])
+    )
+    bucket = F.lit(None).cast("long")
+    for lower in GAP_BUCKETS:
+        bucket = F.when(F.col("gap_seconds") >= lower, F.lit(lower).cast("long")).otherwise(bucket)
+    return gaps.groupBy("game_id", bucket.alias("gap_lower_seconds")).agg(F.count(F.lit(1)).alias("gaps"))
+
+
+SESSION_GAP_DISTRIBUTION_SQL = """
+WITH t AS (SELECT DISTINCT season_id, game_id, user_id, timestamp_utc FROM game_events
+           WHERE user_id IS NOT NULL AND season_id IS NOT NULL AND game_id IS NOT NULL AND timestamp_utc IS NOT NULL),
+g AS (SELECT game_id, epoch_us(LEAD(timestamp_utc) OVER (PARTITION BY season_id, game_id, user_id ORDER BY timestamp_utc)) // 1000000
+                      - epoch_us(timestamp_utc) // 1000000 AS gap FROM t),
+b AS (SELECT game_id, CASE WHEN gap >= 86400 THEN 86400 WHEN gap >= 21600 THEN 21600 WHEN gap >= 3600 THEN 3600
+                           WHEN gap >= 1800 THEN 1800 WHEN gap >= 900 THEN 900 WHEN gap >= 300 THEN 300
+                           WHEN gap >= 60 THEN 60 WHEN gap >= 1 THEN 1 ELSE 0 END AS gap_lower_seconds
+      FROM g WHERE gap IS NOT NULL)
+SELECT game_id, CAST(gap_lower_seconds AS BIGINT) AS gap_lower_seconds, COUNT(*) AS gaps FROM b GROUP BY 1, 2
+"""

@@ -19,6 +19,7 @@ CASES = [
     ("sessions_reference_vs_corrected_diff", rr.sessions_reference_vs_corrected_diff,
      rr.SESSIONS_REFERENCE_VS_CORRECTED_DIFF_SQL),
     ("session_round_counts", rr.session_round_counts, rr.SESSION_ROUND_COUNTS_SQL),
+    ("session_gap_distribution", rr.session_gap_distribution, rr.SESSION_GAP_DISTRIBUTION_SQL),
 ]
 
 
