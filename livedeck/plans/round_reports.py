@@ -364,3 +364,49 @@ b AS (SELECT game_id, CASE WHEN gap >= 86400 THEN 86400 WHEN gap >= 21600 THEN 2
       FROM g WHERE gap IS NOT NULL)
 SELECT game_id, CAST(gap_lower_seconds AS BIGINT) AS gap_lower_seconds, COUNT(*) AS gaps FROM b GROUP BY 1, 2
 """
+
+
+def card_level_win_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Won and lost rounds by the catalogue level of the picked card.
+
+    Each (round, picked card) counts once, as in the per-card win rate; picks of cards the
+    catalogue lacks, or whose level is NULL, form the NULL level. The catalogue is keyed by
+    a 16-bit card id, so it is broadcast. Returns card_level, rounds_won, rounds_lost and
+    win_rate for levels with at least one won or lost round.
+    """
+    from livedeck.sources.tables import read_table
+
+    rows = _round_rows(spark, root).filter(F.col("picked_card_id").isNotNull())
+    ends = (
+        events(spark, root)
+        .filter(F.col("message_type_id").between(2, 6))
+        .select(F.col("event_id").alias("end_event_id"), F.col("message_type_id").alias("_type"))
+        .dropDuplicates()
+    )
+    levels = read_table(spark, root, "cards").select(F.col("card_id").alias("picked_card_id"), "card_level")
+    pairs = (
+        rows.select("start_event_id", "end_event_id", "picked_card_id").dropDuplicates()
+        .join(ends, "end_event_id")
+        .join(F.broadcast(levels), "picked_card_id", "left")
+    )
+    won = F.col("_type").isin(*rounds_ops.WON)
+    lost = F.col("_type").isin(*rounds_ops.LOST)
+    return (
+        pairs.groupBy("card_level")
+        .agg(F.count_if(won).alias("rounds_won"), F.count_if(lost).alias("rounds_lost"))
+        .filter((F.col("rounds_won") + F.col("rounds_lost")) > 0)
+        .withColumn("win_rate", F.col("rounds_won") / (F.col("rounds_won") + F.col("rounds_lost")))
+    )
+
+
+CARD_LEVEL_WIN_RATE_SQL = f"""
+WITH {_ROUNDS_CTE},
+p AS (SELECT DISTINCT rr.start_event_id, rr.picked_card_id, e.message_type_id AS t FROM rr
+      JOIN (SELECT DISTINCT event_id, message_type_id FROM game_events WHERE message_type_id BETWEEN 2 AND 6) e
+        ON e.event_id = rr.end_event_id
+      WHERE rr.picked_card_id IS NOT NULL),
+c AS (SELECT k.card_level, COUNT(*) FILTER (WHERE t IN (2, 4)) AS rounds_won,
+             COUNT(*) FILTER (WHERE t IN (3, 5)) AS rounds_lost
+      FROM p LEFT JOIN cards k ON k.card_id = p.picked_card_id GROUP BY 1)
+SELECT *, rounds_won / (rounds_won + rounds_lost) AS win_rate FROM c WHERE rounds_won + rounds_lost > 0
+"""

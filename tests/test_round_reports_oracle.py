@@ -20,6 +20,7 @@ CASES = [
      rr.SESSIONS_REFERENCE_VS_CORRECTED_DIFF_SQL),
     ("session_round_counts", rr.session_round_counts, rr.SESSION_ROUND_COUNTS_SQL),
     ("session_gap_distribution", rr.session_gap_distribution, rr.SESSION_GAP_DISTRIBUTION_SQL),
+    ("card_level_win_rate", rr.card_level_win_rate, rr.CARD_LEVEL_WIN_RATE_SQL),
 ]
 
 
