@@ -146,8 +146,14 @@ GROUP BY event_id HAVING SUM(n) > 1
 
 
 def event_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    """The ``n`` distinct events with the smallest ids, all columns as stored."""
-    return _events(spark, root).dropDuplicates().orderBy("event_id").limit(n)
+    """The ``n`` distinct events with the smallest ids, all columns as stored.
+
+    Only event ids are shuffled to find the smallest ``n`` (repeats collapse map-side);
+    the rows of those ids are then fetched with a broadcast of at most ``n`` ids.
+    """
+    ev = _events(spark, root)
+    first_ids = ev.select("event_id").distinct().orderBy("event_id").limit(n)
+    return ev.join(F.broadcast(first_ids), "event_id", "left_semi").dropDuplicates().orderBy("event_id").limit(n)
 
 
 EVENT_PREVIEW_SQL = """
@@ -178,10 +184,21 @@ def late_event_report(spark: SparkSession, root: str, min_lateness_seconds: int
     )
     earlier_in_chunk = Window.partitionBy("_chunk").orderBy("event_id").rowsBetween(Window.unboundedPreceding, -1)
     ev = ev.withColumn("_local_mark", F.max(TS).over(earlier_in_chunk))
-    chunks = ev.groupBy("_chunk").agg(F.max(TS).alias("_chunk_max"))
-    carried = chunks.withColumn(
-        "_carried", F.max("_chunk_max").over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_chunk", "_carried")
+    # Chunks are grouped again into super-chunks of chunk_ids chunks, so neither level
+    # ranks more than chunk_ids rows in one window partition except the few super-chunks.
+    chunks = (
+        ev.groupBy("_chunk").agg(F.max(TS).alias("_chunk_max"))
+        .withColumn("_super", F.floor(F.col("_chunk") / F.lit(chunk_ids)))
+    )
+    in_super = Window.partitionBy("_super").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("_super_local", F.max("_chunk_max").over(in_super))
+    supers = chunks.groupBy("_super").agg(F.max("_chunk_max").alias("_super_max"))
+    supers = supers.withColumn(
+        "_super_carried", F.max("_super_max").over(Window.orderBy("_super").rowsBetween(Window.unboundedPreceding, -1))
+    ).select("_super", "_super_carried")
+    carried = chunks.join(supers, "_super").select(
+        "_chunk", F.greatest(F.col("_super_local"), F.col("_super_carried")).alias("_carried")
+    )
     mark = F.greatest(F.col("_local_mark"), F.col("_carried"))
     return (
         ev.join(carried, "_chunk")

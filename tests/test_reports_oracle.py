@@ -30,3 +30,9 @@ CASES = [
 def test_report_matches_sql(spark, data_root, scale, name, job, sql):
     root = os.path.join(data_root, scale)
     assert_same(job(spark, root), duck(root), sql)
+
+
+def test_late_events_with_small_chunks(spark, data_root):
+    # Tiny chunks make the running high mark cross chunk and super-chunk edges constantly.
+    root = os.path.join(data_root, "odd")
+    assert_same(reports.late_event_report(spark, root, chunk_ids=16), duck(root), reports.LATE_EVENT_REPORT_SQL)
