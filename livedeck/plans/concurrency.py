@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from livedeck.functions.timefn import MICROS_PER_SECOND
 from livedeck.operators import sessions as session_ops
+from livedeck.operators import timeline
 from livedeck.plans.models import VIEWING_SESSIONS_CORRECTED_SQL
 from livedeck.sources.tables import events
 
@@ -15,24 +16,51 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 SWEEP_SLICE_MICROS = 3_600 * MICROS_PER_SECOND
 
 
-def watch_intervals(sessions: DataFrame) -> DataFrame:
+def watch_intervals(sessions: DataFrame, slice_micros: int = SWEEP_SLICE_MICROS) -> DataFrame:
     """Per (game_id, user_id), the union of the viewer's session intervals as disjoint intervals.
 
     A viewer counts once however many of their sessions (of any season) cover an instant,
-    so overlapping or touching closed intervals of one viewer and game are merged: a new
-    interval starts where a session starts after every earlier session of that viewer has
-    ended.
+    so overlapping or touching closed intervals of one viewer and game are merged: an
+    interval opens a new group when it starts after every earlier interval has ended.
+
+    Intervals are laid out by (game, viewer, slice of their start) so one viewer's sessions
+    spread over many tasks. Two carries cross slice edges through small per-slice
+    summaries: the latest end of earlier slices (to find group starts) and the latest group
+    start of earlier slices (to label each interval with its group).
     """
-    w = Window.partitionBy("game_id", "user_id").orderBy("session_start", "session_end")
-    prior_end = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.when(prior_end.isNull() | (F.col("session_start") > prior_end), 1).otherwise(0)
+    spark = sessions.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part = ["_g", "user_id", "_tb"]
+    key = ["_g", "user_id"]
+    iv = sessions.select(
+        "game_id", "user_id",
+        F.unix_micros("session_start").alias("s"), F.unix_micros("session_end").alias("e"),
+    ).withColumn("_g", timeline.surrogate(F.col("game_id"))).withColumn("_tb", F.floor(F.col("s") / slice_micros))
+    iv = timeline.materialize_bucketed(iv.repartition(n, *part), part, n)
+
+    ordered = Window.partitionBy(*part).orderBy("s", "e")
+    earlier_slices = Window.partitionBy(*key).orderBy("_tb").rowsBetween(Window.unboundedPreceding, -1)
+    ends = iv.groupBy(*part).agg(F.max("e").alias("_bmax")).withColumn(
+        "_carried_end", F.max("_bmax").over(earlier_slices)
+    ).select(*part, "_carried_end")
+    prior_end = F.greatest(
+        F.max("e").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.col("_carried_end")
+    )
+    flagged = iv.join(ends, part).withColumn(
+        "_gstart", F.when(prior_end.isNull() | (F.col("s") > prior_end), F.col("s"))
+    )
+    starts = flagged.groupBy(*part).agg(F.max("_gstart").alias("_bstart")).withColumn(
+        "_carried_start", F.max("_bstart").over(earlier_slices)
+    ).select(*part, "_carried_start")
+    group_start = F.coalesce(
+        F.max("_gstart").over(ordered.rowsBetween(Window.unboundedPreceding, 0)), F.col("_carried_start")
+    )
     return (
-        sessions.select("game_id", "user_id", "session_start", "session_end")
-        .withColumn("_new", starts)
-        .withColumn("_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy("game_id", "user_id", "_grp")
-        .agg(F.min("session_start").alias("start_us"), F.max("session_end").alias("end_us"))
-        .select("game_id", "user_id", F.unix_micros("start_us").alias("start_us"), F.unix_micros("end_us").alias("end_us"))
+        flagged.join(starts, part)
+        .withColumn("_group", group_start)
+        .groupBy("game_id", "user_id", "_group")
+        .agg(F.min("s").alias("start_us"), F.max("e").alias("end_us"))
+        .select("game_id", "user_id", "start_us", "end_us")
     )
 
 

@@ -94,3 +94,15 @@ def test_views_are_registered(spark, data_root):
     assert lookups.livestream_views_events(spark, root).count() > 0
     assert spark.catalog.tableExists("livestream_views_events")
     assert lookups.card_round_duration_game(spark, root).filter(F.col("rounds") < 1).count() == 0
+
+
+def test_watch_intervals_merge_across_slices(spark):
+    # Made-up sessions of one viewer in two seasons of game 1, overlapping across slice edges.
+    from tests.builders import at
+    rows = [(8, 1, 5, at(0), at(100)), (9, 1, 5, at(50), at(4000)), (8, 1, 5, at(4000), at(4100)),
+            (8, 1, 5, at(9000), at(9000)), (9, 1, 5, at(8000), at(8999)), (8, 2, 5, at(10), at(20))]
+    sessions = spark.createDataFrame(rows, "season_id smallint, game_id smallint, user_id long, "
+                                           "session_start timestamp, session_end timestamp")
+    got = sorted((r.game_id, r.start_us // 1_000_000 - 1704067200, r.end_us // 1_000_000 - 1704067200)
+                 for r in concurrency.watch_intervals(sessions, slice_micros=60_000_000).collect())
+    assert got == [(1, 0, 4100), (1, 8000, 8999), (1, 9000, 9000), (2, 10, 20)]
