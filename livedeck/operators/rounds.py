@@ -75,13 +75,14 @@ def round_events(events: DataFrame) -> DataFrame:
     )
 
 
-def tag_round_ends(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def tag_round_ends(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                   checkpoint: bool = True) -> DataFrame:
     """Round events with their round end: the terminal of K with the smallest id timed at or after them.
 
     Adds ``end_event_id`` and, from the same terminal, ``round_end`` (its time) and
     ``outcome`` (its message type). The minimum runs over structs led by the terminal's
-    id, so the end's details travel with it and need no lookup join. The result is
-    checkpointed: rounds, deal ends and orphan reports all read it more than once.
+    id, so the end's details travel with it and need no lookup join. By default the result
+    is checkpointed, for callers that read it more than once (rounds, orphan terminals).
     """
     lay = with_layout(round_events(events), TS, bucket_seconds)
     terminal = F.when(
@@ -106,13 +107,13 @@ def tag_round_ends(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECON
         end["ts"].alias("round_end"),
         end["outcome"].alias("outcome"),
     )
-    return materialize(tagged)
+    return materialize(tagged) if checkpoint else tagged
 
 
 def deal_round_end(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Every deal with the terminal that ends its round; NULL if the deal was never finished."""
     return (
-        tag_round_ends(events, bucket_seconds)
+        tag_round_ends(events, bucket_seconds, checkpoint=False)
         .filter(F.col("message_type_id") == DEAL)
         .select("event_id", *K, TS, "end_event_id")
     )
