@@ -302,6 +302,14 @@ def failure_reason_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+FAILURE_REASON_COUNTS_SQL = r"""
+SELECT game_id, lower(regexp_replace(nfc_normalize(reason), '^\s+|\s+$', '', 'g')) AS reason, COUNT(*) AS events
+FROM (SELECT DISTINCT event_id, game_id, reason FROM game_events
+      WHERE message_type_id IN (3, 5, 6) AND reason IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+
 # ---------------------------------------------------------------------------------------
 # Cards and hands
 
@@ -462,6 +470,22 @@ def hand_string_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+HAND_STRING_RECONCILIATION_SQL = """
+WITH d AS (SELECT DISTINCT event_id, hand_shuffled_card_ids, match_end_card_ids FROM game_events WHERE message_type_id = 0),
+s AS (SELECT event_id, 'regular' AS kind, hand_shuffled_card_ids AS txt FROM d
+      UNION ALL SELECT event_id, 'match_end', match_end_card_ids FROM d),
+sl AS (SELECT event_id, kind,
+              list_transform(list_filter(list_transform(string_split(COALESCE(txt, ''), ','), lambda p: trim(p)),
+                                         lambda p: p <> ''), lambda p: TRY_CAST(p AS BIGINT)) AS string_cards FROM s),
+h AS (SELECT DISTINCT * FROM card_hands WHERE match_end_card IS NOT NULL),
+hl AS (SELECT event_id, CASE WHEN match_end_card THEN 'match_end' ELSE 'regular' END AS kind,
+              list(card_id ORDER BY card_position, card_id) AS slot_cards FROM h GROUP BY 1, 2)
+SELECT sl.event_id, sl.kind, sl.string_cards, COALESCE(hl.slot_cards, CAST([] AS BIGINT[])) AS slot_cards
+FROM sl LEFT JOIN hl USING (event_id, kind)
+WHERE sl.string_cards IS DISTINCT FROM COALESCE(hl.slot_cards, CAST([] AS BIGINT[]))
+"""
+
+
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows and distinct rows of each input table, in one aggregation pass per table."""
     out = None

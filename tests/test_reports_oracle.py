@@ -22,6 +22,8 @@ CASES = [
     ("denormalized_name_drift", reports.denormalized_name_drift, reports.DENORMALIZED_NAME_DRIFT_SQL),
     ("card_pair_cooccurrence", reports.card_pair_cooccurrence, reports.CARD_PAIR_COOCCURRENCE_SQL),
     ("table_row_counts", reports.table_row_counts, reports.TABLE_ROW_COUNTS_SQL),
+    ("failure_reason_counts", reports.failure_reason_counts, reports.FAILURE_REASON_COUNTS_SQL),
+    ("hand_string_reconciliation", reports.hand_string_reconciliation, reports.HAND_STRING_RECONCILIATION_SQL),
 ]
 
 
