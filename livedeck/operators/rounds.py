@@ -9,7 +9,7 @@ the deal. For an instant t let f(t) be that smallest id; f never decreases as t
 sharing an end form one round whose start is the deal with the smallest id; its reshuffles
 are the other deals timed in [start, end] and its picks the picks timed there. Every event
 in [start, end] has f = end, so rounds never overlap, and tagging each event with f turns the
-interval joins of the original model into a grouping by end id:
+interval joins that define rounds into a grouping by end id:
 
 1. ``tag_round_ends`` computes f for every event: a running minimum in each (K, time
    bucket) plus the minimum over later buckets from a small summary.

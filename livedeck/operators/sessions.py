@@ -5,8 +5,8 @@ Two session tables are built from the same event log:
 * ``corrected_sessions``: a session starts at a viewer's first event and at every event that
   comes at least ``gap_seconds`` whole seconds after the previous distinct event time. Each
   row gives the true start, end, length and event count.
-* ``reference_sessions``: the session table as the game's original warehouse model defines
-  it, quirks included (see its docstring), so that dashboards built on it keep their numbers.
+* ``reference_sessions``: the classic session table, whose definition is kept quirks
+  included (see its docstring) so that reports built on it keep their numbers.
 
 Both run as one (K, time bucket) layout with windows plus a small per-bucket summary; see
 ``livedeck.operators.timeline``. Neither joins events with events.
@@ -101,7 +101,7 @@ def corrected_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
 
 def reference_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """The original session table: K, session_start, session_end, duration_seconds.
+    """The classic session table: K, session_start, session_end, duration_seconds.
 
     For a key K with no NULL part, over its distinct non-NULL times with first time t0 and
     last time T: a break is a time whose gap to the next later time is at least
@@ -119,7 +119,7 @@ def reference_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
     """
     with_viewer = events.filter(F.col("user_id").isNotNull())
 
-    # Keys the original model cannot place on a timeline: one row of NULLs each.
+    # Keys the classic definition cannot place on a timeline: one row of NULLs each.
     untimed = (
         with_viewer.groupBy(*K)
         .agg(F.max(TS).alias("_last"))
@@ -227,7 +227,7 @@ def next_event_gap(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECON
     """Per distinct (K, time, message type): whole seconds to the key's next strictly later time.
 
     NULL for the last time of a key, and for keys with a NULL season or game, which the
-    original model never pairs. Tied times share one next time.
+    classic session definition never pairs. Tied times share one next time.
     """
     lay = with_layout(_timeline_rows(events, TS, "message_type_id"), TS, bucket_seconds)
     later = in_bucket(F.col("_us").desc()).rangeBetween(Window.unboundedPreceding, -1)

@@ -21,7 +21,7 @@ ROUNDS_TABLE = "rounds"
 
 
 def viewing_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """The original session table, in its stored order (key, start, NULLs last)."""
+    """The classic session table, in its stored order (key, start, NULLs last)."""
     return session_ops.order_sessions(session_ops.reference_sessions(events(spark, root)))
 
 
@@ -50,7 +50,7 @@ def orphan_terminals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def viewing_sessions_table(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Build and store the original session table, sorted as the model stores it."""
+    """Build and store the classic session table, sorted by key and start."""
     return write_table(viewing_sessions(spark, root), SESSIONS_TABLE, database)
 
 

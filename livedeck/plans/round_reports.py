@@ -256,7 +256,7 @@ GROUP BY 1
 
 
 def sessions_reference_vs_corrected_diff(spark: SparkSession, root: str) -> DataFrame:
-    """Per timeline, row counts of the original and the corrected session tables."""
+    """Per timeline, row counts of the classic and the corrected session tables."""
     ev = events(spark, root)
     ref = session_ops.reference_sessions(ev).groupBy(*K).agg(
         F.count(F.lit(1)).alias("reference_rows"),

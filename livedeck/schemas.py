@@ -79,7 +79,7 @@ CARD_HANDS = TableSpec(
 TABLE_SPECS = {s.name: s for s in (GAMES, GAME_SEASONS, CARDS, GAME_EVENTS, CARD_HANDS)}
 LOAD_ORDER = ("games", "game_seasons", "cards", "game_events", "card_hands")
 
-# Seed rows of the two dimension tables, as the original project inserts them.
+# Seed rows of the two dimension tables: the games and seasons the game launched with.
 SEED_GAMES = [
     (0, "fortnite"),
     (1, "apex_legends"),

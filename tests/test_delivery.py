@@ -20,7 +20,7 @@ ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}Z$")
 
 
 def python_parse(line):
-    """Reference reading of one data line with the csv module; None if it does not parse."""
+    """Plain reading of one data line with the csv module; None if it does not parse."""
     if line.count('"') % 2:
         return None
     raw = next(csv.reader([line], quotechar='"', doublequote=True, strict=False))
