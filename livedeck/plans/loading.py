@@ -17,11 +17,34 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from livedeck.operators import audits
-from livedeck.schemas import CARDS, EVENT_COLUMNS, GAME_EVENTS, LOAD_ORDER, TABLE_SPECS
+from livedeck.schemas import (
+    CARDS,
+    EVENT_COLUMNS,
+    GAME_EVENTS,
+    GAME_SEASONS_SCHEMA,
+    GAMES_SCHEMA,
+    LOAD_ORDER,
+    SEED_GAME_SEASONS,
+    SEED_GAMES,
+    TABLE_SPECS,
+)
 from livedeck.sources.tables import read_table
 from livedeck.storage import DEFAULT_DATABASE, ensure_database, write_table
 
 
+def seed_dimensions(spark: SparkSession, database: str = DEFAULT_DATABASE) -> dict[str, DataFrame]:
+    """Write the seed rows of ``games`` and ``game_seasons`` into a new environment's namespace.
+
+    The seeds are a handful of literal rows; the tables they start are extended by later
+    loads of the catalogue exports.
+    """
+    ensure_database(spark, database)
+    return {
+        "games": write_table(spark.createDataFrame(SEED_GAMES, GAMES_SCHEMA), "games", database),
+        "game_seasons": write_table(spark.createDataFrame(SEED_GAME_SEASONS, GAME_SEASONS_SCHEMA), "game_seasons", database),
+    }
+
+
 def _pair_known(df: DataFrame, seasons: DataFrame) -> DataFrame:
     """Add ``_pair_known``: whether (season_id, game_id) is a pair of the season table."""
     pairs = seasons.select("season_id", "game_id").dropDuplicates().withColumn("_pair_known", F.lit(True))

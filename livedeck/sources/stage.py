@@ -38,3 +38,22 @@ def list_stage(spark: SparkSession, url: str) -> DataFrame:
 
 def _escape(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
+
+
+def read_staged_csv(spark: SparkSession, url: str, schema, quoted: bool = True, strict: bool = True) -> DataFrame:
+    """Every CSV file under ``url`` with the given schema, skipping each file's header line.
+
+    Fields may be enclosed in double quotes, with a doubled quote inside standing for one;
+    ``\\N`` is NULL, a bare empty field is NULL and a quoted empty field an empty string.
+    ``quoted=False`` reads files that never quote. ``strict`` fails the read on a malformed
+    line instead of filling NULLs.
+    """
+    reader = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("recursiveFileLookup", True)
+        .option("nullValue", "\\N")
+        .option("mode", "FAILFAST" if strict else "PERMISSIVE")
+    )
+    reader = reader.option("quote", '"').option("escape", '"') if quoted else reader.option("quote", "")
+    return reader.csv(url)
