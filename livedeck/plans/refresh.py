@@ -22,7 +22,7 @@ from livedeck.plans.delivery import merged_events
 from livedeck.runtime import checkpoint_root
 from livedeck.schemas import EVENT_COLUMNS
 from livedeck.sources.tables import read_table
-from livedeck.storage import DEFAULT_DATABASE, ensure_database
+from livedeck.storage import DEFAULT_DATABASE, ensure_database, save_table
 
 K = list(TIMELINE_KEY)
 
@@ -49,8 +49,8 @@ def _semi_on_keys(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 def write_bucketed(df: DataFrame, table: str, buckets: int = KEY_BUCKETS) -> DataFrame:
     """Replace ``table`` whole with ``df``, partitioned by key bucket."""
     spark = df.sparkSession
-    (df.withColumn("key_bucket", key_bucket(buckets)).write.mode("overwrite").format("parquet")
-     .partitionBy("key_bucket").saveAsTable(table))
+    writer = df.withColumn("key_bucket", key_bucket(buckets)).write.mode("overwrite").format("parquet")
+    save_table(writer.partitionBy("key_bucket"), spark, table)
     return spark.table(table)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 DEFAULT_DATABASE = "livedeck"
 STAGING_DATABASE = "staging"
@@ -16,6 +18,26 @@ def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
 
+def split_name(table: str) -> tuple[str, str]:
+    """(database, name) of ``database.name``, or of a bare name in the current database."""
+    if "." in table:
+        database, name = table.split(".", 1)
+        return database, name
+    return "", table
+
+
+def save_table(writer: DataFrameWriter, spark: SparkSession, table: str) -> None:
+    """``saveAsTable`` with the table's folder given explicitly, under its database's folder.
+
+    A session without a persistent catalog forgets its tables when it ends while their
+    folders stay; a managed table could then not be created again at the same place. With
+    an explicit folder the table is external and an overwrite simply replaces its files.
+    """
+    database, name = split_name(table)
+    location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    writer.option("path", posixpath.join(location.rstrip("/"), name)).saveAsTable(table)
+
+
 def write_table(df: DataFrame, name: str, database: str = DEFAULT_DATABASE,
                 partition_by: list[str] | None = None) -> DataFrame:
     """Replace a catalog table whole with ``df`` and return the stored table.
@@ -29,7 +51,7 @@ def write_table(df: DataFrame, name: str, database: str = DEFAULT_DATABASE,
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(qualified(name, database))
+    save_table(writer, spark, qualified(name, database))
     return spark.table(qualified(name, database))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from livedeck.operators.staged_csv import merge_delivery, parse_event_lines
 from livedeck.runtime import checkpoint_root
 from livedeck.schemas import EVENT_COLUMNS
+from livedeck.storage import save_table
 
 # Number of event-id buckets of the ingested event table: the unit one batch rewrites.
 ID_BUCKETS = 256
@@ -52,8 +53,8 @@ def stage_file_stream(spark: SparkSession, stage: str, glob: str = "", files_per
 
 def start_event_table(stored: DataFrame, table: str, buckets: int = ID_BUCKETS) -> None:
     """Create the ingested event table from the stored events, each exact repeat once."""
-    (stored.select(*EVENT_COLUMNS).dropDuplicates().withColumn("id_bucket", id_bucket(buckets))
-     .write.mode("overwrite").format("parquet").partitionBy("id_bucket").saveAsTable(table))
+    rows = stored.select(*EVENT_COLUMNS).dropDuplicates().withColumn("id_bucket", id_bucket(buckets))
+    save_table(rows.write.mode("overwrite").format("parquet").partitionBy("id_bucket"), stored.sparkSession, table)
 
 
 def upsert_batch(lines: DataFrame, batch_id: int, table: str, quarantine: str, buckets: int = ID_BUCKETS) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from livedeck.operators.rounds import TERMINALS
+from livedeck.storage import save_table
 
 
 def outcome_counts_per_minute(stream: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def run_to_table(counts: DataFrame, table: str, checkpoint: str, available_now:
     """Maintain ``counts`` in ``table``: the complete result replaces the table each batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format("parquet").saveAsTable(table)
+        save_table(batch.write.mode("overwrite").format("parquet"), batch.sparkSession, table)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

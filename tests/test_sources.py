@@ -42,3 +42,12 @@ def test_seeded_dimensions_pass_their_audits(spark):
     assert audits.orphan_values(tables["game_seasons"], ["game_id"], tables["games"], ["game_id"]).count() == 0
     lengths = {r.column_name: r.over_limit_rows for r in audits.length_summary(tables["game_seasons"], "game_seasons", {"name": 13}).collect()}
     assert lengths == {"name": 0}
+
+
+def test_table_rewrite_in_a_fresh_catalog(spark, scratch_dir):
+    # A table folder left by an earlier session that the catalog does not know.
+    from livedeck.storage import write_table
+    spark.sql("CREATE DATABASE IF NOT EXISTS rewrite_test")
+    write_table(spark.range(3), "t", "rewrite_test")
+    spark.sql("DROP TABLE rewrite_test.t")
+    assert write_table(spark.range(5), "t", "rewrite_test").count() == 5
