@@ -44,12 +44,6 @@ LOST = (3, 5)
 TS = "timestamp_utc"
 K = list(TIMELINE_KEY)
 
-ROUND_COLUMNS = [
-    "user_id", "game_id", "season_id", "start_event_id", "end_event_id", "last_reshuffle_event_id",
-    "round_start", "round_end", "duration_seconds", "reshuffle_count", "first_hand", "first_special_hand",
-    "final_hand", "final_special_hand", "picked_card_id", "outcome",
-]
-
 _EVENT_COLS = [
     "event_id", *K, TS, "message_type_id", "message_type",
     "hand_shuffled_card_ids", "match_end_card_ids", "selected_card_id",
@@ -210,10 +204,3 @@ def rounds(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> D
         )
     )
 
-
-def round_summaries(round_rows: DataFrame) -> DataFrame:
-    """One row per round from the round-by-pick table, with its pick count."""
-    return round_rows.groupBy(
-        "end_event_id", "start_event_id", "user_id", "game_id", "season_id", "round_start", "round_end",
-        "duration_seconds", "reshuffle_count", "outcome",
-    ).agg(F.count("picked_card_id").alias("picks"))

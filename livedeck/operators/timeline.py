@@ -113,7 +113,3 @@ def materialize(df: DataFrame) -> DataFrame:
 
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
-
-
-def drop_layout(df: DataFrame) -> DataFrame:
-    return df.drop("_sk", "_gk", "_tb", "_us")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from livedeck import TIMELINE_KEY
 from livedeck.functions.text import normalize_reason
 from livedeck.functions.timefn import seconds_between, utc_date
-from livedeck.sources.tables import read_table
+from livedeck.sources.tables import GAME_TABLES, STAGED_TABLES, read_table
 
 K = list(TIMELINE_KEY)
 TS = "timestamp_utc"
@@ -489,7 +489,7 @@ WHERE sl.string_cards IS DISTINCT FROM COALESCE(hl.slot_cards, CAST([] AS BIGINT
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows and distinct rows of each input table, in one aggregation pass per table."""
     out = None
-    for name in ("games", "game_seasons", "cards", "game_events", "card_hands", "event_file_lines"):
+    for name in (*GAME_TABLES, *STAGED_TABLES):
         t = read_table(spark, root, name)
         row = (
             t.groupBy(*t.columns)

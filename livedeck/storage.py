@@ -1,4 +1,4 @@
-"""Writing model tables to the session catalog and laying tables out for lookups."""
+"""Writing model tables and views to the session catalog."""
 
 from __future__ import annotations
 
@@ -60,19 +60,3 @@ def write_view(df: DataFrame, name: str) -> DataFrame:
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
 
-
-def lookup_layout(df: DataFrame, column: str, name: str, database: str = DEFAULT_DATABASE,
-                  partitioned: bool = False) -> DataFrame:
-    """Store ``df`` laid out for equality lookups on ``column``.
-
-    With ``partitioned``, each value gets its own folder and a lookup reads one folder; use
-    it for low-cardinality columns. Otherwise rows are range-partitioned and sorted by the
-    column, so each Parquet file and row group covers a narrow value range and the min/max
-    statistics let a lookup skip the rest.
-    """
-    spark = df.sparkSession
-    ensure_database(spark, database)
-    if partitioned:
-        return write_table(df, name, database, partition_by=[column])
-    laid = df.repartitionByRange(column).sortWithinPartitions(column)
-    return write_table(laid, name, database)
