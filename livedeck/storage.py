@@ -60,3 +60,13 @@ def write_view(df: DataFrame, name: str) -> DataFrame:
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
 
+
+
+def create_typed_table(spark: SparkSession, database: str, name: str, schema) -> DataFrame:
+    """Create (or replace) an empty table with a declared schema in ``database``.
+
+    Loads then append or overwrite into it; the schema is fixed up front, never inferred
+    from the files.
+    """
+    ensure_database(spark, database)
+    return write_table(spark.createDataFrame([], schema), name, database)

@@ -51,3 +51,11 @@ def test_table_rewrite_in_a_fresh_catalog(spark, scratch_dir):
     write_table(spark.range(3), "t", "rewrite_test")
     spark.sql("DROP TABLE rewrite_test.t")
     assert write_table(spark.range(5), "t", "rewrite_test").count() == 5
+
+
+def test_create_typed_table_keeps_the_declared_schema(spark):
+    from livedeck.schemas import EVENT_SCHEMA
+    from livedeck.storage import create_typed_table
+    table = create_typed_table(spark, "typed_test", "game_events", EVENT_SCHEMA)
+    assert table.count() == 0
+    assert [(f.name, f.dataType) for f in table.schema.fields] == [(f.name, f.dataType) for f in EVENT_SCHEMA.fields]
