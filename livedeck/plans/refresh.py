@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from livedeck import TIMELINE_KEY
 from livedeck.operators import rounds as rounds_ops
 from livedeck.operators import sessions as session_ops
-from livedeck.plans.delivery import merged_events
+from livedeck.operators.staged_csv import merge_delivery, parse_event_lines
 from livedeck.runtime import checkpoint_root
 from livedeck.schemas import EVENT_COLUMNS
 from livedeck.sources.tables import read_table
@@ -41,6 +41,23 @@ def touched_keys(before: DataFrame, after: DataFrame) -> DataFrame:
     return a.subtract(b).select(*K).unionByName(b.subtract(a).select(*K)).distinct()
 
 
+def delivery_changes(stored: DataFrame, parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The delivery's winning versions and the keys K they touch, read from the delivery only.
+
+    A key is touched when the delivery brings a new event to it, a changed version of one of
+    its events, or moves one of its events away (the stored version's key). Exact re-sends
+    touch nothing. Only stored rows whose ids the delivery carries are read, so the cost
+    follows the delivery, not the event table.
+    """
+    winners = merge_delivery(stored.limit(0), parsed)
+    ids = winners.select("event_id")
+    stored_hit = stored.select(*EVENT_COLUMNS).join(ids, "event_id", "left_semi").dropDuplicates()
+    changed = winners.subtract(stored_hit)
+    moved_from = stored_hit.join(changed.select("event_id"), "event_id", "left_semi")
+    keys = changed.select(*K).unionByName(moved_from.select(*K)).distinct()
+    return winners, keys
+
+
 def _semi_on_keys(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     renamed = keys.select(*[F.col(c).alias(f"_k_{c}") for c in K])
     return df.join(renamed, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in K], how)
@@ -76,16 +93,37 @@ def refresh_buckets(spark: SparkSession, table: str, fresh_rows: DataFrame, keys
     return spark.table(table)
 
 
+def refresh_from_delivery(stored_events: DataFrame, lines: DataFrame, table: str,
+                          model: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a staged delivery to a key-bucketed model table built from ``stored_events``.
+
+    The touched keys come from the delivery; their events after the merge are the stored
+    events of those keys with the delivery's versions applied, and only they are fed to
+    ``model``. The model rows of those keys are then replaced bucket by bucket.
+    """
+    spark = stored_events.sparkSession
+    checkpoint_root(spark)
+    parsed = parse_event_lines(lines)
+    winners, keys = delivery_changes(stored_events, parsed)
+    keys = keys.checkpoint()
+    stored_of_keys = _semi_on_keys(stored_events.select(*EVENT_COLUMNS), keys, "left_semi")
+    delivered_of_keys = parsed.join(
+        _semi_on_keys(winners, keys, "left_semi").select("event_id"), "event_id", "left_semi"
+    )
+    events_of_keys = merge_delivery(stored_of_keys, delivered_of_keys)
+    # Events whose new version moved to another key leave the keys they came from.
+    events_of_keys = _semi_on_keys(events_of_keys, keys, "left_semi").select(*EVENT_COLUMNS)
+    return refresh_buckets(spark, table, model(events_of_keys), keys)
+
+
 def _incremental(spark: SparkSession, root: str, database: str, table: str,
                  model: Callable[[DataFrame], DataFrame]) -> DataFrame:
     ensure_database(spark, database)
     name = f"{database}.{table}"
     stored_events = read_table(spark, root, "game_events")
     write_bucketed(model(stored_events), name)
-    merged = merged_events(spark, root).checkpoint()
-    keys = touched_keys(stored_events, merged).checkpoint()
-    fresh = model(_semi_on_keys(merged, keys, "left_semi").select(*EVENT_COLUMNS))
-    return refresh_buckets(spark, name, fresh, keys).drop("key_bucket")
+    lines = read_table(spark, root, "event_file_lines")
+    return refresh_from_delivery(stored_events, lines, name, model).drop("key_bucket")
 
 
 def sessions_incremental_refresh(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:

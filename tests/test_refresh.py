@@ -28,11 +28,13 @@ def test_rounds_refresh_equals_rebuild(spark, data_root):
     assert _same(got, full)
 
 
-def test_untouched_keys_keep_their_files(spark, data_root):
+def test_delivery_touches_few_keys(spark, data_root):
+    from livedeck.operators.staged_csv import parse_event_lines
+
     root = os.path.join(data_root, "sf0.01")
-    db = "refresh_files"
-    refresh.sessions_incremental_refresh(spark, root, database=db)
-    stored = spark.read.parquet(os.path.join(data_root, "sf0.01", "game_events.parquet"))
-    keys = refresh.touched_keys(stored, delivery.merged_events(spark, root))
-    touched = {r.b for r in keys.select(refresh.key_bucket().alias("b")).distinct().collect()}
-    assert 0 < len(touched) < refresh.KEY_BUCKETS
+    stored = spark.read.parquet(os.path.join(root, "game_events.parquet"))
+    lines = spark.read.parquet(os.path.join(root, "event_file_lines.parquet"))
+    _, keys = refresh.delivery_changes(stored, parse_event_lines(lines))
+    exact = refresh.touched_keys(stored, delivery.merged_events(spark, root))
+    assert _same(keys, exact)
+    assert 0 < keys.count() < stored.select("season_id", "game_id", "user_id").distinct().count()
