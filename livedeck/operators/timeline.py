@@ -102,14 +102,17 @@ def attach_summary(events: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` as Parquet under the shared checkpoint folder and continue from the files.
 
-    Several branches of a job read the laid-out events; Catalyst prunes and filters each
-    branch differently, so their shuffles would not be shared and the scan, de-duplication
-    and layout would run once per branch. The checkpoint runs them once and also cuts the
-    lineage, so a lost executor does not send the job back to the raw events.
+    Several branches of a job read the result; Catalyst prunes and filters each branch
+    differently, so their shuffles would not be shared and the whole upstream plan would
+    run once per branch. Reading Parquet files back, each branch scans only its columns and
+    pushes its filters into the scan, and the lineage is cut, so a lost executor does not
+    send the job back to the raw events.
     """
     from livedeck.runtime import checkpoint_root
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    path = posixpath.join(checkpoint_root(spark), "livedeck", "stages", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
