@@ -135,3 +135,22 @@ def test_read_stage_lines_from_files(spark, scratch_dir):
                    ("two.csv", 1, "h2"), ("two.csv", 2, "z,3")]
     sizes = {os.path.basename(r.file_path): r.bytes for r in list_stage(spark, stage).collect()}
     assert sizes == {"one.csv": 11, "two.csv": 7}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_file_load_report_matches_python_counts(spark, data_root, scale):
+    root = os.path.join(data_root, scale)
+    lines = spark.read.parquet(os.path.join(root, "event_file_lines.parquet")).collect()
+    expected = {}
+    for r in lines:
+        entry = expected.setdefault(r.file_path, [0, 0, 0, set()])
+        if r.line_number == 1:
+            continue
+        parsed = python_parse(r.line)
+        entry[0] += 1
+        entry[1 if parsed is not None else 2] += 1
+        if parsed is not None and parsed[0] is not None:
+            entry[3].add(parsed[0])
+    got = {r.file_path: [r.data_lines, r.parsed_lines, r.rejected_lines, r.distinct_event_ids]
+           for r in delivery.stage_file_load_report(spark, root, database=f"ledger_{scale.replace('.', '_')}").collect()}
+    assert got == {k: [a, b, c, len(d)] for k, (a, b, c, d) in expected.items()}
