@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from livedeck.functions.timefn import utc_date
 from livedeck.operators import rounds as rounds_ops
+from livedeck.plans.models import ROUNDS_SQL
 from livedeck.schemas import EVENT_COLUMNS
 from livedeck.sources.tables import events, read_table
 from livedeck.storage import DEFAULT_DATABASE, ensure_database, write_table, write_view
@@ -139,3 +140,13 @@ def card_round_duration_game(spark: SparkSession, root: str) -> DataFrame:
         F.max("duration_seconds").alias("max_duration_seconds"),
     )
     return write_view(view, "card_round_duration_game")
+
+
+CARD_ROUND_DURATION_GAME_SQL = f"""
+WITH rr AS ({ROUNDS_SQL}),
+p AS (SELECT DISTINCT game_id, picked_card_id AS card_id, start_event_id, duration_seconds FROM rr
+      WHERE picked_card_id IS NOT NULL)
+SELECT game_id, card_id, COUNT(*) AS rounds, MIN(duration_seconds) AS min_duration_seconds,
+       AVG(duration_seconds) AS avg_duration_seconds, MAX(duration_seconds) AS max_duration_seconds
+FROM p GROUP BY 1, 2
+"""

@@ -106,3 +106,8 @@ def test_watch_intervals_merge_across_slices(spark):
     got = sorted((r.game_id, r.start_us // 1_000_000 - 1704067200, r.end_us // 1_000_000 - 1704067200)
                  for r in concurrency.watch_intervals(sessions, slice_micros=60_000_000).collect())
     assert got == [(1, 0, 4100), (1, 8000, 8999), (1, 9000, 9000), (2, 10, 20)]
+
+
+def test_card_round_duration_view_matches_sql(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    assert_same(lookups.card_round_duration_game(spark, root), duck(root), lookups.CARD_ROUND_DURATION_GAME_SQL)
