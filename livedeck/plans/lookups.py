@@ -121,6 +121,16 @@ def livestream_views_events(spark: SparkSession, root: str) -> DataFrame:
     return write_view(feed, "livestream_views_events")
 
 
+LIVESTREAM_VIEWS_EVENTS_SQL = """
+SELECT DISTINCT event_id, user_id, season_id, game_id, timestamp_utc,
+       CAST(timezone('UTC', timestamp_utc) AS DATE) AS activity_date, message_type_id, message_type,
+       CASE WHEN message_type_id = 0 THEN 'deal' WHEN message_type_id = 1 THEN 'pick'
+            WHEN message_type_id BETWEEN 2 AND 6 THEN 'terminal' WHEN message_type_id = 7 THEN 'ping'
+            ELSE 'other' END AS event_kind
+FROM game_events WHERE user_id IS NOT NULL AND timestamp_utc IS NOT NULL
+"""
+
+
 def card_round_duration_game(spark: SparkSession, root: str) -> DataFrame:
     """The view ``card_round_duration_game``: round length by picked card and game.
 

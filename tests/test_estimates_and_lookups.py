@@ -111,3 +111,9 @@ def test_watch_intervals_merge_across_slices(spark):
 def test_card_round_duration_view_matches_sql(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     assert_same(lookups.card_round_duration_game(spark, root), duck(root), lookups.CARD_ROUND_DURATION_GAME_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_feed_view_matches_sql(spark, data_root, scale):
+    root = os.path.join(data_root, scale)
+    assert_same(lookups.livestream_views_events(spark, root), duck(root), lookups.LIVESTREAM_VIEWS_EVENTS_SQL)
