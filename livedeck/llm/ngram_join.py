@@ -14,7 +14,7 @@ components are then compared pair by pair, so no link between different componen
 and a group of near copies costs as many comparisons as it has members.
 
 Before two sets are fetched and compared in full, their sizes and the parities of their tokens
-in PARITY_BITS buckets must allow the threshold: every bucket of unequal parity holds a token
+in a number of buckets must allow the threshold: every bucket of unequal parity holds a token
 that one of them lacks, so the test never drops a similar pair.
 """
 
@@ -34,10 +34,12 @@ from livedeck.llm.words import distinct, hash_words, mix, n_grams, text_slices,
 from livedeck.runtime import Scratch
 
 #: A token is frequent if it stands in more than this share of documents, and in MIN_FREQUENT.
-FREQUENT_SHARE = 2.5e-4
+FREQUENT_SHARE = 1e-4
 MIN_FREQUENT = 8
-#: Buckets of the parity test; a multiple of 64.
+#: Buckets of the parity tests, multiples of 64; sets of WIDE_FROM tokens take the second test too.
 PARITY_BITS = 512
+WIDE_BITS = 8192
+WIDE_FROM = 1000
 #: Sets of more tokens than this index no pairs.
 LONG_SET = 200
 
@@ -57,7 +59,7 @@ def token_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
 
 
 def _signed(values: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(values, np.uint64).view(np.int64)
+    return np.ascontiguousarray(values).view(np.int64)
 
 
 def frequent_tokens(documents: DataFrame, n: int) -> Broadcast:
@@ -91,9 +93,10 @@ def frequent_tokens(documents: DataFrame, n: int) -> Broadcast:
     return documents.sparkSession.sparkContext.broadcast((tokens[order], rank[order]))
 
 
-def _rows(values: np.ndarray, width: int) -> pa.ListArray:
-    """The values as lists of equal width."""
-    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, width, dtype=np.int32), values)
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    """Arrays of 64-bit numbers as an Arrow list of longs each."""
+    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([*map(_signed, arrays), np.zeros(0, np.int64)]))
 
 
 def index_entries(tokens: np.ndarray, percent: int, frequent: np.ndarray, rank: np.ndarray) -> np.ndarray:
@@ -124,8 +127,8 @@ def _set_key(tokens: np.ndarray) -> int | None:
     return int(_signed(mix(tokens.sum(keepdims=True)))[0]) if len(tokens) else None
 
 
-def _parities(tokens: np.ndarray) -> np.ndarray:
-    counts = np.bincount((tokens & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS)
+def _parities(tokens: np.ndarray, bits: int) -> np.ndarray:
+    counts = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
 
 
@@ -136,25 +139,24 @@ def _index(documents: DataFrame, n: int, percent: int) -> DataFrame:
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, rank = order.value
         for batch in batches:
-            sizes, keys, entries, parities = [], [], [], [np.zeros(0, np.int64)]
+            sizes, keys, entries, parities, wide = [], [], [], [], []
             for tokens in token_sets(batch.column("text"), n):
                 sizes.append(len(tokens))
                 keys.append(_set_key(tokens))
-                parities.append(_parities(tokens))
+                parities.append(_parities(tokens, PARITY_BITS))
+                wide.append(_parities(tokens, WIDE_BITS) if len(tokens) >= WIDE_FROM else parities[-1][:0])
                 entries.append(_signed(index_entries(tokens, percent, frequent, rank)))
-            ends = np.cumsum([0, *map(len, entries)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(ends, np.concatenate([*entries, np.zeros(0, np.int64)]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), lists,
-                 _rows(np.concatenate(parities), PARITY_BITS // 64)],
-                ["doc_id", "n_shingles", "set_key", "entries", "parities"])
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                 *map(_lists, (entries, parities, wide))],
+                ["doc_id", "n_shingles", "set_key", "entries", "parities", "wide"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        indexed, "doc_id long, n_shingles long, set_key long, entries array<long>, parities array<long>")
+        indexed, "doc_id long, n_shingles long, set_key long, entries array<long>, parities array<long>, wide array<long>")
 
 
 def _shared_entries(index: DataFrame, scratch: Scratch) -> DataFrame:
-    """``(entry, leader, set_key, size, parities)`` for entries that different sets share."""
+    """``(entry, leader, set_key, size)`` for entries that different sets share."""
     shared = scratch.store(
         index.select(F.explode("entries").alias("entry"), "set_key")
         .groupBy("entry").agg(F.min("set_key").alias("leader"), F.max("set_key").alias("last"))
@@ -168,23 +170,32 @@ def _shared_entries(index: DataFrame, scratch: Scratch) -> DataFrame:
             hits = np.flatnonzero(may_contain(bitmap.value, entries.to_numpy().view(np.uint64)))
             rows = np.repeat(np.arange(len(lengths)), lengths)[hits]
             yield pa.RecordBatch.from_arrays(
-                [entries.take(hits), *(batch.column(c).take(rows) for c in ("set_key", "n_shingles", "parities"))],
-                ["entry", "set_key", "size", "parities"])
+                [entries.take(hits), batch.column("set_key").take(rows), batch.column("n_shingles").take(rows)],
+                ["entry", "set_key", "size"])
 
     # Few entries are shared: the others stay away from the join's shuffle.
-    rows = index.select("set_key", "n_shingles", "entries", "parities").mapInArrow(
-        members, "entry long, set_key long, size long, parities array<long>")
+    rows = index.select("set_key", "n_shingles", "entries").mapInArrow(
+        members, "entry long, set_key long, size long")
     return scratch.store(rows.join(shared, "entry").dropDuplicates(["entry", "set_key"]))
 
 
-def _possible(percent: int) -> Column:
-    """Whether sizes and parities of the sets ``a`` and ``b`` allow the threshold."""
-    unequal = F.aggregate(F.zip_with("parities_a", "parities_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                          F.lit(0), lambda total, bits: total + bits)
-    total = F.col("size_a") + F.col("size_b")
+def _near_sizes(percent: int) -> Column:
+    return 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+
+
+def _possible(pairs: DataFrame, index: DataFrame, column: str, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose sizes and parities in ``column`` allow the threshold."""
+    known = index.where(F.size(column) > 0).groupBy("set_key").agg(
+        F.struct(F.first("n_shingles").alias("size"), F.first(column).alias("parities")).alias("known"))
+    for side in ("a", "b"):
+        pairs = pairs.join(known.select(F.col("set_key").alias(side), F.col("known").alias(f"known_{side}")), side, "left")
+    unequal = F.aggregate(
+        F.zip_with("known_a.parities", "known_b.parities", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+        F.lit(0), lambda total, bits: total + bits)
+    total = F.col("known_a.size") + F.col("known_b.size")
     # With d differing tokens, |A & B| = (total - d) / 2 and |A | B| = (total + d) / 2.
-    return (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")) & (
-        100 * (total - unequal) >= percent * (total + unequal))
+    fits = 100 * (total - unequal) >= percent * (total + unequal)
+    return pairs.where(F.coalesce(fits, F.lit(True))).select("a", "b")
 
 
 def _as(members: DataFrame, side: str) -> DataFrame:
@@ -196,6 +207,8 @@ def _as(members: DataFrame, side: str) -> DataFrame:
 def _verified(pairs: DataFrame, documents: DataFrame, index: DataFrame, n: int, percent: int,
               scratch: Scratch) -> DataFrame:
     """Those of the distinct pairs ``(a, b)`` of set keys whose sets reach the threshold."""
+    pairs = scratch.store(_possible(pairs, index, "parities", percent))
+    pairs = scratch.store(_possible(pairs, index, "wide", percent))
     wanted = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
     holders = index.join(wanted, "set_key").groupBy("set_key").agg(F.min(F.xxhash64("doc_id")).alias("holder"))
     bitmap = broadcast_bitmap(holders, "holder")
@@ -204,9 +217,8 @@ def _verified(pairs: DataFrame, documents: DataFrame, index: DataFrame, n: int,
         for batch in batches:
             batch = batch.filter(pa.array(may_contain(bitmap.value, batch.column("key").to_numpy().view(np.uint64))))
             sets = list(token_sets(batch.column("text"), n))
-            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(ends, _signed(np.concatenate([*sets, np.zeros(0, np.uint64)])))
-            yield pa.RecordBatch.from_arrays([pa.array(map(_set_key, sets), pa.int64()), lists], ["set_key", "tokens"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(map(_set_key, sets), pa.int64()), _lists(sets)], ["set_key", "tokens"])
 
     sets = scratch.store(
         documents.select(F.xxhash64("doc_id").alias("key"), "text")
@@ -239,19 +251,19 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
         leaders = _as(members.where("set_key = leader").drop("leader"), "a")
         compared = scratch.store(
             _as(members.where("set_key <> leader").drop("leader"), "b").join(leaders, "entry")
-            .where(_possible(percent)).select("a", "b").distinct())
+            .where(_near_sizes(percent)).select("a", "b").distinct())
         links = _verified(compared, documents, index, n, percent, scratch)
         groups = connected_components(links, scratch)
 
         members = scratch.store(
             members.join(groups, members.set_key == groups.node, "left")
-            .select("entry", "set_key", "size", "parities", F.coalesce("component", "set_key").alias("component")))
+            .select("entry", "set_key", "size", F.coalesce("component", "set_key").alias("component")))
         still_open = members.groupBy("entry").agg(
             F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("entry")
         members = members.join(still_open, "entry")
         others = scratch.store(
             _as(members, "a").join(_as(members, "b"), "entry")
-            .where("a < b AND component_a <> component_b").where(_possible(percent))
+            .where("a < b AND component_a <> component_b").where(_near_sizes(percent))
             .select("a", "b").distinct().join(compared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
                                               ["a", "b"], "left_anti"))
         if not others.isEmpty():
