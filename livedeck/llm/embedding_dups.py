@@ -10,21 +10,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from livedeck.llm.blocks import by_block, deal_into_blocks, each_block, matrix
 from livedeck.llm.components import connected_components
 from livedeck.runtime import Scratch
 
 #: Signs per table: choose about log2 of the vectors that one label holds.
 SIGNS = 12
 RECALL = 0.9995
-#: Vectors compared at once; larger buckets are cut into blocks of about this size.
-BLOCK = 512
 
 
 def tables_needed(threshold: float, signs: int, recall: float = RECALL) -> int:
@@ -33,10 +31,6 @@ def tables_needed(threshold: float, signs: int, recall: float = RECALL) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - together))
 
 
-def _vectors(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
-
-
 def _rows(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as lists."""
     ends = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
@@ -98,7 +92,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93, signs
             sizes = np.diff(batch.column("embedding").offsets)
             for size in np.unique(sizes):
                 rows = batch.filter(pa.array(sizes == size))
-                vectors = _vectors(rows.column("embedding"))
+                vectors = matrix(rows.column("embedding")).astype(np.float64)
                 vectors /= np.abs(vectors).max(axis=1, keepdims=True)
                 vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
                 if size not in planes:
@@ -111,32 +105,14 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93, signs
                     ["node", "copies", "space", "vector", "signs"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in chain(batches, [None]):
-            table = pa.Table.from_batches([x for x in (rest, batch) if x is not None]) if (rest or batch) else None
-            if table is None:
-                return
-            whole = table.combine_chunks().to_batches()[0] if len(table) else None
-            if whole is None:
-                continue
-            blocks = whole.column("block").to_numpy()
-            borders = np.r_[0, np.flatnonzero(blocks[1:] != blocks[:-1]) + 1, len(blocks)]
-            if batch is not None:  # the last block may go on in the next batch
-                rest, borders = whole.slice(borders[-2]), borders[:-1]
-            nodes, counts, links = [], [], []
-            for a, b in zip(borders[:-1].tolist(), borders[1:].tolist(), strict=True):
-                rows = whole.slice(a, b - a)
-                if b - a < 2:
-                    continue
-                group = {c: rows.column(c).to_numpy(zero_copy_only=False) for c in ("side", "table", "copies")}
-                group["vectors"] = _vectors(rows.column("vector"))
-                group["signs"] = rows.column("signs").flatten().to_numpy().reshape(b - a, -1)
-                copies, found = _compare(group, threshold)
-                ids = rows.column("node").to_numpy()
-                linked = np.flatnonzero(copies)
-                nodes += [*ids[linked], *(ids[i] for i, _ in found)]
-                counts += [*copies[linked], *(0 for _ in found)]
-                links += [*(None for _ in linked), *(ids[j] for _, j in found)]
+        for rows in each_block(batches):
+            group = {c: rows.column(c).to_numpy(zero_copy_only=False) for c in ("side", "table", "copies")}
+            group |= {"vectors": matrix(rows.column("vector")), "signs": matrix(rows.column("signs"))}
+            copies, found = _compare(group, threshold)
+            ids, linked = rows.column("node").to_numpy(), np.flatnonzero(copies)
+            nodes = [*ids[linked], *(ids[i] for i, _ in found)]
+            counts = [*copies[linked], *(0 for _ in found)]
+            links = [*(None for _ in linked), *(ids[j] for _, j in found)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes, pa.int64()), pa.array(counts, pa.int64()), pa.array(links, pa.int64())],
                 ["a", "links", "b"])
@@ -151,18 +127,10 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93, signs
             hashed, "node long, copies long, space long, vector array<double>, signs array<int>"))
         places = coded.select("node", F.posexplode("signs").alias("table", "code"), "space").withColumn(
             "bucket", F.xxhash64("space", "table", "code"))
-        shared = scratch.store(places.groupBy("bucket").count().where("count > 1").withColumn(
-            "blocks", F.ceil(F.col("count") / BLOCK)))
-        meetings = (
-            places.join(shared, "bucket")
-            .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-            .select("node", "table", (F.col("own") > F.col("other")).alias("side"),
-                    F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
-        )
-        pairs = scratch.store(
-            meetings.join(coded.drop("space"), "node").repartition("block").sortWithinPartitions("block")
-            .mapInArrow(compared, "a long, links long, b long"))
+        shared = scratch.store(places.groupBy("bucket").count().where("count > 1"))
+        meetings = deal_into_blocks(places.select("bucket", "node", "table"), shared, "bucket", "node").drop("bucket")
+        pairs = scratch.store(by_block(meetings.join(coded.drop("space"), "node")).mapInArrow(
+            compared, "a long, links long, b long"))
         counts = pairs.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
         groups = connected_components(pairs.where("b IS NOT NULL").select("a", "b"), scratch)
         result = scratch.store(

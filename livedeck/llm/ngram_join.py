@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from livedeck.llm.bitmap import broadcast_bitmap, may_contain
+from livedeck.llm.blocks import by_block, deal_into_blocks, each_block, matrix
 from livedeck.llm.components import connected_components
 from livedeck.llm.words import distinct, hash_words, mix, n_grams, text_slices, whole_sequence
 from livedeck.runtime import Scratch
@@ -204,6 +205,34 @@ def _as(members: DataFrame, side: str) -> DataFrame:
                                                           if c not in ("entry", "set_key")}})
 
 
+def _open_pairs(members: DataFrame, entries: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a < b`` of different components that share one of ``entries`` and may be similar.
+
+    Sizes and parities are compared in blocks, so pairs that cannot be similar are never rows.
+    """
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in each_block(batches):
+            size, component, side = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("size", "component", "side"))
+            total = size[:, None] + size[None, :]
+            fits = 100 * np.minimum(size[:, None], size[None, :]) >= percent * np.maximum(size[:, None], size[None, :])
+            fits &= component[:, None] != component[None, :]
+            if side.any():
+                fits &= side[:, None] != side[None, :]
+            first, second = np.nonzero(np.triu(fits))
+            parities = matrix(rows.column("parities")).view(np.uint64)  # numpy counts the bits of |x|
+            unequal = np.bitwise_count(parities[first] ^ parities[second]).sum(axis=1, dtype=np.int64)
+            total = total[first, second]
+            near = 100 * (total - unequal) >= percent * (total + unequal)
+            keys = rows.column("set_key").to_numpy()
+            a, b = keys[first[near]], keys[second[near]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    parities = index.where("set_key IS NOT NULL").groupBy("set_key").agg(F.first("parities").alias("parities"))
+    dealt = deal_into_blocks(members, entries, "entry", "set_key").drop("entry")
+    return by_block(dealt.join(parities, "set_key")).mapInArrow(possible, "a long, b long")
+
+
 def _verified(pairs: DataFrame, documents: DataFrame, index: DataFrame, n: int, percent: int,
               scratch: Scratch) -> DataFrame:
     """Those of the distinct pairs ``(a, b)`` of set keys whose sets reach the threshold."""
@@ -258,14 +287,12 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
         members = scratch.store(
             members.join(groups, members.set_key == groups.node, "left")
             .select("entry", "set_key", "size", F.coalesce("component", "set_key").alias("component")))
-        still_open = members.groupBy("entry").agg(
-            F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("entry")
-        members = members.join(still_open, "entry")
+        still_open = scratch.store(members.groupBy("entry").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("count"))
+            .where("low <> high").select("entry", "count"))
         others = scratch.store(
-            _as(members, "a").join(_as(members, "b"), "entry")
-            .where("a < b AND component_a <> component_b").where(_near_sizes(percent))
-            .select("a", "b").distinct().join(compared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
-                                              ["a", "b"], "left_anti"))
+            _open_pairs(members, still_open, index, percent).distinct()
+            .join(compared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
         if not others.isEmpty():
             links = links.union(_verified(others, documents, index, n, percent, scratch))
             groups = connected_components(links, scratch)
