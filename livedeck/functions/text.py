@@ -31,7 +31,7 @@ def card_id_list(ids: Column) -> Column:
     Pieces are trimmed and empty pieces dropped, so ``1, 2,`` gives [1, 2]; a NULL string gives
     an empty list. A piece that is not an integer becomes NULL in the list.
     """
-    pieces = F.filter(F.transform(F.split(F.coalesce(ids, F.lit("")), ","), lambda p: F.trim(p)), lambda p: p != "")
+    pieces = F.filter(F.transform(F.split(F.coalesce(ids, F.lit("")), ","), lambda p: F.regexp_replace(p, r"^\s+|\s+$", "")), lambda p: p != "")
     return F.transform(pieces, lambda p: p.try_cast("bigint"))
 
 

@@ -19,7 +19,7 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPI
     ``nodes`` has ``node``; ``edges`` has ``a``, ``b`` and weight ``w`` for each undirected edge
     once. Each iteration joins the ranks to the edges and sums contributions per target; the
     rank mass of nodes without edges is one aggregate spread evenly. Iteration stops when the
-    L1 change falls below ``tol``. Scores sum to 1. Returns ``node``, ``score``.
+    L1 change falls below ``tol``; an error is raised if ``max_iter`` iterations do not reach it. Scores sum to 1. Returns ``node``, ``score``.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -62,4 +62,6 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPI
         ranks = nxt.drop("_old")
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {max_iter} iterations")
     return ranks.select("node", F.col("r").alias("score"))

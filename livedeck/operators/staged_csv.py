@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from livedeck.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
 # A comma followed by an even number of quotes up to the end of the line lies outside quotes.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-QUOTED_FIELD = r'^"((?:[^"]|"")*)"$'
+# Possessive groups never step back, so long fields do not exhaust the matcher's stack.
+FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+QUOTED_FIELD = r'^"((?:[^"]|"")*+)"$'
 DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
 SPACE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 ISO_UTC_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}Z$"

@@ -11,6 +11,7 @@ never a half-written one.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 import uuid
@@ -113,7 +114,8 @@ def merge_event_delivery(spark: SparkSession, root: str, database: str = DEFAULT
 
 def _file_folder(state: str, file_path: str) -> str:
     safe = re.sub(r"[^A-Za-z0-9_.-]", "_", file_path)
-    return posixpath.join(state, "files", safe)
+    # The digest tells apart paths that look alike once their separators are replaced.
+    return posixpath.join(state, "files", f"{safe}-{hashlib.sha256(file_path.encode()).hexdigest()[:16]}")
 
 
 def _loaded_files(spark: SparkSession, state: str) -> set[str]:
@@ -172,10 +174,11 @@ def resume_interrupted_stage_load(spark: SparkSession, root: str, database: str
                                   state: str | None = None) -> DataFrame:
     """Load the delivery file by file under a durable ledger, then publish the merged events.
 
-    Run again with the same ``state`` after a stop, it continues where it stopped and ends
-    with the same table as one uninterrupted merge. Without ``state`` a new run starts.
+    Run again after a stop, it continues where it stopped and ends with the same table as one
+    uninterrupted merge. ``state`` defaults to a folder that follows from ``root`` and
+    ``database``, so a restarted job finds its ledger; give another for a new delivery there.
     """
-    state = state or state_dir(spark, "staged_load")
+    state = state or state_dir(spark, "staged_load", hashlib.sha256(f"{root}\n{database}".encode()).hexdigest()[:32])
     load_staged_files(_lines(spark, root), state)
     merged = merge_loaded_files(read_table(spark, root, "game_events"), state)
     ensure_database(spark, database)

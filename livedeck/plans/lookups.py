@@ -19,19 +19,20 @@ HANDS_BY_CARD_TABLE = "card_hands_by_card"
 def store_events_for_lookup(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Store distinct events laid out for equality lookups on message_type and on reason.
 
-    Each message type gets its own folder, so a lookup by type reads one folder. Within
-    the folders rows are range-partitioned and sorted by reason, so each Parquet file and
-    row group covers a narrow range of reasons and its min/max statistics let a lookup by
-    reason skip the others.
+    Each message type id gets its own folder, so a lookup by type reads one folder; the label
+    stays in the files as delivered. Within the folders rows are range-partitioned and sorted
+    by reason, so each Parquet file and row group covers a narrow range of reasons and its
+    min/max statistics let a lookup by reason skip the others. The event id divides the many
+    events that share a type and reason.
     """
     ensure_database(spark, database)
     laid = (
         events(spark, root)
         .dropDuplicates()
-        .repartitionByRange("message_type", "reason")
-        .sortWithinPartitions("message_type", "reason")
+        .repartitionByRange("message_type_id", "reason", "event_id")
+        .sortWithinPartitions("message_type_id", "reason")
     )
-    return write_table(laid, EVENTS_BY_TYPE_TABLE, database, partition_by=["message_type"])
+    return write_table(laid, EVENTS_BY_TYPE_TABLE, database, partition_by=["message_type_id"])
 
 
 def lookup_events_by_reason(spark: SparkSession, root: str, reason: str = "busted",
@@ -49,7 +50,7 @@ SELECT DISTINCT * FROM game_events WHERE reason = 'busted'
 def store_hands_for_lookup(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Store distinct hand rows range-partitioned and sorted by card_id for lookups by card."""
     ensure_database(spark, database)
-    laid = read_table(spark, root, "card_hands").dropDuplicates().repartitionByRange("card_id").sortWithinPartitions(
+    laid = read_table(spark, root, "card_hands").dropDuplicates().repartitionByRange("card_id", "event_id").sortWithinPartitions(
         "card_id", "event_id"
     )
     return write_table(laid, HANDS_BY_CARD_TABLE, database)

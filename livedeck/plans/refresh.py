@@ -107,9 +107,9 @@ def refresh_from_delivery(stored_events: DataFrame, lines: DataFrame, table: str
     winners, keys = delivery_changes(stored_events, parsed)
     keys = keys.checkpoint()
     stored_of_keys = _semi_on_keys(stored_events.select(*EVENT_COLUMNS), keys, "left_semi")
-    delivered_of_keys = parsed.join(
-        _semi_on_keys(winners, keys, "left_semi").select("event_id"), "event_id", "left_semi"
-    )
+    # Null-safe: a delivered event without an id is an event of its keys like any other.
+    winning = _semi_on_keys(winners, keys, "left_semi").select(F.col("event_id").alias("_winner"))
+    delivered_of_keys = parsed.join(winning, F.col("event_id").eqNullSafe(F.col("_winner")), "left_semi")
     events_of_keys = merge_delivery(stored_of_keys, delivered_of_keys)
     # Events whose new version moved to another key leave the keys they came from.
     events_of_keys = _semi_on_keys(events_of_keys, keys, "left_semi").select(*EVENT_COLUMNS)

@@ -31,7 +31,7 @@ def id_bucket(buckets: int = ID_BUCKETS) -> F.Column:
 
 
 def stage_file_stream(spark: SparkSession, stage: str, glob: str = "", files_per_batch: int = 1) -> DataFrame:
-    """New files under ``stage`` (matching ``glob`` below it) as a stream of lines.
+    """New files under ``stage`` at any depth (below those that match ``glob``) as a stream of lines.
 
     Rows are (file_path relative to ``stage``, line_number from 1, line); each file is read
     whole by one task so its lines can be numbered.
@@ -40,6 +40,7 @@ def stage_file_stream(spark: SparkSession, stage: str, glob: str = "", files_per
     files = (
         spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         .option("wholetext", True)
+        .option("recursiveFileLookup", True)
         .format("text")
         .load(root + glob)
         .select(F.col("_metadata.file_path").alias("_abs"), "value")
