@@ -43,6 +43,8 @@ WIDE_BITS = 8192
 WIDE_FROM = 1000
 #: Sets of more tokens than this index no pairs.
 LONG_SET = 200
+#: Entries that a set carries along to tell where it met another one before.
+EARLY_ENTRIES = 16
 
 
 def token_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -205,10 +207,20 @@ def _as(members: DataFrame, side: str) -> DataFrame:
                                                           if c not in ("entry", "set_key")}})
 
 
+def _met_before(early: np.ndarray, first: np.ndarray, second: np.ndarray, entry: int) -> np.ndarray:
+    """Whether the sets of each pair share one of their ``early`` entries that is smaller than ``entry``."""
+    theirs, met = early[second], np.zeros(len(first), bool)
+    for ours in early[first].T:
+        met |= (ours < entry) & (theirs == ours[:, None]).any(axis=1)
+    return met
+
+
 def _open_pairs(members: DataFrame, entries: DataFrame, index: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a < b`` of different components that share one of ``entries`` and may be similar.
 
     Sizes and parities are compared in blocks, so pairs that cannot be similar are never rows.
+    A pair is left to the smallest entry that it shares, as far as the few smallest entries of
+    each set show it; sets that share many entries nearly always share one of those.
     """
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,13 +236,18 @@ def _open_pairs(members: DataFrame, entries: DataFrame, index: DataFrame, percen
             unequal = np.bitwise_count(parities[first] ^ parities[second]).sum(axis=1, dtype=np.int64)
             total = total[first, second]
             near = 100 * (total - unequal) >= percent * (total + unequal)
+            first, second = first[near], second[near]
+            fresh = ~_met_before(matrix(rows.column("early")), first, second, rows.column("entry")[0].as_py())
             keys = rows.column("set_key").to_numpy()
-            a, b = keys[first[near]], keys[second[near]]
+            a, b = keys[first[fresh]], keys[second[fresh]]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     parities = index.where("set_key IS NOT NULL").groupBy("set_key").agg(F.first("parities").alias("parities"))
-    dealt = deal_into_blocks(members, entries, "entry", "set_key").drop("entry")
-    return by_block(dealt.join(parities, "set_key")).mapInArrow(possible, "a long, b long")
+    padding = F.array_repeat(F.lit((1 << 63) - 1), EARLY_ENTRIES)
+    early = members.join(entries, "entry", "left_semi").groupBy("set_key").agg(
+        F.slice(F.concat(F.sort_array(F.collect_list("entry")), padding), 1, EARLY_ENTRIES).alias("early"))
+    dealt = deal_into_blocks(members, entries, "entry", "set_key")
+    return by_block(dealt.join(parities, "set_key").join(early, "set_key")).mapInArrow(possible, "a long, b long")
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, index: DataFrame, n: int, percent: int,
