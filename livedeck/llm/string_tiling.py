@@ -54,6 +54,10 @@ def _matches(document: np.ndarray, item: np.ndarray, length: int) -> tuple[np.nd
     return rows, order[np.repeat(low, counts) + steps]
 
 
+def _any_match(document: np.ndarray, item: np.ndarray, length: int) -> bool:
+    return bool(np.isin(_rolling(document, length), _rolling(item, length)).any())
+
+
 def tiles(document: np.ndarray, item: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
     """Greedy tiling of two sequences of word hashes: (place in document, in item, length).
 
@@ -64,12 +68,12 @@ def tiles(document: np.ndarray, item: np.ndarray, min_match: int) -> list[tuple[
     fresh = 1  # a covered word gets a hash of its own
     longest = min(len(document), len(item))
     while longest >= min_match:
-        if not len(_matches(document, item, min_match)[0]):
+        if not _any_match(document, item, min_match):
             break
         low, high = min_match, longest
         while low < high:
             middle = (low + high + 1) // 2
-            if len(_matches(document, item, middle)[0]):
+            if _any_match(document, item, middle):
                 low = middle
             else:
                 high = middle - 1
@@ -101,7 +105,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_match: int = 5,
     an id like any other.
 
     Only the stretches of a document in which runs of the benchmark occur leave the scan, with
-    their word hashes; all other words cannot be part of a tile.
+    their word hashes; all other words cannot be part of a tile. A tile of t words begins at least
+    ``t / min_match`` runs of the item, so pairs that share too few runs to reach ``coverage`` are
+    dropped before their words are joined.
     """
     def items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,7 +120,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_match: int = 5,
     with Scratch(documents.sparkSession, "string-tiling") as scratch:
         known = scratch.store(benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).mapInArrow(
             items, "item_id long, item_words array<long>, runs array<long>").distinct())
-        runs = known.select("item_id", "item_words", F.explode(F.array_distinct("runs")).alias("run"))
+        known = known.withColumn("item", F.xxhash64("item_id", "item_words"))
+        runs = known.select("item", F.size("item_words").alias("item_size"), F.explode("runs").alias("run"))
         bitmap = broadcast_bitmap(runs, "run")
 
         def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,10 +149,15 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_match: int = 5,
 
         held = scratch.store(documents.select(F.col("doc_id").cast("long"), F.lower("text").alias("text")).mapInArrow(
             stretches, "doc_id long, words array<long>, runs array<long>").distinct())
+        held = held.withColumn("part", F.xxhash64("doc_id", "words"))
+        meetings = (
+            held.select("part", F.explode("runs").alias("run")).join(runs, "run")
+            .groupBy("part", "item", "item_size").count()
+            .where(F.col("count") * min_match >= coverage * F.col("item_size"))
+        )
         pairs = scratch.store(
-            held.select("doc_id", "words", F.explode("runs").alias("run"))
-            .join(runs.select("run", "item_id", "item_words"), "run")
-            .select("doc_id", "words", "item_id", "item_words").distinct()
+            meetings.select("part", "item").join(held.select("part", "doc_id", "words"), "part")
+            .join(known.select("item", "item_id", "item_words"), "item")
         )
 
         @F.arrow_udf("struct<coverage double, n_tiles int>")
