@@ -76,11 +76,14 @@ def personal_data_digests(spark: SparkSession, folder: str) -> DataFrame:
     return documents.select("doc_id", personal_data.find_personal_data(
         F.coalesce("text", F.lit("")), detector).alias("found")).select(
         "doc_id",
-        *(F.size(F.filter("found", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}")
-          for kind in personal_data.STRICT),
+        *(_count(F.col("found"), kind).alias(f"n_{kind}") for kind in personal_data.STRICT),
         _hex(_listed(strict)).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
 
 
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long")
+
+
 def _listed(spans: Column) -> Column:
     """``kind:start:end`` of each span, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")

@@ -1,5 +1,6 @@
 """Each operator against a plain Python version on rows made for the test, odd rows included."""
 
+import hashlib
 import itertools
 import os
 import random
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from livedeck.llm import bpe, language_id, license_scan, personal_data, resampling, string_tiling, url_filter
+from livedeck.llm import bpe, language_id, license_scan, personal_data, queries, resampling, string_tiling, url_filter
 from livedeck.llm.embedding_dups import near_duplicate_vectors
 from livedeck.llm.ngram_join import near_duplicates
 from livedeck.llm.quote_threads import build_conversations
@@ -134,6 +135,16 @@ def test_strict_personal_data_equals_plain_patterns():
             assert [[(s.start, s.end) for s in spans if s.kind == kind] for kind in (0, 1)] == [emails, ips]
 
 
+def test_personal_data_digests_count_each_kind(spark, tmp_path):
+    # Made-up addresses and numbers; the card number is a well-known test value.
+    texts = ["a@b.org, c@d.org", "at 10.0.0.1 é +33 1 23 45 67 89", "4111 1111 1111 1111", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in queries.personal_data_digests(spark, str(tmp_path)).collect()}
+    assert [tuple(found[i][1:5]) for i in range(5)] == [(2, 0, 0, 0), (0, 1, 0, 1), (0, 0, 1, 0), (0, 0, 0, 0), (0, 0, 0, 0)]
+    places = ["email:0:7,email:9:16", "ip:3:11,phone:14:31", "card:0:19", "", ""]
+    assert [found[i].base_sha256 for i in range(5)] == [hashlib.sha256(p.encode()).hexdigest() for p in places]
+
+
 def test_credentials_are_learnt_and_redacted(spark):
     # The credentials and addresses are made up for the test.
     draw = random.Random(4)
