@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from livedeck.llm.bitmap import broadcast_bitmap, may_contain
-from livedeck.llm.blocks import by_block, deal_into_blocks, each_block, matrix
+from livedeck.llm.blocks import by_block, deal_into_blocks, matrix, pairs_to_compare, whole_blocks
 from livedeck.llm.components import connected_components
 from livedeck.llm.words import distinct, hash_words, mix, n_grams, text_slices, whole_sequence
 from livedeck.runtime import Scratch
@@ -207,8 +207,8 @@ def _as(members: DataFrame, side: str) -> DataFrame:
                                                           if c not in ("entry", "set_key")}})
 
 
-def _met_before(early: np.ndarray, first: np.ndarray, second: np.ndarray, entry: int) -> np.ndarray:
-    """Whether the sets of each pair share one of their ``early`` entries that is smaller than ``entry``."""
+def _met_before(early: np.ndarray, first: np.ndarray, second: np.ndarray, entry: np.ndarray) -> np.ndarray:
+    """Whether the sets of each pair share one of their ``early`` entries that is smaller than its ``entry``."""
     theirs, met = early[second], np.zeros(len(first), bool)
     for ours in early[first].T:
         met |= (ours < entry) & (theirs == ours[:, None]).any(axis=1)
@@ -224,23 +224,20 @@ def _open_pairs(members: DataFrame, entries: DataFrame, index: DataFrame, percen
     """
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in each_block(batches):
-            size, component, side = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("size", "component", "side"))
-            total = size[:, None] + size[None, :]
-            fits = 100 * np.minimum(size[:, None], size[None, :]) >= percent * np.maximum(size[:, None], size[None, :])
-            fits &= component[:, None] != component[None, :]
-            if side.any():
-                fits &= side[:, None] != side[None, :]
-            first, second = np.nonzero(np.triu(fits))
+        for rows in whole_blocks(batches):
+            size, component, keys, entry = (rows.column(c).to_numpy() for c in ("size", "component", "set_key", "entry"))
             parities = matrix(rows.column("parities")).view(np.uint64)  # numpy counts the bits of |x|
-            unequal = np.bitwise_count(parities[first] ^ parities[second]).sum(axis=1, dtype=np.int64)
-            total = total[first, second]
-            near = 100 * (total - unequal) >= percent * (total + unequal)
-            first, second = first[near], second[near]
-            fresh = ~_met_before(matrix(rows.column("early")), first, second, rows.column("entry")[0].as_py())
-            keys = rows.column("set_key").to_numpy()
-            a, b = keys[first[fresh]], keys[second[fresh]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            early = matrix(rows.column("early"))
+            for first, second in pairs_to_compare(rows):
+                small, large = np.minimum(size[first], size[second]), np.maximum(size[first], size[second])
+                fits = (100 * small >= percent * large) & (component[first] != component[second])
+                first, second, total = first[fits], second[fits], (small + large)[fits]
+                unequal = np.bitwise_count(parities[first] ^ parities[second]).sum(axis=1, dtype=np.int64)
+                near = 100 * (total - unequal) >= percent * (total + unequal)
+                first, second = first[near], second[near]
+                fresh = ~_met_before(early, first, second, entry[first])
+                a, b = keys[first[fresh]], keys[second[fresh]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     parities = index.where("set_key IS NOT NULL").groupBy("set_key").agg(F.first("parities").alias("parities"))
     padding = F.array_repeat(F.lit((1 << 63) - 1), EARLY_ENTRIES)
