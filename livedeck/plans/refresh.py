@@ -3,9 +3,9 @@
 The tables are stored partitioned by ``key_bucket``, a hash of the timeline key K. After the
 delivery is merged into the events, the keys with a new, changed or removed event are
 found by comparing the event tables; only those timelines are recomputed, and only the
-buckets holding them are rewritten (dynamic partition overwrite). Rows of other keys in
-those buckets are carried over unchanged from the stored table, through a checkpoint so
-that the rewrite never reads the files it replaces.
+buckets holding them are rewritten. Rows of other keys in those buckets are carried over
+unchanged. A bucket is switched to its new files in one step, so a refresh that was stopped
+can be run again.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from livedeck.operators.staged_csv import merge_delivery, parse_event_lines
 from livedeck.runtime import checkpoint_root
 from livedeck.schemas import EVENT_COLUMNS
 from livedeck.sources.tables import read_table
-from livedeck.storage import DEFAULT_DATABASE, ensure_database, save_table
+from livedeck.storage import DEFAULT_DATABASE, ensure_database, replace_buckets, save_table
 
 K = list(TIMELINE_KEY)
 
@@ -63,10 +63,16 @@ def _semi_on_keys(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return df.join(renamed, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in K], how)
 
 
+def touched_buckets(keys: DataFrame, buckets: int = KEY_BUCKETS) -> list[int]:
+    """The buckets that hold ``keys``: at most ``buckets`` numbers."""
+    return sorted(r[0] for r in keys.select(key_bucket(buckets)).distinct().collect())
+
+
 def write_bucketed(df: DataFrame, table: str, buckets: int = KEY_BUCKETS) -> DataFrame:
     """Replace ``table`` whole with ``df``, partitioned by key bucket."""
     spark = df.sparkSession
-    writer = df.withColumn("key_bucket", key_bucket(buckets)).write.mode("overwrite").format("parquet")
+    rows = df.withColumn("key_bucket", key_bucket(buckets)).hint("rebalance", "key_bucket")
+    writer = rows.write.mode("overwrite").format("parquet")
     save_table(writer.partitionBy("key_bucket"), spark, table)
     return spark.table(table)
 
@@ -74,22 +80,12 @@ def write_bucketed(df: DataFrame, table: str, buckets: int = KEY_BUCKETS) -> Dat
 def refresh_buckets(spark: SparkSession, table: str, fresh_rows: DataFrame, keys: DataFrame,
                     buckets: int = KEY_BUCKETS) -> DataFrame:
     """Rewrite the buckets of ``keys``: stored rows of other keys plus ``fresh_rows`` of these keys."""
-    checkpoint_root(spark)
     stored = spark.table(table)
-    hit = keys.select(key_bucket(buckets).alias("key_bucket")).distinct()
-    carried = _semi_on_keys(stored.join(hit, "key_bucket", "left_semi"), keys, "left_anti").checkpoint()
+    hit = touched_buckets(keys, buckets)
+    # Bucket numbers as literals let the scan skip the other partitions.
+    carried = _semi_on_keys(stored.where(F.col("key_bucket").isin(hit)), keys, "left_anti")
     fresh = fresh_rows.withColumn("key_bucket", key_bucket(buckets))
-    rows = carried.unionByName(fresh.select(*carried.columns))
-    emptied = {r.key_bucket for r in hit.collect()} - {r.key_bucket for r in rows.select("key_bucket").distinct().collect()}
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.select(*stored.columns).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    for b in sorted(emptied):
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (key_bucket = {b})")
-    spark.catalog.refreshTable(table)
+    replace_buckets(carried.unionByName(fresh.select(*stored.columns)), table, "key_bucket", hit)
     return spark.table(table)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -33,18 +34,52 @@ def save_table(writer: DataFrameWriter, spark: SparkSession, table: str) -> None
     folders stay; a managed table could then not be created again at the same place. With
     an explicit folder the table is external and an overwrite simply replaces its files.
     """
+    writer.option("path", table_folder(spark, table)).saveAsTable(table)
+
+
+def table_folder(spark: SparkSession, table: str) -> str:
+    """The folder of a table written by ``save_table``."""
     database, name = split_name(table)
     location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    writer.option("path", posixpath.join(location.rstrip("/"), name)).saveAsTable(table)
+    return posixpath.join(location.rstrip("/"), name)
+
+
+def replace_buckets(rows: DataFrame, table: str, column: str, buckets: list[int]) -> None:
+    """Replace the partitions ``buckets`` of ``table`` (partitioned by ``column``) with ``rows``.
+
+    The rows are written to a new folder, and then each partition is pointed at its new files
+    in one catalog statement. ``rows`` may therefore read the partitions it replaces, and a
+    stop at any moment leaves every partition whole, old or new. The folder lies inside the
+    table's own, hidden from partition discovery: writing the table whole removes it.
+    """
+    spark = rows.sparkSession
+    folder = posixpath.join(table_folder(spark, table), f"_version-{uuid.uuid4().hex}")
+    rows.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+    written = {r[0] for r in spark.read.schema(rows.schema).parquet(folder).select(column).distinct().collect()}
+    known = {r.partition for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for bucket in buckets:
+        files = posixpath.join(folder, f"{column}={bucket}") if bucket in written else None
+        point_bucket(spark, table, f"{column}={bucket}", files, f"{column}={bucket}" in known)
+    spark.catalog.refreshTable(table)
+
+
+def point_bucket(spark: SparkSession, table: str, partition: str, files: str | None, known: bool) -> None:
+    """Let a partition of ``table`` read the folder ``files``; without files, it has no rows."""
+    if files is None:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition})")
+    elif known:
+        spark.sql(f"ALTER TABLE {table} PARTITION ({partition}) SET LOCATION '{files}'")
+    else:
+        spark.sql(f"ALTER TABLE {table} ADD PARTITION ({partition}) LOCATION '{files}'")
 
 
 def write_table(df: DataFrame, name: str, database: str = DEFAULT_DATABASE,
                 partition_by: list[str] | None = None) -> DataFrame:
     """Replace a catalog table whole with ``df`` and return the stored table.
 
-    The overwrite rewrites the table's files in one job; readers of the catalog table see
-    the old or the new files. Returning the table read back gives callers the stored rows,
-    not a recomputation.
+    The old table is dropped first, so readers may find none while the new one is written; a
+    job whose readers must not notice publishes through a view. Returning the table read
+    back gives callers the stored rows, not a recomputation.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
@@ -61,7 +96,6 @@ def write_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-
 def create_typed_table(spark: SparkSession, database: str, name: str, schema) -> DataFrame:
     """Create (or replace) an empty table with a declared schema in ``database``.
 

@@ -3,8 +3,8 @@
 The event table is stored partitioned by ``id_bucket``, a hash of event_id. Each
 micro-batch parses its new files, sets aside lines that do not parse, keeps the last
 version of each event id in the batch (by file path, then line number) and rewrites only the
-id buckets it touches: stored rows of other ids are carried over through a checkpoint, the
-batch's versions replace the rest. Files are taken one micro-batch at a time in arrival
+id buckets it touches: stored rows of other ids are carried over, the batch's versions
+replace the rest, and each bucket is switched to its new files in one step. Files are taken one micro-batch at a time in arrival
 order, and the query's checkpoint records which files were processed, so after a restart
 no file is applied twice and none is skipped; replaying a batch gives the same table.
 """
@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from livedeck.operators.staged_csv import merge_delivery, parse_event_lines
 from livedeck.runtime import checkpoint_root
 from livedeck.schemas import EVENT_COLUMNS
-from livedeck.storage import save_table
+from livedeck.storage import replace_buckets, save_table
 
 # Number of event-id buckets of the ingested event table: the unit one batch rewrites.
 ID_BUCKETS = 256
@@ -55,6 +55,7 @@ def stage_file_stream(spark: SparkSession, stage: str, glob: str = "", files_per
 def start_event_table(stored: DataFrame, table: str, buckets: int = ID_BUCKETS) -> None:
     """Create the ingested event table from the stored events, each exact repeat once."""
     rows = stored.select(*EVENT_COLUMNS).dropDuplicates().withColumn("id_bucket", id_bucket(buckets))
+    rows = rows.hint("rebalance", "id_bucket")
     save_table(rows.write.mode("overwrite").format("parquet").partitionBy("id_bucket"), stored.sparkSession, table)
 
 
@@ -72,21 +73,11 @@ def upsert_batch(lines: DataFrame, batch_id: int, table: str, quarantine: str, b
         )
         empty = spark.table(table).limit(0).drop("id_bucket")
         winners = merge_delivery(empty, parsed).withColumn("id_bucket", id_bucket(buckets)).checkpoint()
-        hit = winners.select("id_bucket").distinct()
+        hit = sorted(r.id_bucket for r in winners.select("id_bucket").distinct().collect())
         stored = spark.table(table)
-        carried = (
-            stored.join(F.broadcast(hit), "id_bucket", "left_semi")
-            .join(winners.select("event_id"), "event_id", "left_anti")
-            .checkpoint()
-        )
-        rows = carried.unionByName(winners.select(*carried.columns))
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            rows.select(*stored.columns).write.insertInto(table, overwrite=True)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        spark.catalog.refreshTable(table)
+        # Bucket numbers as literals let the scan skip the other partitions.
+        carried = stored.where(F.col("id_bucket").isin(hit)).join(winners.select("event_id"), "event_id", "left_anti")
+        replace_buckets(carried.select(*stored.columns).unionByName(winners.select(*stored.columns)), table, "id_bucket", hit)
     finally:
         parsed.unpersist()
 

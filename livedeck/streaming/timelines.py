@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from livedeck import TIMELINE_KEY
 from livedeck.operators import rounds as rounds_ops
 from livedeck.operators import sessions as session_ops
-from livedeck.plans.refresh import KEY_BUCKETS, _semi_on_keys, key_bucket, refresh_buckets, write_bucketed
+from livedeck.plans.refresh import KEY_BUCKETS, _semi_on_keys, key_bucket, refresh_buckets, touched_buckets, write_bucketed
 from livedeck.schemas import EVENT_COLUMNS
 
 K = list(TIMELINE_KEY)
@@ -41,11 +41,10 @@ def apply_batch(batch: DataFrame, batch_id: int, model: Callable[[DataFrame], Da
     try:
         if batch.isEmpty():
             return
-        (batch.withColumn("key_bucket", key_bucket(buckets)).write.mode("overwrite")
+        (batch.withColumn("key_bucket", key_bucket(buckets)).hint("rebalance", "key_bucket").write.mode("overwrite")
          .partitionBy("key_bucket").parquet(posixpath.join(store, f"batch_id={batch_id}")))
         keys = batch.select(*K).distinct().checkpoint()
-        hit = keys.select(key_bucket(buckets).alias("key_bucket")).distinct()
-        stored = spark.read.parquet(store).join(F.broadcast(hit), "key_bucket", "left_semi")
+        stored = spark.read.parquet(store).where(F.col("key_bucket").isin(touched_buckets(keys, buckets)))
         fresh = model(_semi_on_keys(stored, keys, "left_semi").select(*EVENT_COLUMNS))
         if not spark.catalog.tableExists(table):
             write_bucketed(fresh, table, buckets)
