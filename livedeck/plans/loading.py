@@ -13,6 +13,9 @@ Every write replaces its table whole, so a rerun leaves the same contents.
 
 from __future__ import annotations
 
+import posixpath
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +31,7 @@ from livedeck.schemas import (
     SEED_GAMES,
     TABLE_SPECS,
 )
+from livedeck.sources.stage import list_stage, read_staged_csv
 from livedeck.sources.tables import read_table
 from livedeck.storage import DEFAULT_DATABASE, ensure_database, write_table
 
@@ -165,6 +169,46 @@ def load_card_hands(spark: SparkSession, root: str, database: str = DEFAULT_DATA
     )
 
 
+def load_staged_exports(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Load the CSV exports in the staging folder ``root`` into the checked tables.
+
+    Its folders ``cards``, ``game_events`` and ``card_hands`` hold any number of CSV files at
+    any depth, each with a header and the columns of its table in their declared order. Every
+    row is checked against the parents as loaded; bad rows go to ``<table>_quarantine``. Games
+    and seasons are seeded if ``database`` has no season table yet. A file that is no CSV of
+    its table fails the load.
+
+    Returns, per table, the files and bytes found and the rows accepted and rejected.
+    """
+    ensure_database(spark, database)
+    if not spark.catalog.tableExists(f"{database}.game_seasons"):
+        seed_dimensions(spark, database)
+    seasons = spark.table(f"{database}.game_seasons")
+
+    def staged(name: str) -> DataFrame:
+        return read_staged_csv(spark, posixpath.join(root, name), TABLE_SPECS[name].schema)
+
+    def store(name: str, checked: DataFrame) -> DataFrame:
+        _write_split(checked, TABLE_SPECS[name].schema.names, name, database)
+        return spark.table(f"{database}.{name}")
+
+    cards = store("cards", check_cards(staged("cards"), seasons))
+    events = store("game_events", check_events(staged("game_events"), seasons))
+    store("card_hands", check_card_hands(staged("card_hands"), cards, events))
+
+    counts = ("files", "bytes", "accepted", "rejected")
+    found = []
+    for name in ("cards", "game_events", "card_hands"):
+        sources = (
+            (list_stage(spark, posixpath.join(root, name)), {"files": F.lit(1), "bytes": F.col("bytes")}),
+            (spark.table(f"{database}.{name}"), {"accepted": F.lit(1)}),
+            (spark.table(f"{database}.{name}_quarantine"), {"rejected": F.lit(1)}),
+        )
+        found += [rows.select(F.lit(name).alias("table_name"), *[given.get(c, F.lit(0)).cast("long").alias(c) for c in counts])
+                  for rows, given in sources]
+    return reduce(DataFrame.unionByName, found).groupBy("table_name").agg(*[F.sum(c).alias(c) for c in counts])
+
+
 # ---------------------------------------------------------------------------------------
 # All-or-nothing load of the whole schema
 
