@@ -104,9 +104,9 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 def index_entries(tokens: np.ndarray, percent: int, frequent: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """Hashes under which a set is indexed; similar but different sets have one in common."""
-    missing = len(tokens) - -(-percent * len(tokens) // 100)
-    if not missing:  # only an equal set can be similar
+    if not len(tokens):
         return np.zeros(0, np.uint64)
+    missing = len(tokens) - -(-percent * len(tokens) // 100)
     common = np.zeros(len(tokens), bool)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)

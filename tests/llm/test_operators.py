@@ -43,22 +43,31 @@ def _texts(n=120):
         for _ in range(draw.randint(0, 4)):
             words[draw.randrange(len(words))] = draw.choice(vocabulary)
         texts.append(" ".join(words))
-    return texts + texts[:5] + [None, "", " \t ", "one two", "ONE two", "one two three"]
+    # Short texts and the same with one more word: the shorter set lies within the other.
+    short = [" ".join(f"{name}{i}" for i in range(n)) for name, size in (("s", 8), ("t", 9)) for n in (size, size + 1)]
+    return texts + texts[:5] + [None, "", " \t ", "one two", "ONE two", "one two three"] + short
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize(("n", "percent"), [(4, 85), (5, 80)])
+def test_near_duplicates_equal_all_pairs(spark, n, percent):
     texts = _texts()
-    found = near_duplicates(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA), 4, 85).collect()
+    found = near_duplicates(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA), n, percent).collect()
     sets = []
     for text in texts:
         words = (text or "").lower().split()
-        sets.append({tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
+        sets.append({tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set())
     linked = [(a, b) for a, b in itertools.combinations(range(len(sets)), 2)
-              if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+              if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     names = _components(range(len(sets)), linked)
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(s), names[i]) for i, s in enumerate(sets)}
 
 
+def test_few_short_documents_and_empty_ones(spark):
+    texts = ["a b c d e f g h i", "a b c d e f g h i j", "", None]
+    found = near_duplicates(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA), 4, 85).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(0, 0), (1, 0), (2, 2), (3, 3)]
+
+
 def test_vector_links_equal_all_pairs(spark):
     draw = np.random.default_rng(1)
     centres = draw.standard_normal((6, 16))
