@@ -194,6 +194,29 @@ def test_quotes_order_a_conversation(spark):
                      4: (4, 0, None, "Who?"), 5: (5, 0, None, ""), None: (None, 0, None, "lost")}
 
 
+def _parents(spark, texts):
+    rows = [(i, "box", "user", text) for i, text in enumerate(texts)]
+    return {r.message_id: r.parent_id for r in build_conversations(
+        spark.createDataFrame(rows, "message_id long, folder string, role string, text string")).collect()}
+
+
+def test_repeated_replies_keep_their_own_place(spark):
+    # Messages made up for the test.
+    turns = ["Hi", "OK.", "next", "OK.", "bye"]
+    quoted = ["\n".join([*(f"> > {t}" for t in turns[max(i - 2, 0):max(i - 1, 0)]), *(f"> {t}" for t in turns[max(i - 1, 0):i]), turns[i]])
+              for i in range(len(turns))]
+    assert _parents(spark, quoted * 60) == {i: i - 1 if i % 5 else None for i in range(300)}
+
+
+def test_cut_quotes_find_the_message_that_agrees_most(spark):
+    # Messages made up for the test; the signature is longer than what is quoted besides it.
+    signature = "Sent from the long corridor of the northern office building"
+    texts = [f"First.\n{signature}", f"Lunch?\nAt noon.\n{signature}", f"Other.\n{signature}", f"> Lunch?\n> {signature}\nYes."]
+    assert _parents(spark, texts) == {0: None, 1: None, 2: None, 3: 1}
+    many = [f"Other {i}.\n{signature}" for i in range(60)]
+    assert _parents(spark, [*texts[:2], *many, texts[3]])[62] == 1
+
+
 @pytest.mark.parametrize("operator", [
     near_duplicates, license_scan.scan_licenses,
     lambda d: resampling.resample(d, d, 0.5), lambda d: string_tiling.contaminated(d, d.select(F.col("doc_id").alias("item_id"), "text"))])
