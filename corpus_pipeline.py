@@ -18,8 +18,13 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be identified: null texts and texts without a letter."""
+    """Drop documents in which no language can be identified: null texts and texts without a letter.
+
+    Where no document names its language there is nothing to learn from; the same texts go.
+    """
     model = language_id.train(docs)
+    if not model.value.languages:
+        return docs.select(*COLUMNS).where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(F.col("text"), model)
     return docs.select(*COLUMNS).withColumn("found", found).where("found.lang <> 'und'").select(*COLUMNS)
 
