@@ -118,39 +118,61 @@ def _file_folder(state: str, file_path: str) -> str:
     return posixpath.join(state, "files", f"{safe}-{hashlib.sha256(file_path.encode()).hexdigest()[:16]}")
 
 
-def _loaded_files(spark: SparkSession, state: str) -> set[str]:
-    ledger = posixpath.join(state, "ledger")
+_LEDGER = "file_path string, step long, fingerprint string"
+
+
+def _ledger(spark: SparkSession, state: str) -> dict[str, tuple[int, str | None]]:
+    """The last step and fingerprint of each file; no fingerprint if its rows do not count."""
     try:
-        return {r.file_path for r in spark.read.parquet(ledger).select("file_path").distinct().collect()}
+        rows = spark.read.schema(_LEDGER).parquet(posixpath.join(state, "ledger")).groupBy("file_path").agg(
+            F.max(F.struct("step", "fingerprint")).alias("last")).collect()
+        return {r.file_path: (r["last"].step or 0, r["last"].fingerprint) for r in rows}
     except AnalysisException as exc:
         # The ledger folder appears with the first recorded file.
         if "PATH_NOT_FOUND" in str(exc):
-            return set()
+            return {}
         raise
 
 
+def _record(spark: SparkSession, state: str, entries: list[tuple[str, int, str | None]]) -> None:
+    spark.createDataFrame(entries, _LEDGER).coalesce(1).write.mode("append").parquet(posixpath.join(state, "ledger"))
+
+
+def _fingerprints(lines: DataFrame) -> dict[str, str]:
+    """Per file its line count and the sum of its line hashes."""
+    hashed = F.xxhash64("line_number", "line").cast("decimal(20,0)")
+    rows = lines.groupBy("file_path").agg(F.concat_ws(":", F.count("*"), F.sum(hashed)).alias("fingerprint")).collect()
+    return {r.file_path: r.fingerprint for r in sorted(rows, key=lambda r: r.file_path)}
+
+
 def load_staged_files(lines: DataFrame, state: str, stop_after_files: int | None = None) -> list[str]:
     """Parse and store staged files one at a time, recording each in a durable ledger.
 
     For each file not yet in the ledger, its parsed rows are written to a folder of its
     own (overwriting any partial output of an interrupted attempt), and only then is the
-    file appended to the ledger. A restart therefore skips recorded files and redoes the one
-    that was cut short, without duplicating rows. Returns the files loaded by this call.
+    file appended to the ledger with a fingerprint of its lines. A restart therefore skips
+    recorded files and redoes the one that was cut short, without duplicating rows. A file
+    whose lines have changed since is loaded again, and one that ``lines`` no longer holds stops
+    counting. Returns the files loaded by this call.
     ``stop_after_files`` ends the call early, as a stop would.
     """
     spark = lines.sparkSession
-    done = _loaded_files(spark, state)
-    files = [r.file_path for r in lines.select("file_path").distinct().orderBy("file_path").collect()]
+    ledger, files = _ledger(spark, state), _fingerprints(lines)
+    # Withdrawn before their folders are touched, so a stop leaves no half-replaced file counted.
+    stale = [(f, step + 1, None) for f, (step, known) in ledger.items() if known is not None and files.get(f) != known]
+    if stale:
+        _record(spark, state, stale)
+        ledger |= {f: (step, None) for f, step, _ in stale}
     loaded = []
-    for file_path in files:
-        if file_path in done:
+    for file_path, fingerprint in files.items():
+        step, known = ledger.get(file_path, (0, None))
+        if known is not None:
             continue
         if stop_after_files is not None and len(loaded) >= stop_after_files:
             break
         parsed = parse_event_lines(lines.filter(F.col("file_path") == file_path))
         parsed.write.mode("overwrite").parquet(_file_folder(state, file_path))
-        entry = spark.createDataFrame([(file_path,)], "file_path string")
-        entry.write.mode("append").parquet(posixpath.join(state, "ledger"))
+        _record(spark, state, [(file_path, step + 1, fingerprint)])
         loaded.append(file_path)
     return loaded
 
@@ -158,7 +180,7 @@ def load_staged_files(lines: DataFrame, state: str, stop_after_files: int | None
 def merge_loaded_files(stored: DataFrame, state: str) -> DataFrame:
     """The stored events with every ledger-recorded file merged in, last version winning."""
     spark = stored.sparkSession
-    done = sorted(_loaded_files(spark, state))
+    done = sorted(f for f, (_, fingerprint) in _ledger(spark, state).items() if fingerprint is not None)
     if not done:
         return merge_delivery(stored, spark.createDataFrame([], parse_event_lines_schema(spark)))
     parsed = spark.read.parquet(*[_file_folder(state, f) for f in done])
@@ -176,7 +198,7 @@ def resume_interrupted_stage_load(spark: SparkSession, root: str, database: str
 
     Run again after a stop, it continues where it stopped and ends with the same table as one
     uninterrupted merge. ``state`` defaults to a folder that follows from ``root`` and
-    ``database``, so a restarted job finds its ledger; give another for a new delivery there.
+    ``database``, so a restarted job finds its ledger; a new delivery there is told by its lines.
     """
     state = state or state_dir(spark, "staged_load", hashlib.sha256(f"{root}\n{database}".encode()).hexdigest()[:32])
     load_staged_files(_lines(spark, root), state)

@@ -123,6 +123,23 @@ def test_resume_after_stops_equals_one_merge(spark, data_root, scratch_dir):
     assert resumed.exceptAll(direct).count() == 0
 
 
+def test_changed_and_removed_files_are_loaded_anew(spark, data_root, scratch_dir):
+    root = os.path.join(data_root, "odd")
+    lines = spark.read.parquet(os.path.join(root, "event_file_lines.parquet"))
+    stored = spark.read.parquet(os.path.join(root, "game_events.parquet"))
+    first = lines.filter("line_number <= 40")
+    second = lines.filter("line_number = 1 OR line_number BETWEEN 41 AND 80")
+    gone = first.withColumn("file_path", F.concat("file_path", F.lit("#gone")))
+    state = os.path.join(scratch_dir, "state")
+    delivery.load_staged_files(first.unionByName(gone), state)
+    for delivered in (second, first):
+        assert delivery.load_staged_files(delivered, state)
+        assert delivery.load_staged_files(delivered, state) == []
+        found = delivery.merge_loaded_files(stored, state)
+        direct = merge_delivery(stored, parse_event_lines(delivered))
+        assert found.exceptAll(direct).isEmpty() and direct.exceptAll(found).isEmpty()
+
+
 def test_read_stage_lines_from_files(spark, scratch_dir):
     stage = os.path.join(scratch_dir, "stage")
     os.makedirs(os.path.join(stage, "a"))
