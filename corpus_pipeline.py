@@ -32,17 +32,28 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Of rows that repeat an id, one stays. Rows without an id are kept.
+    Of rows that repeat an id, one stays that is no near-duplicate of a smaller id, if there is
+    any. Rows without an id are kept.
     """
-    groups = near_duplicates(docs, n=5, percent=80).where("doc_id IS NOT NULL")
-    rows = groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n"))
-    dropped = rows.where("component_id <> doc_id").select("doc_id")
-    repeated = rows.where("component_id = doc_id AND n > 1").select("doc_id")
     docs = docs.select(*COLUMNS)
-    if repeated.isEmpty():
-        return docs.join(dropped, "doc_id", "left_anti").select(*COLUMNS)
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(dropped.union(repeated), "doc_id", "left_anti").unionByName(once).select(*COLUMNS)
+    named = docs.where("doc_id IS NOT NULL")
+    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs.join(_copies(docs), "doc_id", "left_anti").select(*COLUMNS)
+    with Scratch(spark, "repeated-ids") as scratch:
+        # Numbers in the order of the ids tell apart the texts of one id.
+        rows = scratch.store(
+            named.dropDuplicates(["doc_id", "text"]).orderBy("doc_id", F.xxhash64("text"))
+            .withColumn("row", F.monotonically_increasing_id())
+            .unionByName(docs.where("doc_id IS NULL").withColumn("row", F.lit(None).cast("long"))))
+        copies = _copies(rows.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
+        kept = rows.join(copies, "row", "left_anti")
+        return scratch.keep(kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(
+            kept.where("doc_id IS NULL")).select(*COLUMNS))
+
+
+def _copies(docs: DataFrame) -> DataFrame:
+    """The ids of near-duplicates of a document with a smaller id."""
+    return near_duplicates(docs, n=5, percent=80).where("component_id <> doc_id").select("doc_id")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
