@@ -6,12 +6,26 @@ tables, and covers all rows of its table.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from livedeck.llm import bpe, language_id, license_scan, personal_data, resampling, string_tiling, url_filter
+from livedeck.llm import (
+    bpe,
+    language_id,
+    license_scan,
+    merkle_manifest,
+    personal_data,
+    resampling,
+    string_tiling,
+    url_filter,
+)
 from livedeck.llm.embedding_dups import near_duplicate_vectors
 from livedeck.llm.ngram_join import near_duplicates
+from livedeck.llm.ranked_search import search_documents
+from livedeck.llm.repeated_passages import remove_repeated_passages
+from livedeck.runtime import Scratch
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +109,39 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     good = documents.join(labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id"), "doc_id", "left_semi")
     share = labels.agg(F.avg("quality")).first()[0]
     return resampling.resample(documents, good, 1.0 if share is None else float(share))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of 13 words that documents with smaller ids hold too."""
+    lengths = F.transform("removed", lambda i: i.end - i.start)
+    return remove_repeated_passages(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        _hex(F.col("kept")).alias("kept_sha256"), "removed")
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Proof of every document against the root of all, checked on texts of which a fifth is altered.
+
+    Where 5 divides the CRC of the id, the letters A-Z of the text are lower-cased before the
+    check. Such a document is verified only if it has none.
+    """
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    digest = merkle_manifest.row_digest(*fields, F.col("text"))
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    shown = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, merkle_manifest.row_digest(*fields, lowered))
+    documents = _table(spark, folder, "documents").select("doc_id", "source", digest.alias("digest"), shown.alias("altered"))
+    with Scratch(spark, "document-proofs") as scratch:
+        manifest = merkle_manifest.build_manifest(documents, "source", "doc_id", F.col("digest"), scratch)
+        requests = manifest.leaves.select("tree", "place", F.struct("doc_id", "leaf", "altered").alias("request"))
+        proofs = merkle_manifest.prove(manifest, requests, scratch)
+        root = F.lit(manifest.root).cast("string")
+        return scratch.keep(proofs.select(
+            "request.doc_id", "request.leaf", F.col("group_root").alias("subroot"), root.alias("root"),
+            _hex(merkle_manifest.siblings(F.col("path"))).alias("proof_sha256"),
+            merkle_manifest.fold(F.coalesce("request.altered", "request.leaf"), F.col("path")).alias("folded_root"),
+        ).withColumn("verified", F.col("folded_root") == root))
+
+
+def best_documents_per_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that rank highest for the text of each benchmark item."""
+    return search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), limit=20)

@@ -2,8 +2,9 @@
 
 A text column arrives in Python as one buffer of UTF-8 bytes plus offsets. Word borders and
 word hashes come from a few numpy passes over that buffer, so no Python object is made per
-word. Upper-case ASCII letters hash like their lower-case forms. Hashes have 64 bits; two
-different words or n-grams are taken as equal with a chance of about 5e-20.
+word. Upper-case ASCII letters hash like their lower-case forms, unless case is to match.
+Hashes have 64 bits; two different words or n-grams are taken as equal with a chance of about
+5e-20.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 _LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES)
-_CODES = mix((_LOWER + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_CODES = mix((_BYTES + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _BASE = 0x9DDFEA08EB382D69
 _POWER = _powers(_BASE, PIECE + 1)
 _INVERSE = _powers(pow(_BASE, -1, 1 << 64), PIECE + 1)
@@ -98,9 +99,10 @@ def _next_cut(data: np.ndarray, offsets: np.ndarray, start: int, in_word: np.nda
     return len(data)
 
 
-def hash_words(texts: pa.Array, in_word: np.ndarray = NON_SPACE) -> Words:
+def hash_words(texts: pa.Array, in_word: np.ndarray = NON_SPACE, match_case: bool = False) -> Words:
     """Hash every word of every text. ``in_word`` tells for each byte if it belongs to words."""
     data, offsets = text_buffer(texts)
+    codes = _CODES if match_case else _CODES[_LOWER]
     hashes, starts, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
     while at < len(data):
         end = _next_cut(data, offsets, at, in_word)
@@ -120,7 +122,7 @@ def hash_words(texts: pa.Array, in_word: np.ndarray = NON_SPACE) -> Words:
             power = _powers(_BASE, len(piece))
             inverse = _powers(pow(_BASE, -1, 1 << 64), len(piece))
         sums = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(_CODES[piece] * power[:len(piece)], out=sums[1:])
+        np.cumsum(codes[piece] * power[:len(piece)], out=sums[1:])
         hashes.append(mix((sums[after] - sums[first]) * inverse[first]))
         starts.append(first + at)
         at = end
