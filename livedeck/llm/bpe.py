@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
 
@@ -30,8 +31,10 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: A space between white space, or the last of several at the end.
 _CROWDED = regex.compile(r"\s (?:\s|\Z)")
 
-#: Distinct words whose tokens a Python worker remembers between batches.
-REMEMBERED = 1_000_000
+#: Bytes of distinct words and their tokens that a task remembers, about.
+REMEMBERED = 96 << 20
+#: What a word takes besides its letters and tokens.
+WORD_BYTES = 220
 
 _NONE = np.int64(1) << 40
 
@@ -67,7 +70,7 @@ class Vocabulary:
         self.pair_tokens = np.array([ids[a + b] for a, b in pairs], np.int64)[order]
         longest_first = sorted(self.special, key=len, reverse=True)
         self.split = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.special else None
-        self._forget()
+        self.forget()
 
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and merged token of each pair; the rank is ``_NONE`` where nothing merges."""
@@ -120,8 +123,8 @@ class Vocabulary:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all texts in one array, and the number of tokens of each text."""
-        if len(self.index) > REMEMBERED:
-            self._forget()
+        if self.held > REMEMBERED:
+            self.forget()
         known, numbers, borders = len(self.index), [], [0]
         for text in texts:
             parts = self.split.split(text or "") if self.split else [text or ""]
@@ -140,8 +143,9 @@ class Vocabulary:
         tokens = np.where((tokens < 0) | (tokens >= self.size), self.size, tokens)
         return b"".join(map(self.token_bytes.__getitem__, tokens.tolist())).decode("utf-8", "replace")
 
-    def _forget(self) -> None:
-        self.index, self.pool, self.starts = _Numbers(), np.zeros(0, np.int32), np.zeros(1, np.int64)
+    def forget(self) -> None:
+        """Drop the remembered words."""
+        self.index, self.pool, self.starts, self.held = _Numbers(), np.zeros(0, np.int32), np.zeros(1, np.int64), 0
 
     def _learn(self, units: list[str | tuple[str]]) -> None:
         """Add the tokens of new units to the pool, in the order in which they were numbered."""
@@ -163,6 +167,7 @@ class Vocabulary:
         if special:
             tokens = np.insert(tokens, [starts[i] for i, _ in special], [token for _, token in special])
             lengths[[i for i, _ in special]] = 1
+        self.held += WORD_BYTES * len(units) + 5 * sum(map(len, words))
         self.pool = np.r_[self.pool, tokens]
         self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum(lengths)]
 
@@ -209,14 +214,18 @@ def encode(text: Column, vocabulary: Broadcast) -> Column:
     """
 
     @F.arrow_udf("array<int>")
-    def tokens(texts: pa.Array) -> pa.Array:
+    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = _vocabulary(vocabulary.value)
-        found, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for part in text_slices(texts):
-            values, lengths = model.encode(part.to_pylist())
-            found.append(values)
-            counts.append(lengths)
-        return pa.ListArray.from_arrays(np.cumsum(np.concatenate(counts)).astype(np.int32), np.concatenate(found))
+        try:
+            for texts in batches:
+                found, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+                for part in text_slices(texts):
+                    values, lengths = model.encode(part.to_pylist())
+                    found.append(values)
+                    counts.append(lengths)
+                yield pa.ListArray.from_arrays(np.cumsum(np.concatenate(counts)).astype(np.int32), np.concatenate(found))
+        finally:  # the worker may serve other tasks next
+            model.forget()
 
     return tokens(text)
 

@@ -61,6 +61,15 @@ def token_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of little text, so that few token sets are held at once."""
+    for batch in batches:
+        at = 0
+        for texts in text_slices(batch.column("text")):
+            yield batch.slice(at, len(texts))
+            at += len(texts)
+
+
 def _signed(values: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(values).view(np.int64)
 
@@ -141,7 +150,7 @@ def _index(documents: DataFrame, n: int, percent: int) -> DataFrame:
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, rank = order.value
-        for batch in batches:
+        for batch in _slices(batches):
             sizes, keys, entries, parities, wide = [], [], [], [], []
             for tokens in token_sets(batch.column("text"), n):
                 sizes.append(len(tokens))
@@ -257,7 +266,7 @@ def _verified(pairs: DataFrame, documents: DataFrame, index: DataFrame, n: int,
     bitmap = broadcast_bitmap(holders, "holder")
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             batch = batch.filter(pa.array(may_contain(bitmap.value, batch.column("key").to_numpy().view(np.uint64))))
             sets = list(token_sets(batch.column("text"), n))
             yield pa.RecordBatch.from_arrays(

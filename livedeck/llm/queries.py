@@ -27,6 +27,9 @@ from livedeck.llm.ranked_search import search_documents
 from livedeck.llm.repeated_passages import remove_repeated_passages
 from livedeck.runtime import Scratch
 
+#: Labelled documents that the model of good texts learns from.
+MAX_EXAMPLES = 20_000
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -104,11 +107,17 @@ def _listed(spans: Column) -> Column:
 
 
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Sample of the documents that resemble those labelled good, as large as their share of the labels."""
-    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    good = documents.join(labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id"), "doc_id", "left_semi")
-    share = labels.agg(F.avg("quality")).first()[0]
-    return resampling.resample(documents, good, 1.0 if share is None else float(share))
+    """Sample of the documents that resemble those labelled good, as large as their share of the labels.
+
+    The examples are at most MAX_EXAMPLES good documents, drawn by a hash of their ids.
+    """
+    documents = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").select(
+        "doc_id", F.coalesce(F.expr("quality = 1 AND coalesce(toxic, 0) = 0"), F.lit(False)).alias("good"))
+    drawn = labels.where("good").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
+    examples = documents.join(F.broadcast(drawn), "doc_id", "left_semi")
+    share = labels.agg(F.avg(F.col("good").cast("double"))).first()[0]
+    return resampling.resample(documents, examples, 1.0 if share is None else share)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from livedeck.llm.words import hash_words, mix, text_slices
-from livedeck.runtime import Scratch
 
 #: Bytes of text whose windows a part holds on average, at most: about 3 million windows.
 PART_TEXT = 1 << 24
@@ -118,7 +117,7 @@ def _windows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _repeated_in_part(rows: pa.Table) -> pa.Table:
-    """The repeated windows that came to one part, as a list of hashes per document."""
+    """The repeated windows that came to one part, each with its document."""
     decided = rows["decided"].to_numpy()
     hashes, ids = _windows(rows.filter(pa.array(~decided)))
     order, repeated = _repeats(hashes, ids)
@@ -126,10 +125,7 @@ def _repeated_in_part(rows: pa.Table) -> pa.Table:
     hashes = np.concatenate([hashes[order][repeated], known])
     ids = np.concatenate([ids[order][repeated], owners])
     order = np.argsort(ids, kind="stable")
-    ids = ids[order]
-    starts = _starts(ids)
-    lists = pa.ListArray.from_arrays(np.r_[starts, len(ids)].astype(np.int32), pa.array(hashes[order].view(np.int64)))
-    return pa.table([pa.array(ids[starts]), lists], ["doc_id", "hashes"])
+    return pa.table([pa.array(ids[order]), pa.array(hashes[order].view(np.int64))], ["doc_id", "hash"])
 
 
 def _intervals(covered: np.ndarray) -> list[dict[str, int]]:
@@ -163,22 +159,21 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
 
     @F.arrow_udf("struct<n_words long, removed array<struct<start long, end long>>, kept string>")
     def shortened(texts: pa.Array, repeated: pa.Array) -> pa.Array:
-        parts, at = [], 0
+        parts, at, no_windows = [], 0, pa.array([], pa.int64())
         for piece in text_slices(texts, SLICE):
             words = hash_words(piece, match_case=True)
             parts.append(pa.array([
                 _without(words.hashes[words.first[i]:words.first[i + 1]], (text.as_py() or "").encode(),
-                         np.array(repeated[at + i].as_py() or [], np.int64).view(np.uint64), window)
+                         (repeated[at + i].values if repeated[at + i].is_valid else no_windows).to_numpy().view(np.uint64), window)
                 for i, text in enumerate(piece)], SHORTENED))
             at += len(piece)
         return pa.concat_arrays(parts) if parts else pa.array([], SHORTENED)
 
-    with Scratch(documents.sparkSession, "repeated-passages") as scratch:
-        repeated = scratch.store(
-            documents.where("doc_id IS NOT NULL")
-            .mapInArrow(_by_part(bits, window), "part long, decided boolean, hashes binary, id_steps binary")
-            .groupBy("part").applyInArrow(_repeated_in_part, "doc_id long, hashes array<long>"))
-        by_document = repeated.groupBy("doc_id").agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
-        return scratch.keep(
-            documents.join(by_document, "doc_id", "left")
-            .select("doc_id", shortened("text", "hashes").alias("found")).select("doc_id", "found.*"))
+    repeated = (
+        documents.where("doc_id IS NOT NULL")
+        .mapInArrow(_by_part(bits, window), "part long, decided boolean, hashes binary, id_steps binary")
+        .groupBy("part").applyInArrow(_repeated_in_part, "doc_id long, hash long")
+        .groupBy("doc_id").agg(F.collect_list("hash").alias("hashes"))
+    )
+    return documents.join(repeated, "doc_id", "left").select("doc_id", shortened("text", "hashes").alias("found")).select(
+        "doc_id", "found.*")
