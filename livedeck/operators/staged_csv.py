@@ -1,11 +1,11 @@
-"""Parsing staged CSV lines of the event feed into typed event rows, and merging them.
+"""Parsing staged CSV lines into typed rows, and merging delivered events into stored ones.
 
 A line splits on commas outside double quotes. A quoted field loses its enclosing quotes
 and each doubled quote inside becomes one; an empty unquoted field or an unquoted ``\\N`` is
-NULL, while a quoted empty field is an empty string. A line parses when it has exactly the
-15 event fields, its ids are decimal integers within 64 bits, its other integer fields fit
-16 bits, and its time is a valid UTC time written ``YYYY-MM-DD HH:MM:SS[.f]`` or
-``YYYY-MM-DDTHH:MM:SS.ffffffZ``. Everything runs as built-in string expressions on the
+NULL, while a quoted empty field is an empty string. In files without quoting, a double quote
+is plain text. A line parses when it has exactly the fields of its table, its integers are decimal and fit
+their type, its booleans are ``true`` or ``false`` in any case, and its times are valid UTC
+times written ``YYYY-MM-DD HH:MM:SS[.f]`` or ``YYYY-MM-DDTHH:MM:SS.ffffffZ``. Everything runs as built-in string expressions on the
 executors; no Python touches a line.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from livedeck.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
@@ -28,8 +29,10 @@ NULL_MARKER = "\\N"
 LINE_COLUMNS = ["file_path", "line_number", "line"]
 
 
-def field_value(raw: Column) -> Column:
+def field_value(raw: Column, quoted: bool = True) -> Column:
     """The text of one raw field, or NULL for an empty unquoted field or an unquoted NULL marker."""
+    if not quoted:
+        return F.when((raw != "") & (raw != F.lit(NULL_MARKER)), raw)
     unquoted = F.replace(F.regexp_extract(raw, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     return (
         F.when(raw.rlike(QUOTED_FIELD), unquoted)
@@ -39,11 +42,14 @@ def field_value(raw: Column) -> Column:
 
 
 def _typed(value: Column, dtype) -> tuple[Column, Column]:
-    """(typed value, valid flag) for one field value of the event schema."""
+    """(typed value, valid flag) for one field value."""
     name = dtype.simpleString()
     if name in ("bigint", "smallint"):
         typed = F.when(value.rlike(DECIMAL_INTEGER), value.try_cast(name))
         return typed, value.isNull() | typed.isNotNull()
+    if name == "boolean":
+        typed = F.when(F.lower(value).isin("true", "false"), F.lower(value) == "true")
+        return typed, value.isNull() | typed.isNotNull()
     if name == "timestamp":
         well_formed = value.rlike(SPACE_TIME) | value.rlike(ISO_UTC_TIME)
         as_utc = F.concat(F.regexp_replace(value, "Z$", ""), F.lit("Z"))
@@ -52,19 +58,18 @@ def _typed(value: Column, dtype) -> tuple[Column, Column]:
     return value, F.lit(True)
 
 
-def parse_event_lines(lines: DataFrame) -> DataFrame:
-    """Typed event rows from staged lines (file_path, line_number, line).
+def parse_lines(lines: DataFrame, schema: StructType, quoted: bool = True) -> DataFrame:
+    """Typed rows of ``schema`` from staged lines (file_path, line_number, line).
 
     Line 1 of each file is its header and is skipped. Returns file_path, line_number,
-    ``parsed`` and the 15 event columns, all NULL when the line does not parse.
+    ``parsed`` and the columns of ``schema``, all NULL when the line does not parse.
     """
     data = lines.filter(F.col("line_number") != 1)
-    fields = F.split(F.col("line"), FIELD_SEPARATOR, -1)
-    data = data.withColumn("_fields", fields)
-    typed_cols, checks = [], [F.size("_fields") == len(EVENT_COLUMNS)]
-    for i, field in enumerate(EVENT_SCHEMA.fields):
+    data = data.withColumn("_fields", F.split(F.col("line"), FIELD_SEPARATOR if quoted else ",", -1))
+    typed_cols, checks = [], [F.size("_fields") == len(schema.fields)]
+    for i, field in enumerate(schema.fields):
         raw = F.try_element_at(F.col("_fields"), F.lit(i + 1))
-        typed, ok = _typed(field_value(raw), field.dataType)
+        typed, ok = _typed(field_value(raw, quoted), field.dataType)
         typed_cols.append(typed.cast(field.dataType).alias(field.name))
         checks.append(ok)
     parsed = checks[0]
@@ -73,10 +78,15 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     out = data.select("file_path", "line_number", F.coalesce(parsed, F.lit(False)).alias("parsed"), *typed_cols)
     return out.select(
         "file_path", "line_number", "parsed",
-        *[F.when(F.col("parsed"), F.col(c)).alias(c) for c in EVENT_COLUMNS],
+        *[F.when(F.col("parsed"), F.col(c)).alias(c) for c in schema.names],
     )
 
 
+def parse_event_lines(lines: DataFrame) -> DataFrame:
+    """Typed event rows from staged lines of the event feed."""
+    return parse_lines(lines, EVENT_SCHEMA)
+
+
 def merge_delivery(stored: DataFrame, parsed: DataFrame) -> DataFrame:
     """Upsert parsed delivery rows into the stored events by event_id; the last version wins.
 

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from livedeck.operators import audits
+from livedeck.operators.staged_csv import parse_lines
+from livedeck.runtime import Scratch
 from livedeck.schemas import (
     CARDS,
     EVENT_COLUMNS,
@@ -31,7 +33,7 @@ from livedeck.schemas import (
     SEED_GAMES,
     TABLE_SPECS,
 )
-from livedeck.sources.stage import list_stage, read_staged_csv
+from livedeck.sources.stage import list_stage, read_stage_lines, read_staged_csv, relative_path
 from livedeck.sources.tables import read_table
 from livedeck.storage import DEFAULT_DATABASE, ensure_database, write_table
 
@@ -186,7 +188,7 @@ def load_staged_exports(spark: SparkSession, root: str, database: str = DEFAULT_
     seasons = spark.table(f"{database}.game_seasons")
 
     def staged(name: str) -> DataFrame:
-        return read_staged_csv(spark, posixpath.join(root, name), TABLE_SPECS[name].schema)
+        return read_staged_csv(spark, posixpath.join(root, name), TABLE_SPECS[name].schema, quoted=name != "card_hands")
 
     def store(name: str, checked: DataFrame) -> DataFrame:
         _write_split(checked, TABLE_SPECS[name].schema.names, name, database)
@@ -209,6 +211,78 @@ def load_staged_exports(spark: SparkSession, root: str, database: str = DEFAULT_
     return reduce(DataFrame.unionByName, found).groupBy("table_name").agg(*[F.sum(c).alias(c) for c in counts])
 
 
+# ---------------------------------------------------------------------------------------
+# Loads that account for every staged line
+
+#: Tables of a staging folder, parents first; their files lie in folders of these names.
+STAGED_TABLES = ("cards", "game_events", "card_hands")
+
+
+def _last_good_lines(lines: DataFrame, key: list[str]) -> DataFrame:
+    """Per key, the last line that breaks no rule."""
+    return lines.where(F.size("reasons") == 0).groupBy(*key).agg(F.max(F.struct("file_path", "line_number")).alias("last"))
+
+
+def check_staged_lines(lines: DataFrame, name: str, seasons: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
+    """Staged lines of table ``name``, parsed, with the ``reasons`` against each.
+
+    ``loaded`` has the parent tables as loaded so far. A line of a key gives way to a later one
+    (by file path, then line number) that breaks no rule.
+    """
+    spec = TABLE_SPECS[name]
+    parsed = parse_lines(lines, spec.schema, quoted=name != "card_hands")
+    rules = {
+        "unparsed": ~F.col("parsed"),
+        "null_value": F.col("parsed") & reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.not_null]),
+        "too_long": reduce(lambda a, b: a | b, [audits.over_limit(c, n) for c, n in spec.max_lengths.items()], F.lit(False)),
+    }
+    for number, (columns, parent, parent_columns) in enumerate(spec.references):
+        flag = f"_known_{number}"
+        known = (seasons if parent == "game_seasons" else loaded[parent]).select(
+            *[F.col(p).cast(spec.schema[c].dataType).alias(c) for c, p in zip(columns, parent_columns, strict=True)])
+        parsed = parsed.join(known.dropna().distinct().withColumn(flag, F.lit(True)), list(columns), "left")
+        missing = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns]) & F.col(flag).isNull()
+        reason = "unknown_season_game" if parent == "game_seasons" else "unknown_parent"
+        rules[reason] = rules.get(reason, F.lit(False)) | missing
+    checked = parsed.select("file_path", "line_number", *spec.schema.names, audits.rule_reasons(rules).alias("reasons"))
+    key = list(spec.primary_key)
+    place = F.struct("file_path", "line_number")
+    superseded = F.when(F.coalesce(place < F.col("last"), F.lit(False)), F.array(F.lit("superseded"))).otherwise(
+        F.array().cast("array<string>"))
+    return checked.join(_last_good_lines(checked, key), key, "left").withColumn(
+        "reasons", F.sort_array(F.concat("reasons", superseded))).drop("last")
+
+
+def load_staging_folder(spark: SparkSession, stage: str, seasons: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Load the card, event and hand files under ``stage`` into fresh tables, and account for every line.
+
+    A file belongs to the table that one of its folders is named for; others are ignored. Files are
+    listed in ``staged_files`` with their sizes. Cards load first, then events, then hands, each
+    checked against its parents as just loaded. The tables hold exactly the accepted lines, and
+    ``staged_lines_rejected`` the others with their text and reasons.
+
+    Returns a row per line but the headers: table_name, file_path, line_number, accepted, reasons.
+    """
+    folder = F.regexp_extract("file_path", "(?:^|/)(" + "|".join(STAGED_TABLES) + ")/", 1)
+    files = list_stage(spark, stage).withColumn("file_path", relative_path(F.col("file_path"), stage))
+    write_table(files.withColumn("table_name", folder), "staged_files", database)
+    with Scratch(spark, "staging-folder") as scratch:
+        lines = scratch.store(read_stage_lines(spark, stage, scratch).withColumn("table_name", folder))
+        loaded, reports = {}, []
+        for name in STAGED_TABLES:
+            own = lines.where(F.col("table_name") == name)
+            checked = scratch.store(check_staged_lines(own, name, seasons, loaded))
+            loaded[name] = write_table(
+                checked.where(F.size("reasons") == 0).select(*TABLE_SPECS[name].schema.names), name, database)
+            reports.append(checked.select(F.lit(name).alias("table_name"), "file_path", "line_number", "reasons"))
+        report = reduce(DataFrame.unionByName, reports)
+        write_table(report.where(F.size("reasons") > 0).join(
+            lines, ["table_name", "file_path", "line_number"]), "staged_lines_rejected", database)
+        return write_table(report.select(
+            "table_name", "file_path", "line_number", (F.size("reasons") == 0).alias("accepted"), "reasons"),
+            "staged_lines_report", database)
+
+
 # ---------------------------------------------------------------------------------------
 # All-or-nothing load of the whole schema
 

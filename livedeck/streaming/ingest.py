@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from livedeck.operators.staged_csv import merge_delivery, parse_event_lines
-from livedeck.runtime import checkpoint_root
+from livedeck.runtime import Scratch
 from livedeck.schemas import EVENT_COLUMNS
+from livedeck.sources.stage import number_lines, relative_path
 from livedeck.storage import replace_buckets, save_table
 
 # Number of event-id buckets of the ingested event table: the unit one batch rewrites.
@@ -33,23 +34,14 @@ def id_bucket(buckets: int = ID_BUCKETS) -> F.Column:
 def stage_file_stream(spark: SparkSession, stage: str, glob: str = "", files_per_batch: int = 1) -> DataFrame:
     """New files under ``stage`` at any depth (below those that match ``glob``) as a stream of lines.
 
-    Rows are (file_path relative to ``stage``, line_number from 1, line); each file is read
-    whole by one task so its lines can be numbered.
+    Rows are (file_path relative to ``stage``, block, value), still without line numbers: these
+    take all blocks of a file, and each batch has whole files.
     """
     root = stage.rstrip("/") + "/"
-    files = (
-        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        .option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .format("text")
-        .load(root + glob)
-        .select(F.col("_metadata.file_path").alias("_abs"), "value")
-    )
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    relative = F.substring_index(F.col("_abs"), root.split("://")[-1], -1)
-    return files.select(
-        relative.alias("file_path"), F.posexplode(F.split(body, r"\r?\n", -1)).alias("_pos", "line")
-    ).select("file_path", (F.col("_pos") + 1).cast("long").alias("line_number"), "line")
+    files = spark.readStream.options(maxFilesPerTrigger=files_per_batch, lineSep="\n", recursiveFileLookup=True)
+    return files.format("text").load(root + glob).select(
+        relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"), "value")
 
 
 def start_event_table(stored: DataFrame, table: str, buckets: int = ID_BUCKETS) -> None:
@@ -60,11 +52,15 @@ def start_event_table(stored: DataFrame, table: str, buckets: int = ID_BUCKETS)
 
 
 def upsert_batch(lines: DataFrame, batch_id: int, table: str, quarantine: str, buckets: int = ID_BUCKETS) -> None:
-    """Parse one batch of staged lines, quarantine bad ones and upsert the rest by event_id."""
+    """Parse one batch of staged lines, quarantine bad ones and upsert the rest by event_id.
+
+    ``lines`` are rows of ``stage_file_stream``. An event without an id replaces the stored one
+    without an id.
+    """
     spark = lines.sparkSession
-    checkpoint_root(spark)
-    parsed = parse_event_lines(lines).persist()
-    try:
+    with Scratch(spark, "ingest") as scratch:
+        lines = number_lines(lines, scratch)
+        parsed = scratch.store(parse_event_lines(lines))
         if parsed.isEmpty():
             return
         rejected = parsed.filter(~F.col("parsed")).select("file_path", "line_number")
@@ -72,14 +68,13 @@ def upsert_batch(lines: DataFrame, batch_id: int, table: str, quarantine: str, b
             posixpath.join(quarantine, f"batch_id={batch_id}")
         )
         empty = spark.table(table).limit(0).drop("id_bucket")
-        winners = merge_delivery(empty, parsed).withColumn("id_bucket", id_bucket(buckets)).checkpoint()
+        winners = scratch.store(merge_delivery(empty, parsed).withColumn("id_bucket", id_bucket(buckets)))
         hit = sorted(r.id_bucket for r in winners.select("id_bucket").distinct().collect())
         stored = spark.table(table)
         # Bucket numbers as literals let the scan skip the other partitions.
-        carried = stored.where(F.col("id_bucket").isin(hit)).join(winners.select("event_id"), "event_id", "left_anti")
+        carried = stored.where(F.col("id_bucket").isin(hit)).join(
+            winners.select(F.col("event_id").alias("new_id")), F.col("event_id").eqNullSafe(F.col("new_id")), "left_anti")
         replace_buckets(carried.select(*stored.columns).unionByName(winners.select(*stored.columns)), table, "id_bucket", hit)
-    finally:
-        parsed.unpersist()
 
 
 def ingest(stream: DataFrame, table: str, quarantine: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

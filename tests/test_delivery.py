@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from livedeck.operators.staged_csv import merge_delivery, parse_event_lines
 from livedeck.plans import delivery
+from livedeck.runtime import Scratch
 from livedeck.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from livedeck.sources.stage import list_stage, read_stage_lines
 from tests.oracle import assert_same, duck
@@ -147,13 +148,28 @@ def test_read_stage_lines_from_files(spark, scratch_dir):
         fh.write("h1\nx,1\ny,2\n")
     with open(os.path.join(stage, "two.csv"), "w") as fh:
         fh.write("h2\r\nz,3")
-    got = sorted((r.file_path, r.line_number, r.line) for r in read_stage_lines(spark, stage).collect())
+    with Scratch(spark, "lines") as scratch:
+        got = sorted((r.file_path, r.line_number, r.line) for r in read_stage_lines(spark, stage, scratch).collect())
     assert got == [("a/one.csv", 1, "h1"), ("a/one.csv", 2, "x,1"), ("a/one.csv", 3, "y,2"),
                    ("two.csv", 1, "h2"), ("two.csv", 2, "z,3")]
     sizes = {os.path.basename(r.file_path): r.bytes for r in list_stage(spark, stage).collect()}
     assert sizes == {"one.csv": 11, "two.csv": 7}
 
 
+def test_blocks_of_a_file_are_numbered_on(spark, scratch_dir):
+    for name, count in (("large.csv", 2000), ("small.csv", 3)):
+        with open(os.path.join(scratch_dir, name), "w") as fh:
+            fh.writelines(f"line {i}\n" for i in range(1, count + 1))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        with Scratch(spark, "lines") as scratch:
+            lines = read_stage_lines(spark, scratch_dir, scratch)
+            assert lines.count() == 2003 and lines.where("line <> concat('line ', line_number)").isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_file_load_report_matches_python_counts(spark, data_root, scale):
     root = os.path.join(data_root, scale)
