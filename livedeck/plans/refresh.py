@@ -89,16 +89,13 @@ def refresh_buckets(spark: SparkSession, table: str, fresh_rows: DataFrame, keys
     return spark.table(table)
 
 
-def refresh_from_delivery(stored_events: DataFrame, lines: DataFrame, table: str,
-                          model: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a staged delivery to a key-bucketed model table built from ``stored_events``.
+def timelines_of_delivery(stored_events: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The keys that a staged delivery touches, and their events before and after it.
 
     The touched keys come from the delivery; their events after the merge are the stored
-    events of those keys with the delivery's versions applied, and only they are fed to
-    ``model``. The model rows of those keys are then replaced bucket by bucket.
+    events of those keys with the delivery's versions applied.
     """
-    spark = stored_events.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(stored_events.sparkSession)
     parsed = parse_event_lines(lines)
     winners, keys = delivery_changes(stored_events, parsed)
     keys = keys.checkpoint()
@@ -108,8 +105,41 @@ def refresh_from_delivery(stored_events: DataFrame, lines: DataFrame, table: str
     delivered_of_keys = parsed.join(winning, F.col("event_id").eqNullSafe(F.col("_winner")), "left_semi")
     events_of_keys = merge_delivery(stored_of_keys, delivered_of_keys)
     # Events whose new version moved to another key leave the keys they came from.
-    events_of_keys = _semi_on_keys(events_of_keys, keys, "left_semi").select(*EVENT_COLUMNS)
-    return refresh_buckets(spark, table, model(events_of_keys), keys)
+    return keys, stored_of_keys, _semi_on_keys(events_of_keys, keys, "left_semi").select(*EVENT_COLUMNS)
+
+
+def refresh_from_delivery(stored_events: DataFrame, lines: DataFrame, table: str,
+                          model: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a staged delivery to a key-bucketed model table built from ``stored_events``.
+
+    Only the events of touched keys are fed to ``model``. The model rows of those keys are then
+    replaced bucket by bucket.
+    """
+    keys, _, events = timelines_of_delivery(stored_events, lines)
+    return refresh_buckets(stored_events.sparkSession, table, model(events), keys)
+
+
+def _round_marks(rounds: DataFrame) -> DataFrame:
+    """One row per round: its outcome, its duration, and a fingerprint of its rows in any order."""
+    # Hashes skip nulls, so the null flags are hashed too.
+    row = F.xxhash64(*rounds.columns, *[F.col(c).isNull() for c in rounds.columns])
+    return rounds.groupBy("start_event_id").agg(
+        F.struct(F.count("*").alias("rows"), F.sum(row.cast("decimal(20,0)")).alias("hashes")).alias("mark"),
+        F.first("outcome").alias("outcome"), F.first("duration_seconds").alias("duration"))
+
+
+def delivery_round_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The rounds that a staged delivery adds, removes or alters, with outcome and duration before and after.
+
+    Only timelines that the delivery touches are computed. Rounds are compared by fingerprints of
+    their rows, so picks may come in any order.
+    """
+    _, before, after = timelines_of_delivery(read_table(spark, root, "game_events"), read_table(spark, root, "event_file_lines"))
+    old, new = (_round_marks(rounds_ops.rounds(e.where("event_id IS NOT NULL"))).alias(side) for e, side in ((before, "old"), (after, "new")))
+    change = F.when(F.col("old.mark").isNull(), "added").when(F.col("new.mark").isNull(), "removed").otherwise("altered")
+    return old.join(new, "start_event_id", "full").where(~F.col("old.mark").eqNullSafe(F.col("new.mark"))).select(
+        "start_event_id", change.alias("change"), F.col("old.outcome").alias("outcome_before"), F.col("new.outcome").alias("outcome_after"),
+        F.col("old.duration").alias("duration_before_seconds"), F.col("new.duration").alias("duration_after_seconds"))
 
 
 def _incremental(spark: SparkSession, root: str, database: str, table: str,

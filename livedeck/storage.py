@@ -104,3 +104,56 @@ def create_typed_table(spark: SparkSession, database: str, name: str, schema) ->
     """
     ensure_database(spark, database)
     return write_table(spark.createDataFrame([], schema), name, database)
+
+
+class Release:
+    """Tables of one database that readers see change together.
+
+    Each table exists twice, as ``<name>_a`` and ``<name>_b``. A release writes the copies that
+    are not in use. One statement then points the view ``release`` at them, and with it the views
+    ``<name>`` that readers use. Stopped before that, it has changed nothing that they see. The next
+    release writes over the copies that this one retires, so storage does not grow, and readers
+    have until then to finish.
+
+        with Release(spark, "nightly") as release:
+            events = release.write("events", events)
+            release.write("sessions", sessions(events))
+    """
+
+    def __init__(self, spark: SparkSession, database: str):
+        ensure_database(spark, database)
+        self.spark, self.database = spark, database
+        known = spark.catalog.tableExists(f"{database}.release")
+        self.copy = "b" if known and spark.table(f"{database}.release").first().copy == "a" else "a"
+        self.names: list[str] = []
+
+    def __enter__(self) -> Release:
+        return self
+
+    def __exit__(self, failure, *_) -> None:
+        if failure is None:
+            self.publish()
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write the unused copy of a table; returns it as stored."""
+        self.names.append(name)
+        return write_table(df, f"{name}_{self.copy}", self.database)
+
+    def publish(self) -> None:
+        """Let readers see all tables that were written."""
+        for name in self.names:
+            self._view(name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.release AS SELECT '{self.copy}' AS copy")
+
+    def _view(self, name: str) -> None:
+        """A view of the copy in use, made when both copies can be told apart by it."""
+        own, other = f"{self.database}.{name}_{self.copy}", f"{self.database}.{name}_{'ab'[self.copy == 'a']}"
+        columns = ", ".join(f"`{c}`" for c in self.spark.table(own).columns)
+        if not self.spark.catalog.tableExists(other):
+            write_table(self.spark.table(own).limit(0), other.split(".", 1)[1], self.database)
+        if not self.spark.catalog.tableExists(f"{self.database}.release"):
+            self.spark.sql(f"CREATE VIEW {self.database}.release AS SELECT 'none' AS copy")
+        if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            in_use = f"(SELECT copy FROM {self.database}.release)"
+            self.spark.sql(f"CREATE VIEW {self.database}.{name} AS " + " UNION ALL ".join(
+                f"SELECT {columns} FROM {self.database}.{name}_{copy} WHERE {in_use} = '{copy}'" for copy in "ab"))
