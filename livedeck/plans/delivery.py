@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from livedeck.operators.staged_csv import merge_delivery, parse_event_lines
 from livedeck.runtime import state_dir
+from livedeck.schemas import EVENT_COLUMNS
 from livedeck.sources.tables import read_table
 from livedeck.storage import DEFAULT_DATABASE, ensure_database, write_table
 
@@ -109,6 +110,26 @@ def merge_event_delivery(spark: SparkSession, root: str, database: str = DEFAULT
     return publish_events(merged_events(spark, root), database)
 
 
+def delivery_event_status(spark: SparkSession, root: str) -> DataFrame:
+    """For each delivered event: new, resent or corrected against the stored one, and in which columns.
+
+    The last of its lines counts. Lines that do not parse or name no event are left out.
+    """
+    row = F.struct(*EVENT_COLUMNS)
+    delivered = parse_event_lines(_lines(spark, root)).where("event_id IS NOT NULL").groupBy("event_id").agg(
+        F.count("*").alias("lines"), F.max_by(row, F.struct("file_path", "line_number")).alias("sent"))
+    # Stored rows of one event are equal.
+    stored = read_table(spark, root, "game_events").select("event_id", row.alias("stored"))
+    met = delivered.join(stored, "event_id", "left").dropDuplicates(["event_id"])
+    differs = [F.when(~F.col(f"sent.{c}").eqNullSafe(F.col(f"stored.{c}")), F.lit(c)) for c in sorted(EVENT_COLUMNS)]
+    known = F.col("stored").isNotNull()
+    changed = F.when(known, F.filter(F.array(*differs), lambda c: c.isNotNull())).otherwise(F.array().cast("array<string>"))
+    return met.withColumn("changed_columns", changed).select(
+        "event_id", "lines",
+        F.when(~known, "new").when(F.size("changed_columns") == 0, "resent").otherwise("corrected").alias("status"),
+        "changed_columns")
+
+
 # ---------------------------------------------------------------------------------------
 # File-by-file load that survives stops
 

@@ -283,6 +283,32 @@ def load_staging_folder(spark: SparkSession, stage: str, seasons: DataFrame, dat
             "staged_lines_report", database)
 
 
+def card_catalogue_update(spark: SparkSession, root: str, database: str = "catalogue") -> DataFrame:
+    """Apply an export of the card catalogue to the stored cards; return what it adds or changes.
+
+    The last line of a card counts. Cards that the export lacks stay. The table ``cards`` is replaced whole,
+    and lines that do not parse or name no card go to ``card_lines_rejected``. Each change lists the columns that
+    differ, and the card's level before and after.
+    """
+    lines, columns = read_table(spark, root, "card_file_lines").dropDuplicates(["file_path", "line_number"]), CARDS.schema.names
+    parsed = parse_lines(lines, CARDS.schema)
+    row = F.struct(*columns)
+    sent = parsed.where("card_id IS NOT NULL").groupBy("card_id").agg(F.max_by(row, F.struct("file_path", "line_number")).alias("sent"))
+    stored = read_table(spark, root, "cards").select("card_id", row.alias("stored"))
+    differs = [F.when(~F.col(f"sent.{c}").eqNullSafe(F.col(f"stored.{c}")), F.lit(c)) for c in sorted(columns)]
+    with Scratch(spark, "catalogue") as scratch:
+        both = scratch.store(stored.join(sent, "card_id", "full"))
+        write_table(both.select(F.coalesce("sent", "stored").alias("card")).select("card.*"), "cards", database)
+        write_table(parsed.where("card_id IS NULL").select("file_path", "line_number").join(
+            lines, ["file_path", "line_number"]), "card_lines_rejected", database)
+        added = F.col("stored").isNull()
+        log = both.where(F.col("sent").isNotNull()).select(
+            "card_id", F.when(added, "added").otherwise("changed").alias("change"),
+            F.when(added, F.array().cast("array<string>")).otherwise(F.filter(F.array(*differs), lambda c: c.isNotNull())).alias("changed_columns"),
+            F.col("stored.card_level").alias("level_before"), F.col("sent.card_level").alias("level_after"))
+        return write_table(log.where("change = 'added' OR size(changed_columns) > 0"), "card_changes", database)
+
+
 # ---------------------------------------------------------------------------------------
 # All-or-nothing load of the whole schema
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from livedeck.functions.timefn import utc_date
 from livedeck.operators import rounds as rounds_ops
+from livedeck.plans.hands import card_slots
 from livedeck.plans.models import ROUNDS_SQL
 from livedeck.schemas import EVENT_COLUMNS
 from livedeck.sources.tables import events, read_table
@@ -14,6 +15,7 @@ from livedeck.storage import DEFAULT_DATABASE, ensure_database, write_table, wri
 
 EVENTS_BY_TYPE_TABLE = "game_events_by_type"
 HANDS_BY_CARD_TABLE = "card_hands_by_card"
+EVENTS_BY_CARD_TABLE = "game_events_by_card"
 
 
 def store_events_for_lookup(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
@@ -91,6 +93,55 @@ FROM h JOIN c USING (card_id) LEFT JOIN e USING (event_id)
 """
 
 
+#: Columns that hold one card id each, by the role that the card has there.
+CARD_ROLES = {"failed": "failed_card_id", "picked": "selected_card_id", "succeeded": "succeeded_card_id"}
+
+
+def store_cards_of_events(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Store each event once per card that it names, sorted by card.
+
+    A card may stand in any of five columns, and no order of the events themselves suits lookups in
+    all of them. Here one order does: a lookup reads the row groups of its card only.
+    """
+    hands = [F.transform(card_slots(c, False), lambda s: F.struct(s.card_id.alias("card_id"), F.lit(role).alias("role")))
+             for role, c in (("dealt", "hand_shuffled_card_ids"), ("dealt_match_end", "match_end_card_ids"))]
+    single = F.array(*[F.struct(F.col(c).cast("long").alias("card_id"), F.lit(role).alias("role")) for role, c in CARD_ROLES.items()])
+    named = events(spark, root).dropDuplicates().select(
+        "event_id", "user_id", "timestamp_utc", F.explode(F.concat(*hands, single)).alias("named"))
+    cards = named.where("named.card_id IS NOT NULL").groupBy("named.card_id", "event_id", "user_id", "timestamp_utc").agg(
+        F.sort_array(F.collect_set("named.role")).alias("roles"))
+    return write_table(cards.repartitionByRange("card_id", "event_id").sortWithinPartitions("card_id", "event_id"),
+                       EVENTS_BY_CARD_TABLE, database)
+
+
+def most_picked_card(table: DataFrame) -> int | None:
+    """The card that most events pick (smallest id on ties)."""
+    top = table.where(F.array_contains("roles", "picked")).groupBy("card_id").count().orderBy(F.desc("count"), "card_id").first()
+    return None if top is None else top.card_id
+
+
+def lookup_events_by_card(spark: SparkSession, root: str, card_id: int | None = None,
+                          database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Every event in which a card was dealt, picked, won or lost, with its roles there.
+
+    Without ``card_id`` the most picked card is looked up.
+    """
+    table = store_cards_of_events(spark, root, database)
+    return table.where(F.col("card_id") == F.lit(most_picked_card(table) if card_id is None else card_id)).drop("card_id")
+
+
+LOOKUP_EVENTS_BY_CARD_SQL = r"""
+WITH e AS (SELECT DISTINCT * FROM game_events),
+c AS (SELECT selected_card_id AS c FROM e WHERE selected_card_id IS NOT NULL GROUP BY 1 ORDER BY COUNT(*) DESC, 1 LIMIT 1),
+r AS (SELECT event_id, user_id, timestamp_utc, list_filter([
+        CASE WHEN list_contains(list_transform(string_split(hand_shuffled_card_ids, ','), lambda x: TRY_CAST(trim(x) AS BIGINT)), c) THEN 'dealt' END,
+        CASE WHEN list_contains(list_transform(string_split(match_end_card_ids, ','), lambda x: TRY_CAST(trim(x) AS BIGINT)), c) THEN 'dealt_match_end' END,
+        CASE WHEN failed_card_id = c THEN 'failed' END, CASE WHEN selected_card_id = c THEN 'picked' END,
+        CASE WHEN succeeded_card_id = c THEN 'succeeded' END], lambda x: x IS NOT NULL) AS roles FROM e, c)
+SELECT * FROM r WHERE len(roles) > 0
+"""
+
+
 def _event_kind() -> F.Column:
     t = F.col("message_type_id")
     return (

@@ -160,3 +160,59 @@ def sessions_incremental_refresh(spark: SparkSession, root: str, database: str =
 def rounds_incremental_refresh(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Build the round table, merge the delivery, and refresh only the touched timelines."""
     return _incremental(spark, root, database, "rounds_live", rounds_ops.rounds)
+
+
+# ---------------------------------------------------------------------------------------
+# Round durations per card, kept current by adding and taking away
+
+DURATIONS_TABLE = "card_round_durations"
+CARD_BUCKETS = 64
+
+
+def duration_counts(rounds: DataFrame) -> DataFrame:
+    """Number of rounds per game, picked card and duration; a round counts once per card.
+
+    Unlike a minimum or maximum, these counts can be taken away again.
+    """
+    picked = rounds.where("picked_card_id IS NOT NULL").select(
+        "game_id", "picked_card_id", "duration_seconds", "start_event_id").distinct()
+    return picked.groupBy("game_id", "picked_card_id", "duration_seconds").agg(F.count("*").alias("rounds")).withColumn(
+        "card_bucket", F.pmod(F.col("picked_card_id"), F.lit(CARD_BUCKETS)).cast("int"))
+
+
+def refresh_duration_counts(stored_events: DataFrame, lines: DataFrame, table: str) -> None:
+    """Apply a staged delivery to counts that were made from ``stored_events``.
+
+    Rounds of the touched timelines are taken away as they were and added as they are now. Only
+    buckets of cards whose counts change are written. Once the delivery is merged into the events,
+    applying it again touches no timeline and changes nothing.
+    """
+    spark = stored_events.sparkSession
+    _, before, after = timelines_of_delivery(stored_events, lines)
+    old, new = (duration_counts(rounds_ops.rounds(e.where("event_id IS NOT NULL"))) for e in (before, after))
+    place = ["game_id", "picked_card_id", "duration_seconds", "card_bucket"]
+    change = new.unionByName(old.withColumn("rounds", -F.col("rounds"))).groupBy(*place).agg(
+        F.sum("rounds").alias("rounds")).where("rounds <> 0").checkpoint()
+    hit = sorted(r.card_bucket for r in change.select("card_bucket").distinct().collect())
+    stored = spark.table(table)
+    current = stored.where(F.col("card_bucket").isin(hit)).unionByName(change).groupBy(*place).agg(
+        F.sum("rounds").alias("rounds")).where("rounds > 0")
+    replace_buckets(current.select(*stored.columns), table, "card_bucket", hit)
+
+
+def duration_figures(counts: DataFrame) -> DataFrame:
+    """Rounds, and their shortest, mean and longest duration, per game and picked card."""
+    seconds = F.sum(F.col("duration_seconds") * F.col("rounds")) / F.sum("rounds")
+    return counts.groupBy("game_id", "picked_card_id").agg(
+        F.sum("rounds").alias("rounds"), F.min("duration_seconds").alias("min_seconds"), seconds.alias("mean_seconds"),
+        F.max("duration_seconds").alias("max_seconds"))
+
+
+def card_round_duration_refresh(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Store the round durations per game and picked card, then bring them up to date with the delivery."""
+    ensure_database(spark, database)
+    name, log = f"{database}.{DURATIONS_TABLE}", read_table(spark, root, "game_events")
+    counts = duration_counts(rounds_ops.rounds(log))
+    save_table(counts.write.mode("overwrite").format("parquet").partitionBy("card_bucket"), spark, name)
+    refresh_duration_counts(log, read_table(spark, root, "event_file_lines"), name)
+    return duration_figures(spark.table(name))

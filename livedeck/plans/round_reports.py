@@ -410,3 +410,35 @@ c AS (SELECT k.card_level, COUNT(*) FILTER (WHERE t IN (2, 4)) AS rounds_won,
       FROM p LEFT JOIN cards k ON k.card_id = p.picked_card_id GROUP BY 1)
 SELECT *, rounds_won / (rounds_won + rounds_lost) AS win_rate FROM c WHERE rounds_won + rounds_lost > 0
 """
+
+
+def scene_reach_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Viewers that each season of a game reached with its rounds, per UTC date and so far, and how often.
+
+    A viewer is new on the date of their first round there, so the reach so far is the sum of
+    new viewers. Running sums go over one row per date.
+    """
+    place = ["season_id", "game_id"]
+    scenes = rounds_ops.rounds(events(spark, root)).select(
+        *place, "user_id", "start_event_id", F.to_date("round_start").alias("activity_date")).distinct()
+    visits = scenes.groupBy(*place, "user_id", "activity_date").agg(F.count("*").alias("scenes"))
+    first = visits.groupBy(*place, "user_id").agg(F.min("activity_date").alias("activity_date")).groupBy(
+        *place, "activity_date").agg(F.count("*").alias("new_viewers"))
+    days = visits.groupBy(*place, "activity_date").agg(F.sum("scenes").alias("scenes"), F.count("*").alias("viewers")).join(
+        first, [*place, "activity_date"], "left")
+    so_far = Window.partitionBy(*place).orderBy("activity_date")
+    return days.select(
+        *place, "activity_date", "scenes", "viewers", F.coalesce("new_viewers", F.lit(0)).alias("new_viewers"),
+        F.sum("new_viewers").over(so_far).alias("reach"),
+        (F.sum("scenes").over(so_far) / F.sum("new_viewers").over(so_far)).alias("frequency"))
+
+
+SCENE_REACH_DAILY_SQL = f"""
+WITH s AS (SELECT DISTINCT season_id, game_id, user_id, start_event_id, CAST(timezone('UTC', round_start) AS DATE) AS d FROM ({ROUNDS_SQL})),
+days AS (SELECT season_id, game_id, d, COUNT(*) AS scenes, COUNT(DISTINCT user_id) AS viewers FROM s GROUP BY ALL),
+so_far AS (SELECT a.season_id, a.game_id, a.d, COUNT(*) AS n, COUNT(DISTINCT s.user_id) AS reach,
+                  COUNT(DISTINCT s.user_id) FILTER (s.d < a.d) AS before
+           FROM days a JOIN s ON s.season_id = a.season_id AND s.game_id = a.game_id AND s.d <= a.d GROUP BY ALL)
+SELECT season_id, game_id, d AS activity_date, scenes, viewers, reach - before AS new_viewers, reach, n / reach AS frequency
+FROM days JOIN so_far USING (season_id, game_id, d)
+"""

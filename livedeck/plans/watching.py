@@ -41,28 +41,36 @@ FROM days GROUP BY 1, 2
 """
 
 
+def running_total(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``rows`` with ``total``: the sum of ``value`` over the rows of their keys up to their ``second``.
+
+    Each row has a second of its own. Sums run within an hour, and the sums of earlier hours are
+    added from one row per hour, so a long timeline is many tasks' work.
+    """
+    rows = rows.withColumn("hour", F.floor(F.col("second") / COUNT_BUCKET_SECONDS))
+    hours = rows.groupBy(*keys, "hour").agg(F.sum(value).alias("in_hour")).select(
+        *keys, "hour", (F.sum("in_hour").over(Window.partitionBy(*keys).orderBy("hour")) - F.col("in_hour")).alias("earlier"))
+    within = F.sum(value).over(Window.partitionBy(*keys, "hour").orderBy("second"))
+    return rows.withColumn("within", within).join(hours, [*keys, "hour"]).withColumn(
+        "total", F.col("within") + F.col("earlier")).drop("hour", "within", "earlier")
+
+
 def distant_event_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Per timeline, the pairs of events over 30 minutes apart after the start of its last session.
 
     Timelines without a season or game are left out. No events are paired: each event is also
     entered at the first second that lies far enough behind it, and a running count of those entries
-    tells how many partners an event has. Counts run within an hour, and the totals of earlier hours
-    are added, so a long timeline is many tasks' work.
+    tells how many partners an event has.
     """
     log = events(spark, root).dropna(subset=K)
     last = corrected_sessions(log).groupBy(*K).agg(F.max("session_start").alias("last_start"))
     tail = log.where("timestamp_utc IS NOT NULL").select(*K, "event_id", "timestamp_utc").distinct().join(last, K).where(
-        "timestamp_utc > last_start").groupBy(*K, F.unix_seconds("timestamp_utc").alias("second")).count()
-    entries = tail.withColumn("second", F.col("second") + SESSION_GAP_SECONDS + 1).withColumnRenamed("count", "distant")
-    hour = F.floor(F.col("second") / COUNT_BUCKET_SECONDS)
-    seconds = tail.unionByName(entries, allowMissingColumns=True).groupBy(*K, hour.alias("hour"), "second").agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("now"), F.coalesce(F.sum("distant"), F.lit(0)).alias("distant"))
-    in_hour = Window.partitionBy(*K, "hour").orderBy("second")
-    hours = seconds.withColumn("behind", F.sum("distant").over(in_hour)).groupBy(*K, "hour").agg(
-        F.sum("now").alias("now"), F.sum("distant").alias("distant"), F.sum(F.col("now") * F.col("behind")).alias("pairs"))
-    earlier = F.sum("distant").over(Window.partitionBy(*K).orderBy("hour")) - F.col("distant")
-    return hours.withColumn("earlier", earlier).groupBy(*K).agg(
-        F.sum("now").alias("tail_events"), F.sum(F.col("pairs") + F.col("now") * F.col("earlier")).alias("distant_pairs"))
+        "timestamp_utc > last_start").groupBy(*K, F.unix_seconds("timestamp_utc").alias("second")).agg(F.count("*").alias("now"))
+    entries = tail.withColumn("second", F.col("second") + SESSION_GAP_SECONDS + 1).withColumnRenamed("now", "distant")
+    seconds = tail.unionByName(entries, allowMissingColumns=True).groupBy(*K, "second").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("now", "distant")])
+    return running_total(seconds, K, "distant").groupBy(*K).agg(
+        F.sum("now").alias("tail_events"), F.sum(F.col("now") * F.col("total")).alias("distant_pairs"))
 
 
 DISTANT_EVENT_PAIRS_SQL = f"""
@@ -78,3 +86,41 @@ pairs AS (
 SELECT season_id, game_id, user_id, COUNT(*) AS tail_events, coalesce(any_value(n), 0) AS distant_pairs
 FROM tail LEFT JOIN pairs USING (season_id, game_id, user_id) GROUP BY ALL
 """
+
+
+def parallel_watch_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per viewer, the seconds watched with simultaneous sessions counted once, and how many ran at once.
+
+    Sessions of all games are taken together. Every second in which sessions start or end changes
+    their number; the watched time follows from the seconds at which it leaves or reaches zero.
+    """
+    sessions = corrected_sessions(events(spark, root))
+    total = sessions.groupBy("user_id").agg(F.sum("duration_seconds").alias("session_seconds"))
+    turns = F.explode(F.array(*[F.struct(F.unix_seconds(c).alias("second"), F.lit(n).alias("change"))
+                                for c, n in (("session_start", 1), ("session_end", -1))]))
+    changes = sessions.where("duration_seconds > 0").select("user_id", turns.alias("turn")).groupBy("user_id", "turn.second").agg(
+        F.sum("turn.change").alias("change"))
+    running = running_total(changes, ["user_id"], "change")
+
+    def seconds_with(least: int) -> F.Column:
+        before, now = F.col("total") - F.col("change") >= least, F.col("total") >= least
+        return F.sum(F.col("second") * (before.cast("long") - now.cast("long")))
+
+    covered = running.groupBy("user_id").agg(
+        seconds_with(1).alias("watched_seconds"), seconds_with(2).alias("parallel_seconds"), F.max("total").alias("most_parallel"))
+    return total.join(covered, "user_id", "left").select("user_id", "session_seconds", *[
+        F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("watched_seconds", "parallel_seconds", "most_parallel")])
+
+
+PARALLEL_WATCH_TIME_SQL = f"""
+WITH s AS (SELECT user_id, duration_seconds, epoch_us(session_start) // 1000000 AS a, epoch_us(session_end) // 1000000 AS b
+           FROM ({VIEWING_SESSIONS_CORRECTED_SQL})),
+points AS (SELECT user_id, a AS p FROM s UNION SELECT user_id, b FROM s),
+pieces AS (SELECT user_id, p, LEAD(p) OVER (PARTITION BY user_id ORDER BY p) AS q FROM points),
+covered AS (SELECT pieces.user_id, q - p AS length, COUNT(*) AS n FROM pieces JOIN s
+            ON s.user_id = pieces.user_id AND a <= p AND b >= q GROUP BY pieces.user_id, p, q),
+total AS (SELECT user_id, CAST(SUM(duration_seconds) AS BIGINT) AS session_seconds FROM s GROUP BY 1)
+SELECT user_id, any_value(session_seconds) AS session_seconds, CAST(coalesce(SUM(length), 0) AS BIGINT) AS watched_seconds,
+       CAST(coalesce(SUM(length) FILTER (n > 1), 0) AS BIGINT) AS parallel_seconds, coalesce(MAX(n), 0) AS most_parallel
+FROM total LEFT JOIN covered USING (user_id) GROUP BY 1
+"""

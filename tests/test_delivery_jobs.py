@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 
 from livedeck.operators import rounds as rounds_ops
 from livedeck.operators import sessions as session_ops
-from livedeck.plans import delivery, hands, nightly, refresh, watching
-from livedeck.plans.loading import check_events
+from livedeck.operators.staged_csv import parse_event_lines
+from livedeck.plans import delivery, hands, lookups, nightly, refresh, round_reports, watching
+from livedeck.plans.loading import card_catalogue_update, check_events
+from livedeck.schemas import EVENT_COLUMNS
 from livedeck.storage import Release
 from tests.builders import event, events_df
 from tests.oracle import assert_same, duck
+from tests.test_staging_folder import parse_plain
 
 CASES = [
     (watching.daily_watch_time, watching.DAILY_WATCH_TIME_SQL),
     (watching.distant_event_pairs, watching.DISTANT_EVENT_PAIRS_SQL),
     (hands.rebuild_card_hands, hands.REBUILD_CARD_HANDS_SQL),
+    (watching.parallel_watch_time, watching.PARALLEL_WATCH_TIME_SQL),
+    (round_reports.scene_reach_daily, round_reports.SCENE_REACH_DAILY_SQL),
+    (lookups.lookup_events_by_card, lookups.LOOKUP_EVENTS_BY_CARD_SQL),
 ]
 
 
@@ -98,3 +104,48 @@ def test_a_stopped_release_changes_nothing(spark):
         assert seen() == [value, value]
     plan = spark.table("release_test.one")._jdf.queryExecution().optimizedPlan().toString()
     assert "Union" not in plan
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_event_status_equals_a_plain_comparison(spark, data_root, scale):
+    root, sent = os.path.join(data_root, scale), {}
+    lines = parse_event_lines(spark.read.parquet(os.path.join(root, "event_file_lines.parquet"))).where("event_id IS NOT NULL")
+    for row in sorted(lines.distinct().collect(), key=lambda r: (r.file_path, r.line_number)):
+        sent.setdefault(row.event_id, []).append(row)
+    stored = {r.event_id: r for r in spark.read.parquet(os.path.join(root, "game_events.parquet")).collect()}
+    expected = {}
+    for i, rows in sent.items():
+        changed = sorted(c for c in EVENT_COLUMNS if i in stored and rows[-1][c] != stored[i][c])
+        expected[i] = (len(rows), "new" if i not in stored else "corrected" if changed else "resent", changed)
+    assert {r[0]: tuple(r)[1:] for r in delivery.delivery_event_status(spark, root).collect()} == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_refreshed_durations_equal_a_rebuild(spark, data_root, scale):
+    root, database = os.path.join(data_root, scale), f"durations_{scale.replace('.', '_')}"
+    merged = delivery.merged_events(spark, root).where("event_id IS NOT NULL")
+    rebuilt = set(map(tuple, refresh.duration_figures(refresh.duration_counts(rounds_ops.rounds(merged))).collect()))
+    assert set(map(tuple, refresh.card_round_duration_refresh(spark, root, database).collect())) == rebuilt
+    # Applied once more to the merged events, the delivery changes nothing.
+    table = f"{database}.{refresh.DURATIONS_TABLE}"
+    refresh.refresh_duration_counts(merged, spark.read.parquet(os.path.join(root, "event_file_lines.parquet")), table)
+    assert set(map(tuple, refresh.duration_figures(spark.table(table)).collect())) == rebuilt
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_catalogue_changes_equal_a_plain_comparison(spark, data_root, scale):
+    root, sent = os.path.join(data_root, scale), {}
+    for r in sorted(spark.read.parquet(os.path.join(root, "card_file_lines.parquet")).collect(), key=lambda r: r[:2]):
+        row = parse_plain("cards", r.line) if r.line_number > 1 else None
+        if row and row["card_id"] is not None:
+            sent[row["card_id"]] = row
+    stored = {r.card_id: r.asDict() for r in spark.read.parquet(os.path.join(root, "cards.parquet")).collect()}
+    expected = {}
+    for i, row in sent.items():
+        old = stored.get(i)
+        changed = sorted(c for c in row if old and row[c] != old[c])
+        if not old or changed:
+            expected[i] = ("changed" if old else "added", changed, old and old["card_level"], row["card_level"])
+    database = f"catalogue_{scale.replace('.', '_')}"
+    assert {r[0]: tuple(r)[1:] for r in card_catalogue_update(spark, root, database).collect()} == expected
+    assert {r.card_id: r.asDict() for r in spark.table(f"{database}.cards").collect()} == stored | sent

@@ -23,7 +23,7 @@ def _value(text, kind):
     return (int(text), -2 ** bits <= int(text) < 2 ** bits) if INT.match(text) else (None, False)
 
 
-def _parse(name, line):
+def parse_plain(name, line):
     """The fields of a line by name; None if it does not parse."""
     fields = TABLE_SPECS[name].schema.fields
     if name == "game_events":
@@ -51,7 +51,7 @@ def _expected(lines, pairs):
     for name in loading.STAGED_TABLES:
         spec, rows, reasons = TABLE_SPECS[name], {}, {}
         for place, line in lines[name].items():
-            row = rows[place] = _parse(name, line)
+            row = rows[place] = parse_plain(name, line)
             if row is None:
                 reasons[place] = {"unparsed"}
                 continue
