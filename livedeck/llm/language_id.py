@@ -23,6 +23,7 @@ from livedeck.llm.words import text_buffer, text_slices
 MAX_TEXTS = 4000
 #: Cost of a change of language between two words, in nats.
 SWITCH = 12.0
+SEED = 7
 
 _SLOTS = 1 << 16
 _BYTES = np.arange(256)
@@ -68,18 +69,22 @@ class LanguageModel:
         written = self.uses[np.maximum.reduceat(_SCRIPTS[data], starts)]
         return np.where(written.any(axis=1, keepdims=True), np.where(written, scores, -1e4), 0)
 
+    def known_scripts(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """For each word, whether any language uses its script."""
+        return self.uses[np.maximum.reduceat(_SCRIPTS[data], starts)].any(axis=1)
+
 
 def train(texts: DataFrame, max_texts: int = MAX_TEXTS) -> Broadcast:
     """Learn from the columns ``text`` and ``lang``; rows with a null in either teach nothing.
 
-    Of each language about ``max_texts`` texts are read, chosen by a hash of the text. Spark
-    counts their trigrams; the driver gets one row per language and slot.
+    Of each language about ``max_texts`` rows are read, drawn one by one, so that a language of few
+    distinct texts is learnt too. Spark counts their trigrams; the driver gets one row per language and slot.
     """
     texts = texts.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     counts = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
     languages = sorted(counts)
     share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, max_texts / counts[lang]))) if languages else F.lit(None)
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20) < F.element_at(share, F.col("lang")) if languages else F.lit(False)
+    drawn = F.rand(SEED) < F.element_at(share, F.col("lang")) if languages else F.lit(False)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,7 +147,8 @@ def best_labels(scores: np.ndarray, first: np.ndarray, switch: float = SWITCH) -
 def identify(text: Column, model: Broadcast, switch: float = SWITCH) -> Column:
     """``struct<lang, score, spans>`` of a text.
 
-    ``lang`` is the language of most bytes of its words and ``score`` their share, 0 to 1;
+    ``lang`` is the language of most bytes of its words and ``score`` their share, 0 to 1; words in a
+    script that no language uses speak for none;
     ``spans`` lists the languages of consecutive words with their numbers. A null text, a text
     without a letter, or a model without languages give ``und``, 0 and no spans.
     """
@@ -158,17 +164,18 @@ def _label(texts: pa.Array, model: LanguageModel, switch: float) -> pa.Array:
     data, offsets = text_buffer(texts)
     slots, starts, first = _trigrams(data, offsets)
     if not len(starts) or not model.languages:
-        starts, first, labels, sizes = starts[:0], np.zeros(len(texts) + 1, np.int64), starts[:0], starts[:0]
+        starts, first, labels, sizes, told = starts[:0], np.zeros(len(texts) + 1, np.int64), starts[:0], starts[:0], starts[:0]
     else:
         labels = best_labels(model.word_scores(data, slots, starts), first, switch)
         sizes = np.add.reduceat(slots > 0, starts, dtype=np.int64)
+        told = sizes * model.known_scripts(data, starts)
     ascii_letters = np.r_[0, np.cumsum((_LETTERS[data] > 0) & (data < 0x80))][offsets]
     spelled = np.diff(ascii_letters) > 0
     for row in np.flatnonzero(~spelled & (np.diff(first) > 0)):
         spelled[row] = any(map(str.isalpha, texts[row].as_py()))
     rows = np.repeat(np.arange(len(texts)), np.diff(first))
     n = max(len(model.languages), 1)
-    shares = np.bincount(rows * n + labels, weights=sizes, minlength=len(texts) * n).reshape(-1, n)
+    shares = np.bincount(rows * n + labels, weights=told, minlength=len(texts) * n).reshape(-1, n)
     top, known = shares.argmax(axis=1), spelled & (np.diff(first) > 0)
     names = np.array([*model.languages, "und"], object)
     opens = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(labels, prepend=-1) != 0))
@@ -180,5 +187,5 @@ def _label(texts: pa.Array, model: LanguageModel, switch: float) -> pa.Array:
     borders = np.searchsorted(rows[opens], np.arange(len(texts) + 1)).astype(np.int32)
     return pa.StructArray.from_arrays(
         [pa.array(names[np.where(known, top, len(model.languages))], pa.string()),
-         pa.array(np.where(known, shares.max(axis=1) / np.maximum(shares.sum(axis=1), 1), 0.0)),
+         pa.array(np.where(known, shares.max(axis=1) / np.maximum(np.bincount(rows, weights=sizes, minlength=len(texts)), 1), 0.0)),
          pa.ListArray.from_arrays(borders, spans)], ["lang", "score", "spans"])

@@ -102,8 +102,11 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None,
     spans = (
         diagonals.withColumn("opens", F.coalesce(F.col("start") - F.lag("start").over(by_offset) > NEAR, F.lit(True)))
         .withColumn("span", F.sum(F.col("opens").cast("int")).over(by_offset))
+        .withColumn("strongest", F.max(F.struct(F.bit_count("held").alias("n"), "start")).over(
+            Window.partitionBy(*row, "template", "span")).start)
+        .withColumn("near", F.abs(F.col("start") - F.col("strongest")) <= NEAR + (1 - COVERAGE) * F.col("pairs"))
         .groupBy(*row, "template", "label", "exact", "pairs", "span").agg(
-            F.bit_count(F.bit_or("held")).alias("covered"),
+            F.bit_count(F.bit_or(F.when(F.col("near"), F.col("held")))).alias("covered"),
             F.sum((F.bit_count("held") == F.col("pairs")).cast("long")).alias("whole"),
             F.min(F.when(F.bit_count("held") == F.col("pairs"), F.col("start"))).alias("first"),
             F.max(F.when(F.bit_count("held") == F.col("pairs"), F.col("start"))).alias("last"),

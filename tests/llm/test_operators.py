@@ -133,6 +133,37 @@ def test_license_phrases_and_templates(spark):
         (2, 0, 0, None, None, "", ""), (3, 0, 0, None, None, "", ""), (4, 17, 0, None, None, "", "mit")]
 
 
+def test_strewn_license_words_are_no_license(spark):
+    words = "permission is hereby granted free of charge to any person obtaining a copy of this software".split()
+    strewn = " ".join(f"{a} {b} x{i} y{i}" for i, (a, b) in enumerate(zip(words, words[1:], strict=False)))
+    found = license_scan.scan_licenses(spark.createDataFrame([(1, strewn, ""), (2, " ".join(words), "")], SCHEMA)).collect()
+    assert {r.doc_id: r.labels for r in found} == {1: "", 2: "mit"}
+
+
+def test_a_language_of_one_repeated_text_is_learnt(spark):
+    german, english = "der hund und die katze aus dem haus mit ihnen", "the cat and the dog of this house with them"
+    rows = spark.createDataFrame([(german, "de")], "text string, lang string").withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.lit(9000)))).drop("copy").union(
+        spark.createDataFrame([(f"{english} {i}", "en") for i in range(50)]))
+    model = language_id.train(rows)
+    found = spark.createDataFrame([(0, german), (1, english), (2, "日本語の文")], "id int, text string").orderBy("id").select(
+        language_id.identify(F.col("text"), model).alias("found")).collect()
+    assert [r.found.lang for r in found[:2]] == ["de", "en"] and found[2].found.score == 0
+
+
+def test_phone_numbers_without_a_plus_sign_are_learnt(spark):
+    # Numbers and texts made up for the test; the counts are too short for card numbers.
+    draw = random.Random(8)
+    numbers = [f"1 ({draw.randint(200, 999)}) 555-{draw.randint(1000, 9999)}" for _ in range(400)]
+    texts = [f"call me at +{n} today" for n in numbers[:300]] + [f"we sold {draw.randint(10 ** 9, 10 ** 11 - 1)} cards" for _ in range(300)]
+    detector = personal_data.train_detector(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert sum(bool(detector.value.spans(f"call me at {n} today")) for n in numbers[300:]) >= 90
+    assert sum(bool(detector.value.spans(f"we sold {draw.randint(10 ** 9, 10 ** 11 - 1)} cards")) for _ in range(100)) <= 10
+    for rows in ([("plain words",), ("more of them",)], []):
+        plain = personal_data.train_detector(spark.createDataFrame(rows, "text string"))
+        assert [s.kind for s in plain.value.spans("a@b.org 123456789")] == [0]
+
+
 def test_strict_personal_data_equals_plain_patterns():
     draw = random.Random(3)
     for letters in ("ab1@.-+ ", "0123456789 -+.()", "a@b.c1é", "12.. "):
