@@ -7,13 +7,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from livedeck.functions.text import card_id_list
 from livedeck.operators import rounds as rounds_ops
 from livedeck.operators.graph import weighted_pagerank
 from livedeck.plans.reports import card_pair_cooccurrence
+from livedeck.runtime import Scratch
 from livedeck.sources.tables import events, read_table
 
 # ALS settings: factor rank, regularisation, iterations and the implicit-feedback weight.
@@ -62,16 +63,43 @@ def fit_pick_affinity(picks: DataFrame, rank: int = AFFINITY_RANK, seed: int = 7
     return als.fit(picks.withColumn("user", F.col("user_id").cast("int")))
 
 
+def number_viewers(picks: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(user_id, viewer)``: the viewers of ``picks``, numbered from 0 without gaps.
+
+    Each task numbers its own viewers; the sizes of earlier tasks' shares are added.
+    """
+    laid = scratch.store(picks.select("user_id").distinct().withColumn("at", F.monotonically_increasing_id()))
+    laid = laid.withColumn("share", F.shiftright("at", 33))
+    before = F.sum("count").over(Window.orderBy("share")) - F.col("count") - F.shiftleft("share", 33)
+    return laid.join(laid.groupBy("share").count().select("share", before.alias("shift")), "share").select(
+        "user_id", (F.col("at") + F.col("shift")).alias("viewer"))
+
+
+def pick_affinity_factors(picks: DataFrame) -> DataFrame:
+    """Latent factors of the viewers and cards of ``picks``: kind, id, factors; none without picks.
+
+    The model takes ids of 32 bits only, so it sees the viewers' numbers.
+    """
+    spark = picks.sparkSession
+    if picks.isEmpty():
+        return spark.createDataFrame([], "kind string, id bigint, factors array<float>")
+    with Scratch(spark, "pick-affinity") as scratch:
+        numbers = scratch.store(number_viewers(picks, scratch))
+        model = fit_pick_affinity(picks.join(numbers, "user_id").drop("user_id").withColumnRenamed("viewer", "user_id"))
+        viewers = model.userFactors.join(numbers, F.col("id") == F.col("viewer")).select(
+            F.lit("viewer").alias("kind"), F.col("user_id").alias("id"), F.col("features").alias("factors"))
+        cards = model.itemFactors.select(
+            F.lit("card").alias("kind"), F.col("id").cast("long").alias("id"), F.col("features").alias("factors"))
+        return scratch.keep(viewers.unionByName(cards))
+
+
 def viewer_pick_affinity_factors(spark: SparkSession, root: str) -> DataFrame:
     """Latent factors of viewers and cards learned from picks: kind, id, factors.
 
     The score of viewer u for card c is the dot product of their factors; higher means the
     viewer is more likely to pick the card.
     """
-    model = fit_pick_affinity(pick_counts(events(spark, root)))
-    viewers = model.userFactors.select(F.lit("viewer").alias("kind"), F.col("id").cast("long").alias("id"), "features")
-    cards = model.itemFactors.select(F.lit("card").alias("kind"), F.col("id").cast("long").alias("id"), "features")
-    return viewers.unionByName(cards).withColumnRenamed("features", "factors")
+    return pick_affinity_factors(pick_counts(events(spark, root)))
 
 
 def round_features(ev: DataFrame) -> DataFrame:

@@ -92,3 +92,13 @@ def test_classifier_learns_a_planted_outcome(spark, scratch_dir):
     scored = learning.outcome_pipeline().fit(train).transform(test)
     acc = scored.filter(F.col("prediction") == F.col("label")).count() / scored.count()
     assert acc > 0.95
+
+
+def test_viewers_with_long_ids_get_factors(spark):
+    # Viewers and picks made up for the test.
+    viewers = [2 ** 40 + 7 * i for i in range(30)]
+    picks = spark.createDataFrame([(v, c, 1.0) for v in viewers for c in (v % 5, v % 3 + 10)], "user_id long, card_id int, picks float")
+    found = learning.pick_affinity_factors(picks.repartition(5)).collect()
+    assert sorted(r.id for r in found if r.kind == "viewer") == viewers
+    assert {r.id for r in found if r.kind == "card"} == {r.card_id for r in picks.collect()}
+    assert learning.pick_affinity_factors(picks.limit(0)).isEmpty()
