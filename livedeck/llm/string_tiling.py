@@ -1,6 +1,6 @@
 """Benchmark decontamination by greedy string tiling.
 
-Texts are word sequences (runs of letters, digits and non-ASCII characters, A-Z lower-cased).
+Texts are word sequences (runs of letters, digits and non-ASCII characters, lower-cased).
 Documents and benchmark items that share a run of ``min_match`` words are joined on the hash of
 that run. For each such pair, the longest match of words that no tile covers yet becomes a
 tile, again and again, until no match of ``min_match`` words is left. The share of the item's
