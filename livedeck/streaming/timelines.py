@@ -40,6 +40,8 @@ def apply_batch(batch: DataFrame, batch_id: int, model: Callable[[DataFrame], Da
     batch = batch.select(*EVENT_COLUMNS).persist()
     try:
         if batch.isEmpty():
+            if not spark.catalog.tableExists(table):
+                write_bucketed(model(batch), table, buckets)
             return
         (batch.withColumn("key_bucket", key_bucket(buckets)).hint("rebalance", "key_bucket").write.mode("overwrite")
          .partitionBy("key_bucket").parquet(posixpath.join(store, f"batch_id={batch_id}")))
