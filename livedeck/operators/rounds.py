@@ -15,7 +15,8 @@ interval joins that define rounds into a grouping by end id:
    bucket) plus the minimum over later buckets from a small summary.
 2. Round starts, reshuffle counts and the last reshuffle come from aggregations by end id,
    which combine map-side, so one very long round is not one task's work.
-3. Events join their round's start on end id to keep those timed at or after it.
+3. Deals and picks join their round on end id to keep those timed at or after its start.
+   Rounds without a pick are known from the aggregation and added, not found by an outer join.
 """
 
 from __future__ import annotations
@@ -131,11 +132,12 @@ def rounds(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> D
     tagged = tag_round_ends(events, bucket_seconds)
     in_round = tagged.filter(F.col("end_event_id").isNotNull())
 
+    deal_id = F.when(F.col("message_type_id") == DEAL, F.col("event_id"))
     starts = (
-        in_round.filter(F.col("message_type_id") == DEAL)
+        in_round.filter(F.col("message_type_id").isin(DEAL, PICK))
         .groupBy("end_event_id")
         .agg(
-            F.min("event_id").alias("start_event_id"),
+            F.min(deal_id).alias("start_event_id"),
             F.min_by(
                 F.struct(
                     F.col(TS).alias("round_start"),
@@ -145,21 +147,19 @@ def rounds(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> D
                     F.col("round_end"),
                     F.col("outcome"),
                 ),
-                F.col("event_id"),
+                deal_id,
             ).alias("_s"),
+            F.max(F.when(F.col("message_type_id") == PICK, F.col(TS))).alias("_last_pick"),
         )
-        .select("end_event_id", "start_event_id", "_s.*")
+        .filter(F.col("start_event_id").isNotNull())
+        .select("end_event_id", "start_event_id", "_s.*", "_last_pick")
     )
 
-    members = (
-        in_round.filter(F.col("message_type_id").isin(DEAL, PICK))
-        .select("end_event_id", "event_id", "message_type_id", TS, "hand_shuffled_card_ids",
-                "match_end_card_ids", "selected_card_id")
-        .join(starts.select("end_event_id", "start_event_id", "round_start"), "end_event_id")
-        .filter(F.col(TS) >= F.col("round_start"))
-    )
     reshuffles = (
-        members.filter((F.col("message_type_id") == DEAL) & (F.col("event_id") != F.col("start_event_id")))
+        in_round.filter(F.col("message_type_id") == DEAL)
+        .select("end_event_id", "event_id", TS, "hand_shuffled_card_ids", "match_end_card_ids")
+        .join(starts.select("end_event_id", "start_event_id", "round_start"), "end_event_id")
+        .filter((F.col(TS) >= F.col("round_start")) & (F.col("event_id") != F.col("start_event_id")))
         .groupBy("end_event_id")
         .agg(
             F.count(F.lit(1)).alias("_n"),
@@ -173,15 +173,21 @@ def rounds(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> D
             ).alias("_last"),
         )
     )
-    picks = members.filter(F.col("message_type_id") == PICK).select(
-        "end_event_id", F.col("selected_card_id").alias("picked_card_id")
+    picks = in_round.filter(F.col("message_type_id") == PICK).select(
+        "end_event_id", F.col(TS).alias("_picked_at"), F.col("selected_card_id").alias("picked_card_id")
     )
 
+    # Adaptive execution splits a round of very many picks, as both sides of their inner join
+    # come straight from a shuffle: the rounds are read back, not aggregated in the same stage.
+    whole = materialize(starts.join(reshuffles, "end_event_id", "left"))
+    has_pick = F.coalesce(F.col("_last_pick") >= F.col("round_start"), F.lit(False))
+    picked = picks.join(whole.filter(has_pick), "end_event_id").filter(F.col("_picked_at") >= F.col("round_start"))
+    unpicked = whole.filter(~has_pick).withColumn("picked_card_id", F.lit(None).cast(picks.schema["picked_card_id"].dataType))
+
     count = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
     reshuffled = count > 0
     return (
-        starts.join(reshuffles, "end_event_id", "left")
-        .join(picks, "end_event_id", "left")
+        picked.drop("_picked_at").unionByName(unpicked)
         .select(
             "user_id",
             "game_id",

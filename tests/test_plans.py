@@ -3,11 +3,13 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from livedeck.operators import rounds as rounds_ops
 from livedeck.operators import sessions as session_ops
 from livedeck.plans import reports
 from livedeck.sources.tables import events
+from tests.builders import event, events_df
 
 
 def _plan(df):
@@ -62,3 +64,29 @@ def test_models_run_without_python_and_read_a_bucketed_layout(spark, sf, job):
         # events are not shuffled again after the layout is written.
         parents = _parents_of_layout_scans(plan)
         assert parents and "Exchange" not in parents, parents
+
+
+def test_a_round_with_most_picks_is_split(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+                "spark.sql.files.maxPartitionBytes": "20KB", "spark.sql.files.openCostInBytes": "1"}
+    small = [event(1000 * user + i, 10 * i, kind, user_id=user, selected_card_id=1) for user in range(2, 60) for i, kind in enumerate((0, 1, 2))]
+    picks = spark.range(100_000, 140_000).selectExpr(
+        "id AS event_id", "1L AS user_id", "id % 5000 + 1 AS later", "id AS card")
+    base = events_df(spark, [*small, event(1, 0), event(900_000, 6000, 2)])
+    sample = events_df(spark, [event(2, 1, 1)])
+    many = picks.join(sample.drop("event_id", "user_id"), how="left").withColumn(
+        "timestamp_utc", F.expr("timestamp_utc + make_interval(0, 0, 0, 0, 0, 0, later)")).withColumn(
+        "selected_card_id", F.expr("CAST(card % 100 AS SMALLINT)")).select(base.columns)
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = rounds_ops.rounds(base.unionByName(many), bucket_seconds=300)
+        assert len(found.collect()) == 40_000 + 58
+        assert "skew=true" in _plan(found)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
