@@ -37,6 +37,12 @@ BLOCKED_WORDS = ["ads", "adult", "adserver", "betting", "casino", "poker", "porn
 #: Largest cascade that is sent to the tasks; one byte holds about five listed keys.
 MAX_BYTES = 512 << 20
 
+#: Each level leaves about half of the keys to the next; more levels than this mean equal hashes.
+MAX_LEVELS = 100
+
+#: Up to this many rules are sent to the tasks that mark the keys; more are joined by a shuffle.
+MAX_BROADCAST_RULES = 100_000
+
 
 @dataclass
 class Level:
@@ -103,6 +109,8 @@ def build_cascade(universe: DataFrame, scratch: Scratch) -> list[Level]:
     rate = min(0.5, max(count, 1) / max(sides.get(False, 0), 1))
     while count:
         depth = len(cascade)
+        if depth == MAX_LEVELS:
+            raise ValueError("a listed and an unlisted key have the same hash; no cascade can tell them apart")
         side = universe.where(F.col("listed") == (depth % 2 == 0))
         level = _encode(side, depth, count, rate)
         cascade.append(level)
@@ -129,40 +137,62 @@ def path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None,
-               blocked_words: list[str] | None = None) -> DataFrame:
+def _known_rules(rules: DataFrame) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """Each rule's ``key`` (host and path together) with its ``action``, and the shapes of all rules.
+
+    A shape is a number of host labels and a path length. The driver reads only the shapes,
+    whose number is bounded by the longest rule, however many rules there are.
+    """
+    named = rules.select(
+        F.coalesce("action", F.lit("allow")).alias("action"), lower_ascii(F.coalesce("host", F.lit(""))).alias("host"),
+        F.coalesce("path", F.lit("")).alias("path"))
+    shapes = named.groupBy(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("length")).agg(
+        F.count("*").alias("rules")).collect()
+    keys = named.groupBy(F.concat("host", "path").alias("key")).agg(F.max("action").alias("action"))
+    if sum(r["rules"] for r in shapes) <= MAX_BROADCAST_RULES:
+        keys = F.broadcast(keys)
+    return keys, sorted((r["labels"], r["length"]) for r in shapes)
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame | None = None, blocked_words: list[str] | None = None) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for every row of ``pages`` (``page_id``, ``url``).
 
+    ``rules`` is a table of ``action`` (``allow`` or ``block``), ``host`` and ``path``, of any
+    length. A rule holds for its host and all subdomains where the url's path starts with its
+    path; an empty path holds for the whole host, so a list of blocked hosts is such a table.
     ``rule`` is the longest rule that fits, written host and path together, or null; ``verdict``
-    is its action. Without a rule, a host is blocked if one of its words (between dots and
-    hyphens) is in ``blocked_words`` and allowed otherwise. Null urls and urls without ``://``
-    have an empty host and path and fit no rule. Repeated rows give a row each.
+    is its action. A rule listed with both actions blocks. Without a rule, a host is blocked if
+    one of its words (between dots and hyphens) is in ``blocked_words`` and allowed otherwise.
+
+    Null urls and urls without ``://`` have an empty host and path and fit no rule of a host.
+    Repeated rows give a row each; empty tables give an empty result; other columns are ignored.
 
     Rules and blocked hosts are three cascades over all keys that the urls can be looked up by.
+    Only the distinct keys meet the rules in a join, while the cascades are built.
     """
-    rules = RULES if rules is None else rules
+    spark = pages.sparkSession
+    rules = spark.createDataFrame(RULES, "action string, host string, path string") if rules is None else rules
     words = BLOCKED_WORDS if blocked_words is None else blocked_words
-    labels = range(1, max((h.count(".") + 1 for _, h, _ in rules), default=0) + 1)
-    lengths = sorted({len(p) for _, _, p in rules})
+    known, shapes = _known_rules(rules)
     parts = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     # A path shorter than a rule's cannot fit it; its key would stand for another rule.
     rule_keys = F.array(*(
-        F.when(F.length("path") >= length, F.concat(F.substring_index("host", ".", -n), F.substring("path", 1, length)))
-        for n in labels for length in lengths))
-    keyed = parts.withColumn("keys", F.concat(F.array_compact(rule_keys), F.array("host")))
-    host_words = F.split("key", r"[.-]")
-    blocked = F.arrays_overlap(host_words, F.array(*map(F.lit, words))) if words else F.lit(False)
-
-    with Scratch(pages.sparkSession, "url-filter") as scratch:
+        F.when(F.length("path") >= length, F.concat(F.substring_index("host", ".", -labels), F.substring("path", 1, length)))
+        for labels, length in shapes)).cast("array<string>")
+    # No host or path holds a question mark: it tells the key of the host's words from a rule's.
+    keyed = parts.withColumn("keys", F.concat(F.array_compact(rule_keys), F.array(F.concat("host", F.lit("?")))))
+    of_host = F.col("key").endswith("?")
+    blocked = F.arrays_overlap(F.split("key", r"[.?-]"), F.array(*map(F.lit, words))) if words else F.lit(False)
+
+    with Scratch(spark, "url-filter") as scratch:
         universe = scratch.store(
-            keyed.select(F.explode("keys").alias("key")).distinct().select(
+            keyed.select(F.explode("keys").alias("key")).distinct().join(known, "key", "left").select(
                 F.xxhash64("key").alias("hash"),
-                *(F.col("key").isin([h + p for a, h, p in rules if a == action]).alias(action)
-                  for action in ("allow", "block")),
-                (~F.col("key").contains("/") & blocked).alias("host")))
+                *(F.coalesce(F.col("action") == action, F.lit(False)).alias(action) for action in ("allow", "block")),
+                (of_host & blocked).alias("host")))
         cascades = {name: build_cascade(universe.select(F.col("hash").alias("key"), F.col(name).alias("listed")), scratch)
                     for name in ("allow", "block", "host")}
-    filters = pages.sparkSession.sparkContext.broadcast(cascades)
+    filters = spark.sparkContext.broadcast(cascades)
 
     @F.arrow_udf("array<string>")
     def lists(hashes: pa.Array) -> pa.Array:

@@ -214,6 +214,32 @@ def test_urls_get_the_longest_rule_that_fits(spark):
     assert [(r.rule, r.verdict) for r in sorted(found, key=lambda r: r.page_id)] == list(urls.values())
 
 
+def test_a_long_table_of_rules_equals_a_lookup(spark):
+    # Hosts and paths made up for the test; every third host is listed, some with a path or both actions.
+    draw = random.Random(9)
+    rules = {(f"h{i}.example", draw.choice(["", "", "/a", "/a/b"])): draw.choice(["allow", "block"]) for i in range(0, 120_000, 3)}
+    table = [(action, *place) for place, action in rules.items()] + [("allow", "H7.example", ""), ("block", "h7.example", "")]
+    rules["h7.example", ""] = "block"
+    urls = [f"http://{draw.choice(['', 'www.', 'a.b.'])}h{draw.choice([7, draw.randrange(120_000)])}.example{draw.choice(['', '/', '/a', '/a/b/c', '/b?/a'])}"
+            for _ in range(3000)] + ["http://", "x", None, "http:////h7.example"]
+    found = url_filter.judge_urls(
+        spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"),
+        spark.createDataFrame(table, "action string, host string, path string"), []).collect()
+    for row in found:
+        labels = row.host.split(".")
+        fits = [(len(h + p), h + p, rules[h, p]) for n in range(len(labels)) for h in [".".join(labels[n:])]
+                for p in ("", "/a", "/a/b") if row.path.startswith(p) and (h, p) in rules]
+        assert (row.rule, row.verdict) == (max(fits)[1:] if fits else (None, "allow")), urls[row.page_id]
+    assert len(found) == len(urls) and len({r.verdict for r in found if r.rule}) == 2
+
+
+def test_no_rules_and_no_pages(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/")], "page_id int, url string")
+    none = spark.createDataFrame([], "action string, host string, path string")
+    assert [r.verdict for r in url_filter.judge_urls(pages, none, []).collect()] == ["allow"]
+    assert url_filter.judge_urls(pages.limit(0)).isEmpty()
+
+
 def test_quotes_order_a_conversation(spark):
     # Messages made up for the test.
     rows = [(1, "box", "user", "How are you?"), (2, "box", "assistant", "> how are you\nFine."),
