@@ -140,6 +140,38 @@ def test_strewn_license_words_are_no_license(spark):
     assert {r.doc_id: r.labels for r in found} == {1: "", 2: "mit"}
 
 
+def test_places_of_phrases_equal_a_plain_search(spark):
+    draw = random.Random(11)
+    vocabulary = ["mit", "license", "apache", "cc", "by", "gnu", "general", "public", "x"]
+    texts = [" ".join(draw.choices(vocabulary, k=draw.randint(0, 400))) + draw.choice(["", " gnu general public license"]) for _ in range(60)]
+    found = {r.doc_id: r for r in license_scan.scan_licenses(
+        spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)).collect()}
+    for i, text in enumerate(texts):
+        words, places, labels = text.split(), [], set()
+        for phrase, label in license_scan.PHRASES.items():
+            size = len(phrase.split())
+            at = [j for j in range(len(words)) if words[j:j + size] == phrase.split()]
+            places += at
+            labels |= {label} if at else set()
+        assert (found[i].n_base, found[i].first_word, found[i].last_word, found[i].base_labels) == (
+            len(places), min(places, default=None), max(places, default=None), ",".join(sorted(labels)))
+
+
+def test_a_whole_license_text_is_a_template(spark):
+    # A license text made up for the test, with words that repeat as in prose.
+    draw = random.Random(12)
+    words = [draw.choice(["of", "the", "to", "any", f"w{draw.randrange(600)}"]) for _ in range(1000)]
+    changed = [f"new{i}" if i % 60 == 7 else w for i, w in enumerate(words)]
+    changed[400:400] = [f"added{i}" for i in range(12)]
+    del changed[700:705]
+    shuffled = draw.sample(words, len(words))
+    texts = [" ".join(words), "before " * 300 + " ".join(changed), " ".join(words[:500]), " ".join(shuffled)]
+    found = license_scan.scan_licenses(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA),
+                                       templates={" ".join(words): "house"}).collect()
+    assert {r.doc_id: r.labels for r in found} == {0: "house", 1: "house", 2: "", 3: ""}
+    assert {r.doc_id: r.score for r in found}[0] == 1.0
+
+
 def test_a_language_of_one_repeated_text_is_learnt(spark):
     german, english = "der hund und die katze aus dem haus mit ihnen", "the cat and the dog of this house with them"
     rows = spark.createDataFrame([(german, "de")], "text string, lang string").withColumn(
