@@ -16,18 +16,24 @@ from livedeck.plans import (
     checks,
     concurrency,
     delivery,
+    erasure,
     estimates,
+    hands,
+    history,
     learning,
     loading,
     lookups,
     models,
+    nightly,
     refresh,
     reports,
     round_reports,
+    watching,
 )
 from livedeck.runtime import build_session
 
-MODULES = (models, loading, checks, delivery, refresh, reports, round_reports, estimates, concurrency, lookups, learning)
+MODULES = (models, loading, checks, delivery, refresh, nightly, reports, round_reports, watching, hands, history, erasure, estimates,
+           concurrency, lookups, learning)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
