@@ -2,10 +2,10 @@
 
 Strict patterns with their checks (address parts, check digits, numbers of digits) always count.
 Beyond them, generators with high recall propose number and key-like strings, which may
-overlap. Boosted trees judge each from its format and its surroundings; they learn from a
-sample of the texts themselves. Positives are values assigned to a credential name, and phone
-numbers that a strict pattern found, shown without the plus sign by which it did. A threshold per kind, set on held-out candidates for a wanted precision,
-decides which are added.
+overlap. Boosted trees judge each from its format and its surroundings; they learn from all
+candidates of the texts themselves. Positives are values assigned to a credential name, and phone
+numbers that a strict pattern found, shown without the plus sign by which it did. A threshold per
+kind, set on held-out candidates for a wanted precision, decides which are added.
 """
 
 from __future__ import annotations
@@ -20,15 +20,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from livedeck.llm.blocks import matrix
 from livedeck.llm.boosting import BoostedTrees
+from livedeck.runtime import Scratch
 
 #: Kinds of strict matches, in the order in which equal starts are listed; then the added kinds.
 KINDS = ["email", "ip", "card", "phone", "number", "secret"]
 STRICT = KINDS[:4]
 
-#: Texts that the trees learn from.
-MAX_TEXTS = 20_000
 PRECISION = 0.9
+#: Thresholds are multiples of one part in this many.
+SCORES = 1000
 
 _LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -145,22 +147,20 @@ class Detector(NamedTuple):
         proposed = [c for c in candidates(text) if not _overlaps(c, found)]
         if proposed:
             scores = self.trees.predict(np.array([features(text, c) for c in proposed], float))
-            ranked = sorted(zip(-scores, proposed, strict=True))
-            for score, span in ranked:
+            # Of equal scores the longest goes first, so that a credential is not cut to the digits that it begins with.
+            ranked = sorted(zip(-scores, [c.start - c.end for c in proposed], proposed, strict=True))
+            for score, _, span in ranked:
                 if -score >= self.thresholds.get(span.kind, 2.0) and not _overlaps(span, found):
                     found.append(span._replace(score=float(-score)))
         return sorted(found)
 
 
-def train_detector(texts: DataFrame, max_texts: int = MAX_TEXTS, precision: float = PRECISION) -> Broadcast:
-    """Fit trees and thresholds on about ``max_texts`` rows of ``text``, drawn by a hash of the text.
+def train_detector(texts: DataFrame, precision: float = PRECISION) -> Broadcast:
+    """Fit trees and thresholds on the candidates of every row of ``text``.
 
-    Spark proposes and describes the candidates; the driver gets those of the sample only. Repeated
-    candidates count once. Without any, in an empty table for example, only the strict patterns find something.
+    Repeated candidates count once; a third of them is held out for the thresholds. Without any, in
+    an empty table for example, only the strict patterns find something.
     """
-    texts = texts.select("text").where("text IS NOT NULL")
-    share = min(1.0, max_texts / max(texts.count(), 1))
-
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, kinds, labels = [], [], []
@@ -173,26 +173,38 @@ def train_detector(texts: DataFrame, max_texts: int = MAX_TEXTS, precision: floa
                 [pa.array(rows, pa.list_(pa.float64())), pa.array(kinds, pa.int64()), pa.array(labels, pa.bool_())],
                 ["features", "kind", "positive"])
 
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-    sample = drawn.mapInArrow(described, "features array<double>, kind long, positive boolean").distinct().toArrow()
-    kinds = sample["kind"].to_numpy()
-    labels = sample["positive"].to_numpy(zero_copy_only=False).astype(bool)
-    rows = np.array(sample["features"].to_pylist(), float).reshape(len(kinds), N_FEATURES)
-    order = np.lexsort((labels, *rows.T)) if len(kinds) else np.zeros(0, np.int64)
-    kinds, labels, rows = kinds[order], labels[order], rows[order]
-    held_out = np.arange(len(kinds)) % 3 == 0
-    trees = BoostedTrees().fit(rows[~held_out], labels[~held_out])
-    scores, thresholds = trees.predict(rows[held_out]), {}
-    for kind in np.unique(kinds[held_out]):
-        mine = kinds[held_out] == kind
-        ranked = np.argsort(-scores[mine], kind="stable")
-        right = np.cumsum(labels[held_out][mine][ranked]) / np.arange(1, mine.sum() + 1)
-        enough = np.flatnonzero(right >= precision)
-        if len(enough):
-            thresholds[int(kind)] = max(0.5, float(scores[mine][ranked[enough[-1]]]))
+    with Scratch(texts.sparkSession, "personal-data") as scratch:
+        examples = scratch.store(texts.select("text").where("text IS NOT NULL").mapInArrow(
+            described, "features array<double>, kind long, positive boolean").distinct())
+        held_out = F.pmod(F.xxhash64("features", "kind", "positive"), F.lit(3)) == 0
+        trees = BoostedTrees().fit(examples.where(~held_out))
+        thresholds = _thresholds(examples.where(held_out), trees, precision)
     return texts.sparkSession.sparkContext.broadcast(Detector(trees, thresholds))
 
 
+def _thresholds(examples: DataFrame, trees: BoostedTrees, precision: float) -> dict[int, float]:
+    """Per kind the least score from which on the wanted share of ``examples`` is personal."""
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                level = np.floor(trees.predict(matrix(batch.column("features"))) * SCORES).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([batch.column("kind"), pa.array(level), batch.column("positive")],
+                                                 ["kind", "level", "positive"])
+
+    counts = examples.mapInArrow(scored, "kind long, level long, positive boolean").groupBy("kind", "level").agg(
+        F.count_if("positive").alias("right"), F.count("*").alias("all")).collect()
+    thresholds = {}
+    for kind in {row.kind for row in counts}:
+        mine = sorted((row for row in counts if row.kind == kind), key=lambda row: -row.level)
+        right = total = 0
+        for row, below in zip(mine, [*(row.level for row in mine[1:]), 0], strict=True):
+            right, total = right + row.right, total + row["all"]
+            if right >= precision * total:
+                # Halfway to the next lower score that was seen.
+                thresholds[kind] = max(0.5, (row.level + below) / 2 / SCORES)
+    return thresholds
+
+
 def find_personal_data(text: Column, detector: Broadcast) -> Column:
     """``array<struct<kind, start, end, score, strict>>`` of a text, by start and kind.
 

@@ -196,6 +196,16 @@ def test_phone_numbers_without_a_plus_sign_are_learnt(spark):
         assert [s.kind for s in plain.value.spans("a@b.org 123456789")] == [0]
 
 
+def test_the_detector_learns_from_every_text(spark):
+    # Credentials made up for the test: a few texts among very many others.
+    draw = random.Random(5)
+    rare = [f'token = "{draw.getrandbits(160):040x}"' for _ in range(60)] + [f"chapter_{i}_of_the_long_story" for i in range(60)]
+    texts = spark.range(400_000).select(F.concat(F.lit("plain words "), "id").alias("text")).union(
+        spark.createDataFrame([(t,) for t in rare], "text string"))
+    found = personal_data.train_detector(texts).value
+    assert [s.kind for s in found.spans(f'token = "{draw.getrandbits(160):040x}"')] == [5]
+
+
 def test_strict_personal_data_equals_plain_patterns():
     draw = random.Random(3)
     for letters in ("ab1@.-+ ", "0123456789 -+.()", "a@b.c1é", "12.. "):
