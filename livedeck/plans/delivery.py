@@ -19,6 +19,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from livedeck.operators.staged_csv import merge_delivery, parse_event_lines
 from livedeck.runtime import state_dir
@@ -131,23 +132,30 @@ def delivery_event_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# File-by-file load that survives stops
+# Load in steps that survives stops
+
+# A load takes about this many steps however many files there are; a stop costs one step.
+LOAD_STEPS = 8
+
 
 def _file_folder(state: str, file_path: str) -> str:
-    safe = re.sub(r"[^A-Za-z0-9_.-]", "_", file_path)
+    safe = re.sub(r"[^A-Za-z0-9_.-]", "_", file_path)[:150]
     # The digest tells apart paths that look alike once their separators are replaced.
     return posixpath.join(state, "files", f"{safe}-{hashlib.sha256(file_path.encode()).hexdigest()[:16]}")
 
 
-_LEDGER = "file_path string, step long, fingerprint string"
+_LEDGER = "file_path string, step long, fingerprint string, loaded_with string"
 
 
-def _ledger(spark: SparkSession, state: str) -> dict[str, tuple[int, str | None]]:
-    """The last step and fingerprint of each file; no fingerprint if its rows do not count."""
+def _ledger(spark: SparkSession, state: str) -> dict[str, tuple[int, str | None, str | None]]:
+    """The last step and fingerprint of each file, and the name under which its rows are stored.
+
+    There is no fingerprint if its rows do not count, and no name for files stored alone.
+    """
     try:
         rows = spark.read.schema(_LEDGER).parquet(posixpath.join(state, "ledger")).groupBy("file_path").agg(
-            F.max(F.struct("step", "fingerprint")).alias("last")).collect()
-        return {r.file_path: (r["last"].step or 0, r["last"].fingerprint) for r in rows}
+            F.max(F.struct("step", "fingerprint", "loaded_with")).alias("last")).collect()
+        return {r.file_path: (r["last"].step or 0, r["last"].fingerprint, r["last"].loaded_with) for r in rows}
     except AnalysisException as exc:
         # The ledger folder appears with the first recorded file.
         if "PATH_NOT_FOUND" in str(exc):
@@ -155,7 +163,7 @@ def _ledger(spark: SparkSession, state: str) -> dict[str, tuple[int, str | None]
         raise
 
 
-def _record(spark: SparkSession, state: str, entries: list[tuple[str, int, str | None]]) -> None:
+def _record(spark: SparkSession, state: str, entries: list[tuple[str, int, str | None, str | None]]) -> None:
     spark.createDataFrame(entries, _LEDGER).coalesce(1).write.mode("append").parquet(posixpath.join(state, "ledger"))
 
 
@@ -167,45 +175,49 @@ def _fingerprints(lines: DataFrame) -> dict[str, str]:
 
 
 def load_staged_files(lines: DataFrame, state: str, stop_after_files: int | None = None) -> list[str]:
-    """Parse and store staged files one at a time, recording each in a durable ledger.
-
-    For each file not yet in the ledger, its parsed rows are written to a folder of its
-    own (overwriting any partial output of an interrupted attempt), and only then is the
-    file appended to the ledger with a fingerprint of its lines. A restart therefore skips
-    recorded files and redoes the one that was cut short, without duplicating rows. A file
-    whose lines have changed since is loaded again, and one that ``lines`` no longer holds stops
-    counting. Returns the files loaded by this call.
+    """Parse and store staged files in a few steps, recording each file in a durable ledger.
+
+    The files that are not yet in the ledger are dealt into LOAD_STEPS groups. The parsed rows of
+    a group are written to a folder of its own (overwriting any partial output of an interrupted
+    attempt), and only then are its files appended to the ledger, each with a fingerprint of its
+    lines. A restart therefore skips recorded files and redoes those that were cut short, without
+    duplicating rows. A file whose lines have changed since is loaded again, and one that ``lines``
+    no longer holds stops counting. Returns the files loaded by this call.
     ``stop_after_files`` ends the call early, as a stop would.
     """
     spark = lines.sparkSession
     ledger, files = _ledger(spark, state), _fingerprints(lines)
     # Withdrawn before their folders are touched, so a stop leaves no half-replaced file counted.
-    stale = [(f, step + 1, None) for f, (step, known) in ledger.items() if known is not None and files.get(f) != known]
+    stale = [(f, step + 1, None, None) for f, (step, known, _) in ledger.items() if known is not None and files.get(f) != known]
     if stale:
         _record(spark, state, stale)
-        ledger |= {f: (step, None) for f, step, _ in stale}
-    loaded = []
-    for file_path, fingerprint in files.items():
-        step, known = ledger.get(file_path, (0, None))
-        if known is not None:
-            continue
-        if stop_after_files is not None and len(loaded) >= stop_after_files:
-            break
-        parsed = parse_event_lines(lines.filter(F.col("file_path") == file_path))
-        parsed.write.mode("overwrite").parquet(_file_folder(state, file_path))
-        _record(spark, state, [(file_path, step + 1, fingerprint)])
-        loaded.append(file_path)
-    return loaded
+        ledger |= {f: (step, None, None) for f, step, _, _ in stale}
+    pending = [f for f in files if ledger.get(f, (0, None, None))[1] is None][:stop_after_files]
+    size = max(1, -(-len(pending) // LOAD_STEPS))
+    for first in range(0, len(pending), size):
+        group = pending[first:first + size]
+        # The same files make the same name, so only files that are not counted are overwritten.
+        name = "\n".join(group)
+        together = hashlib.sha256(name.encode()).hexdigest() if len(group) > 1 else None
+        parsed = parse_event_lines(lines.filter(F.col("file_path").isin(group)))
+        parsed.withColumn("loaded_with", F.lit(together).cast("string")).write.mode("overwrite").parquet(
+            _file_folder(state, together or name))
+        _record(spark, state, [(f, ledger.get(f, (0, None, None))[0] + 1, files[f], together) for f in group])
+    return pending
 
 
 def merge_loaded_files(stored: DataFrame, state: str) -> DataFrame:
     """The stored events with every ledger-recorded file merged in, last version winning."""
     spark = stored.sparkSession
-    done = sorted(f for f, (_, fingerprint) in _ledger(spark, state).items() if fingerprint is not None)
+    done = sorted((f, together or "") for f, (_, fingerprint, together) in _ledger(spark, state).items() if fingerprint is not None)
+    schema = parse_event_lines_schema(spark)
     if not done:
-        return merge_delivery(stored, spark.createDataFrame([], parse_event_lines_schema(spark)))
-    parsed = spark.read.parquet(*[_file_folder(state, f) for f in done])
-    return merge_delivery(stored, parsed)
+        return merge_delivery(stored, spark.createDataFrame([], schema))
+    folders = sorted({_file_folder(state, together or f) for f, together in done})
+    parsed = spark.read.schema(StructType([*schema.fields, StructField("loaded_with", StringType())])).parquet(*folders)
+    # A group's folder still holds the old rows of files that were loaded again since.
+    counted = spark.createDataFrame(done, "file_path string, loaded_with string")
+    return merge_delivery(stored, parsed.fillna("", ["loaded_with"]).join(counted, ["file_path", "loaded_with"], "left_semi"))
 
 
 def parse_event_lines_schema(spark: SparkSession):
@@ -215,7 +227,7 @@ def parse_event_lines_schema(spark: SparkSession):
 
 def resume_interrupted_stage_load(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE,
                                   state: str | None = None) -> DataFrame:
-    """Load the delivery file by file under a durable ledger, then publish the merged events.
+    """Load the delivery's files under a durable ledger, then publish the merged events.
 
     Run again after a stop, it continues where it stopped and ends with the same table as one
     uninterrupted merge. ``state`` defaults to a folder that follows from ``root`` and

@@ -141,6 +141,23 @@ def test_changed_and_removed_files_are_loaded_anew(spark, data_root, scratch_dir
         assert found.exceptAll(direct).isEmpty() and direct.exceptAll(found).isEmpty()
 
 
+def test_many_files_are_loaded_in_few_steps(spark, scratch_dir, monkeypatch):
+    # Staged lines made up for the test; one file is sent again with another card.
+    def staged(card):
+        rows = [(f"{i:02d}.csv", n, line) for i in range(20) for n, line in (
+            (1, "header"), (2, f"{i},1,pick,1,2024-01-01 00:00:00,,,{card if i == 3 else 1},,,,,,8,1"))]
+        return spark.createDataFrame(rows, "file_path string, line_number bigint, line string")
+
+    steps, record = [], delivery._record
+    monkeypatch.setattr(delivery, "_record", lambda *args: steps.append(1) or record(*args))
+    state = os.path.join(scratch_dir, "state")
+    assert len(delivery.load_staged_files(staged(5), state)) == 20 and len(steps) <= delivery.LOAD_STEPS
+    assert delivery.load_staged_files(staged(7), state) == ["03.csv"]
+    stored = spark.createDataFrame([], parse_event_lines(staged(5)).schema)
+    found = {r.event_id: r.selected_card_id for r in delivery.merge_loaded_files(stored, state).collect()}
+    assert found == {i: 7 if i == 3 else 1 for i in range(20)}
+
+
 def test_read_stage_lines_from_files(spark, scratch_dir):
     stage = os.path.join(scratch_dir, "stage")
     os.makedirs(os.path.join(stage, "a"))
