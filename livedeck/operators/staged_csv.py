@@ -65,7 +65,8 @@ def parse_lines(lines: DataFrame, schema: StructType, quoted: bool = True) -> Da
     ``parsed`` and the columns of ``schema``, all NULL when the line does not parse.
     """
     data = lines.filter(F.col("line_number") != 1)
-    data = data.withColumn("_fields", F.split(F.col("line"), FIELD_SEPARATOR if quoted else ",", -1))
+    data = _once(data, F.split(F.col("line"), FIELD_SEPARATOR if quoted else ",", -1), "_fields").select(
+        "file_path", "line_number", "_fields")
     typed_cols, checks = [], [F.size("_fields") == len(schema.fields)]
     for i, field in enumerate(schema.fields):
         raw = F.try_element_at(F.col("_fields"), F.lit(i + 1))
@@ -75,13 +76,23 @@ def parse_lines(lines: DataFrame, schema: StructType, quoted: bool = True) -> Da
     parsed = checks[0]
     for c in checks[1:]:
         parsed = parsed & c
-    out = data.select("file_path", "line_number", F.coalesce(parsed, F.lit(False)).alias("parsed"), *typed_cols)
+    row = F.when(F.coalesce(parsed, F.lit(False)), F.struct(*typed_cols))
+    out = _once(data, row, "_row")
     return out.select(
-        "file_path", "line_number", "parsed",
-        *[F.when(F.col("parsed"), F.col(c)).alias(c) for c in schema.names],
+        "file_path", "line_number", F.col("_row").isNotNull().alias("parsed"),
+        *[F.col("_row")[c].alias(c) for c in schema.names],
     )
 
 
+def _once(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """``df`` with ``value`` as a column that is worked out once per row.
+
+    An ordinary column is copied into each filter and column that uses it, so a line would be split
+    again for every field and every check of it. What an explode returns is not copied.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def parse_event_lines(lines: DataFrame) -> DataFrame:
     """Typed event rows from staged lines of the event feed."""
     return parse_lines(lines, EVENT_SCHEMA)

@@ -3,9 +3,10 @@
 from pyspark.sql import functions as F
 
 from livedeck.functions.text import card_id_list
-from livedeck.operators.staged_csv import parse_event_lines
+from livedeck.operators.staged_csv import merge_delivery, parse_event_lines
 from livedeck.plans.delivery import _file_folder
 from livedeck.schemas import EVENT_COLUMNS
+from tests.builders import events_df
 
 
 def _line(reason: str) -> str:
@@ -29,3 +30,10 @@ def test_files_with_look_alike_paths_have_folders_of_their_own():
 def test_pieces_of_any_white_space_are_dropped(spark):
     row = spark.createDataFrame([("1,\t, 2\n,",)], "ids string").select(card_id_list(F.col("ids")).alias("ids")).first()
     assert row.ids == [1, 2]
+
+
+def test_a_line_is_split_once_however_its_fields_are_used(spark):
+    lines = spark.createDataFrame([("a.csv", 2, "1")], "file_path string, line_number bigint, line string")
+    delivered = merge_delivery(events_df(spark, []), parse_event_lines(lines))
+    plan = delivered._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(line") == 1
