@@ -58,9 +58,16 @@ def delivery_changes(stored: DataFrame, parsed: DataFrame) -> tuple[DataFrame, D
     return winners, keys
 
 
-def _semi_on_keys(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    renamed = keys.select(*[F.col(c).alias(f"_k_{c}") for c in K])
-    return df.join(renamed, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in K], how)
+def _semi_on_keys(df: DataFrame, keys: DataFrame, how: str, time: str | None = None) -> DataFrame:
+    """Rows of ``df`` with (``left_semi``) or without (``left_anti``) one of ``keys``.
+
+    If ``keys`` have a ``settled`` time, only rows whose ``time`` is later than that of their key count.
+    """
+    renamed = keys.select(*[F.col(c).alias(f"_k_{c}") for c in keys.columns])
+    match = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in K]
+    if time and "settled" in keys.columns:
+        match.append(F.col("_k_settled").isNull() | (F.col(time) > F.col("_k_settled")))
+    return df.join(renamed, match, how)
 
 
 def touched_buckets(keys: DataFrame, buckets: int = KEY_BUCKETS) -> list[int]:
@@ -78,12 +85,15 @@ def write_bucketed(df: DataFrame, table: str, buckets: int = KEY_BUCKETS) -> Dat
 
 
 def refresh_buckets(spark: SparkSession, table: str, fresh_rows: DataFrame, keys: DataFrame,
-                    buckets: int = KEY_BUCKETS) -> DataFrame:
-    """Rewrite the buckets of ``keys``: stored rows of other keys plus ``fresh_rows`` of these keys."""
+                    buckets: int = KEY_BUCKETS, end: str | None = None) -> DataFrame:
+    """Rewrite the buckets of ``keys``: stored rows of other keys plus ``fresh_rows`` of these keys.
+
+    If ``keys`` have a ``settled`` time, their rows whose ``end`` is not later than it stay too.
+    """
     stored = spark.table(table)
     hit = touched_buckets(keys, buckets)
     # Bucket numbers as literals let the scan skip the other partitions.
-    carried = _semi_on_keys(stored.where(F.col("key_bucket").isin(hit)), keys, "left_anti")
+    carried = _semi_on_keys(stored.where(F.col("key_bucket").isin(hit)), keys, "left_anti", end)
     fresh = fresh_rows.withColumn("key_bucket", key_bucket(buckets))
     replace_buckets(carried.unionByName(fresh.select(*stored.columns)), table, "key_bucket", hit)
     return spark.table(table)

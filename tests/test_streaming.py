@@ -4,10 +4,14 @@ All events and staged lines here are made up for the tests.
 """
 
 import os
+import random
 import time
 
+import pytest
+
 from pyspark.sql import functions as F
 
+from livedeck.operators import rounds as rounds_ops
 from livedeck.operators import sessions as session_ops
 from livedeck.operators.staged_csv import merge_delivery, parse_event_lines
 from livedeck.schemas import EVENT_COLUMNS
@@ -78,3 +82,40 @@ def test_late_event_merges_sessions(spark, scratch_dir):
     got = spark.table(table).drop("key_bucket")
     assert got.count() == 1
     assert _same(got, session_ops.corrected_sessions(events_df(spark, early + late)))
+
+
+MODELS = {"sessions": (session_ops.corrected_sessions, timelines.sessions_settled),
+          "rounds": (rounds_ops.rounds, timelines.rounds_settled)}
+
+
+@pytest.mark.parametrize("name", MODELS)
+def test_batches_in_any_order_equal_the_model_of_all_events(spark, scratch_dir, name):
+    # Times hardly follow ids, some events come twice, and the last batch has the smallest ids.
+    model, settled = MODELS[name]
+    rng = random.Random(7)
+    events = [event(i, 60 * i + rng.randrange(-9000, 9000), rng.choice([0, 0, 1, 2, 3]), user_id=rng.choice([1, 1, 2, None]))
+              for i in range(100, 300)]
+    batches = [events[50:120], events[120:] + events[60:70], events[:50]]
+    for i, batch in enumerate(batches):
+        timelines.apply_batch(events_df(spark, batch), i, model, os.path.join(scratch_dir, "store"), f"any_order_{name}", settled(), 4)
+        spark.catalog.refreshTable(f"any_order_{name}")
+        seen = events_df(spark, [e for b in batches[:i + 1] for e in b])
+        assert _same(spark.table(f"any_order_{name}").drop("key_bucket"), model(seen))
+
+
+@pytest.mark.parametrize("name", MODELS)
+def test_a_batch_recomputes_only_what_it_can_change(spark, scratch_dir, name):
+    model, settled = MODELS[name]
+    fed = []
+
+    def counted(events):
+        fed.append(events.count())
+        return model(events)
+
+    early = [event(i, 4000 * i, 2 * (i % 2)) for i in range(40)]
+    late = [event(i, 4000 * i, 2 * (i % 2)) for i in range(40, 44)]
+    for i, batch in enumerate((early, late)):
+        timelines.apply_batch(events_df(spark, batch), i, counted, os.path.join(scratch_dir, "store"), f"settled_{name}", settled(), 4)
+    assert fed == [40, 4]
+    spark.catalog.refreshTable(f"settled_{name}")
+    assert _same(spark.table(f"settled_{name}").drop("key_bucket"), model(events_df(spark, early + late)))
