@@ -1,9 +1,7 @@
 """Audits of declared table rules that Spark's Parquet tables do not enforce.
 
 Every audit is an aggregation or an anti-join, so it runs distributed and returns only the
-violations or a per-column summary. Exact repeats of a row are collapsed first in a map-side
-combined aggregation that keeps their count, so a row delivered many times is not one
-task's work.
+violations or a per-column summary. Large tables are dealt by a key before their rows are compared.
 """
 
 from __future__ import annotations
@@ -16,6 +14,16 @@ from pyspark.sql import functions as F
 from livedeck.functions.text import char_length
 
 
+def dealt(df: DataFrame, *by: str) -> DataFrame:
+    """``df`` dealt by columns into all shuffle partitions, to compare rows that are equal in them.
+
+    Compared as they are read, the rows of a whole file block would lie in one task's memory, and
+    columns of ids unpack to many times their stored size. The number of partitions is given, as
+    small rows would otherwise be put together again until a task holds millions of them.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def counted_rows(df: DataFrame) -> DataFrame:
     """Distinct rows of ``df`` with ``_n``, the number of times each occurs."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
@@ -43,12 +51,11 @@ def key_violations(df: DataFrame, table_name: str, key: list[str]) -> DataFrame:
     """
     has_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key])
     return (
-        counted_rows(df)
-        .select(key_rendering(key).alias("key_value"), has_null.alias("_null"), "_n")
-        .groupBy("key_value")
-        .agg(F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"), F.max("_null").alias("_null"))
-        .filter(F.col("_null") | (F.col("rows") > 1))
-        .select(F.lit(table_name).alias("table_name"), "key_value", "rows", "distinct_rows")
+        counted_rows(dealt(df, *key))
+        .groupBy(*key)
+        .agg(F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        .filter(has_null | (F.col("rows") > 1))
+        .select(F.lit(table_name).alias("table_name"), key_rendering(key).alias("key_value"), "rows", "distinct_rows")
     )
 
 
