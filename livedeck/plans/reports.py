@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from livedeck import TIMELINE_KEY
 from livedeck.functions.text import normalize_reason
 from livedeck.functions.timefn import seconds_between, utc_date
+from livedeck.operators.audits import dealt
 from livedeck.sources.tables import GAME_TABLES, STAGED_TABLES, read_table
 
 K = list(TIMELINE_KEY)
@@ -345,12 +346,11 @@ FROM p LEFT JOIN cards c ON c.card_id = p.selected_card_id
 
 def hand_card_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Slots, deals and match-end slots per card over distinct hand rows."""
-    hands = read_table(spark, root, "card_hands").dropDuplicates()
-    freq = hands.groupBy("card_id").agg(
-        F.count(F.lit(1)).alias("slots"),
-        F.count_distinct("event_id").alias("deals"),
-        F.count(F.when(F.col("match_end_card"), 1)).alias("match_end_slots"),
-    )
+    hands = dealt(read_table(spark, root, "card_hands"), "event_id", "card_id").dropDuplicates()
+    in_deal = hands.groupBy("event_id", "card_id").agg(
+        F.count(F.lit(1)).alias("slots"), F.count(F.when(F.col("match_end_card"), 1)).alias("match_end_slots"))
+    freq = in_deal.groupBy("card_id").agg(
+        F.sum("slots").alias("slots"), F.count("event_id").alias("deals"), F.sum("match_end_slots").alias("match_end_slots"))
     cards = read_table(spark, root, "cards").select(
         F.col("card_id").cast("long").alias("card_id"), F.lit(True).alias("known_card")
     )

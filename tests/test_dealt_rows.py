@@ -1,6 +1,9 @@
 """Rows of large tables are dealt over all shuffle partitions before they are compared."""
 
+import os
+
 from livedeck.operators import audits
+from livedeck.plans import reports
 
 SLOTS = "card_position short, card_id long, event_id long, match_end_card boolean"
 
@@ -21,3 +24,11 @@ def test_key_violations(spark):
     found = audits.key_violations(_slots(spark), "card_hands", ["event_id", "card_id"])
     assert not _compared_as_read(found)
     assert {tuple(r) for r in found.collect()} == {("card_hands", "1|1", 3, 2), ("card_hands", "NULL|2", 1, 1)}
+
+
+def test_hand_card_frequency(spark, scratch_dir):
+    _slots(spark).write.parquet(os.path.join(scratch_dir, "card_hands.parquet"))
+    spark.createDataFrame([(1,)], "card_id short").write.parquet(os.path.join(scratch_dir, "cards.parquet"))
+    found = reports.hand_card_frequency(spark, scratch_dir)
+    assert not _compared_as_read(found)
+    assert {tuple(r) for r in found.collect()} == {(1, 2, 1, 1, True), (2, 2, 1, 1, False)}
