@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from livedeck.operators.audits import dealt
 from livedeck.operators.sessions import SESSION_GAP_SECONDS, K, corrected_sessions
 from livedeck.plans.models import VIEWING_SESSIONS_CORRECTED_SQL
 from livedeck.sources.tables import events
@@ -41,13 +42,21 @@ FROM days GROUP BY 1, 2
 """
 
 
+def hour_of(second: Column) -> Column:
+    return F.floor(second / COUNT_BUCKET_SECONDS)
+
+
+def by_hour(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with the ``hour`` of their ``second``, dealt by their keys and hour."""
+    return dealt(rows.withColumn("hour", hour_of(F.col("second"))), *keys, "hour")
+
+
 def running_total(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     """``rows`` with ``total``: the sum of ``value`` over the rows of their keys up to their ``second``.
 
-    Each row has a second of its own. Sums run within an hour, and the sums of earlier hours are
-    added from one row per hour, so a long timeline is many tasks' work.
+    Each row has a second of its own, and its ``hour``. Sums run within an hour, and the sums of
+    earlier hours are added from one row per hour, so a long timeline is many tasks' work.
     """
-    rows = rows.withColumn("hour", F.floor(F.col("second") / COUNT_BUCKET_SECONDS))
     hours = rows.groupBy(*keys, "hour").agg(F.sum(value).alias("in_hour")).select(
         *keys, "hour", (F.sum("in_hour").over(Window.partitionBy(*keys).orderBy("hour")) - F.col("in_hour")).alias("earlier"))
     within = F.sum(value).over(Window.partitionBy(*keys, "hour").orderBy("second"))
@@ -63,11 +72,15 @@ def distant_event_pairs(spark: SparkSession, root: str) -> DataFrame:
     tells how many partners an event has.
     """
     log = events(spark, root).dropna(subset=K)
-    last = corrected_sessions(log).groupBy(*K).agg(F.max("session_start").alias("last_start"))
-    tail = log.where("timestamp_utc IS NOT NULL").select(*K, "event_id", "timestamp_utc").distinct().join(last, K).where(
-        "timestamp_utc > last_start").groupBy(*K, F.unix_seconds("timestamp_utc").alias("second")).agg(F.count("*").alias("now"))
+    last = corrected_sessions(log).groupBy(*K).agg(F.max(F.struct("session_start", "session_end")).alias("last"))
+    # Sessions have no long gaps, so the last one has about as many hours as there are hours with events in it.
+    start, end = (hour_of(F.unix_seconds(f"last.session_{c}")) for c in ("start", "end"))
+    hours = last.select(*K, F.col("last.session_start").alias("last_start"), F.explode(F.sequence(start, end)).alias("hour"))
+    timed = log.where("timestamp_utc IS NOT NULL").select(*K, "event_id", "timestamp_utc", F.unix_seconds("timestamp_utc").alias("second"))
+    tail = by_hour(timed, K).distinct().join(hours, [*K, "hour"]).where("timestamp_utc > last_start").groupBy(
+        *K, "hour", "second").agg(F.count("*").alias("now")).drop("hour")
     entries = tail.withColumn("second", F.col("second") + SESSION_GAP_SECONDS + 1).withColumnRenamed("now", "distant")
-    seconds = tail.unionByName(entries, allowMissingColumns=True).groupBy(*K, "second").agg(
+    seconds = by_hour(tail.unionByName(entries, allowMissingColumns=True), K).groupBy(*K, "hour", "second").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("now", "distant")])
     return running_total(seconds, K, "distant").groupBy(*K).agg(
         F.sum("now").alias("tail_events"), F.sum(F.col("now") * F.col("total")).alias("distant_pairs"))
@@ -98,8 +111,8 @@ def parallel_watch_time(spark: SparkSession, root: str) -> DataFrame:
     total = sessions.groupBy("user_id").agg(F.sum("duration_seconds").alias("session_seconds"))
     turns = F.explode(F.array(*[F.struct(F.unix_seconds(c).alias("second"), F.lit(n).alias("change"))
                                 for c, n in (("session_start", 1), ("session_end", -1))]))
-    changes = sessions.where("duration_seconds > 0").select("user_id", turns.alias("turn")).groupBy("user_id", "turn.second").agg(
-        F.sum("turn.change").alias("change"))
+    changed = sessions.where("duration_seconds > 0").select("user_id", turns.alias("turn")).select("user_id", "turn.*")
+    changes = by_hour(changed, ["user_id"]).groupBy("user_id", "hour", "second").agg(F.sum("change").alias("change"))
     running = running_total(changes, ["user_id"], "change")
 
     def seconds_with(least: int) -> F.Column:

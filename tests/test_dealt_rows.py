@@ -3,7 +3,7 @@
 import os
 
 from livedeck.operators import audits
-from livedeck.plans import reports
+from livedeck.plans import reports, watching
 
 SLOTS = "card_position short, card_id long, event_id long, match_end_card boolean"
 
@@ -32,3 +32,11 @@ def test_hand_card_frequency(spark, scratch_dir):
     found = reports.hand_card_frequency(spark, scratch_dir)
     assert not _compared_as_read(found)
     assert {tuple(r) for r in found.collect()} == {(1, 2, 1, 1, True), (2, 2, 1, 1, False)}
+
+
+def test_running_total(spark):
+    keys = ["user_id"]
+    rows = spark.createDataFrame([(1, 10, 1), (1, 4000, 2), (1, 4001, 3), (2, 5, 4)], "user_id long, second long, n long")
+    dealt = watching.by_hour(rows, keys)
+    assert dealt.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {(r.second, r.total) for r in watching.running_total(dealt, keys, "n").collect()} == {(10, 1), (4000, 3), (4001, 6), (5, 4)}
