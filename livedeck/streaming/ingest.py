@@ -1,35 +1,29 @@
 """Continuous ingest of staged event files: parse each new file and upsert its events.
 
-The event table is stored partitioned by ``id_bucket``, a hash of event_id. Each
-micro-batch parses its new files, sets aside lines that do not parse, keeps the last
-version of each event id in the batch (by file path, then line number) and rewrites only the
-id buckets it touches: stored rows of other ids are carried over, the batch's versions
-replace the rest, and each bucket is switched to its new files in one step. Files are taken one micro-batch at a time in arrival
-order, and the query's checkpoint records which files were processed, so after a restart
-no file is applied twice and none is skipped; replaying a batch gives the same table.
+The event table is a view of two stored tables: the events it started from, and the changes
+that arrived since. Each micro-batch parses its new files, sets aside lines that do not parse, and
+adds the last version of each event id in the batch (by file path, then line number) to the
+changes. So a batch writes as much as it brings, however large the table is. The view has the last
+version of each changed id, and all other events as they were. Files are taken one micro-batch at
+a time in arrival order, and the query's checkpoint records which files were processed, so after a
+restart no file is applied twice and none is skipped; a batch that is replayed replaces its own changes.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from livedeck.operators.audits import dealt
 from livedeck.operators.staged_csv import merge_delivery, parse_event_lines
 from livedeck.runtime import Scratch
 from livedeck.schemas import EVENT_COLUMNS
 from livedeck.sources.stage import number_lines, relative_path
-from livedeck.storage import replace_buckets, save_table
-
-# Number of event-id buckets of the ingested event table: the unit one batch rewrites.
-ID_BUCKETS = 256
-
-
-def id_bucket(buckets: int = ID_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(F.col("event_id")), F.lit(buckets)).cast("int")
-
+from livedeck.storage import save_table
 
 def stage_file_stream(spark: SparkSession, stage: str, glob: str = "", files_per_batch: int = 1) -> DataFrame:
     """New files under ``stage`` at any depth (below those that match ``glob``) as a stream of lines.
@@ -44,18 +38,34 @@ def stage_file_stream(spark: SparkSession, stage: str, glob: str = "", files_per
         F.col("_metadata.file_block_start").alias("block"), "value")
 
 
-def start_event_table(stored: DataFrame, table: str, buckets: int = ID_BUCKETS) -> None:
-    """Create the ingested event table from the stored events, each exact repeat once."""
-    rows = stored.select(*EVENT_COLUMNS).dropDuplicates().withColumn("id_bucket", id_bucket(buckets))
-    rows = rows.hint("rebalance", "id_bucket")
-    save_table(rows.write.mode("overwrite").format("parquet").partitionBy("id_bucket"), stored.sparkSession, table)
-
+def start_event_table(stored: DataFrame, table: str) -> None:
+    """Create the ingested event table ``table`` from the stored events, each exact repeat once.
 
-def upsert_batch(lines: DataFrame, batch_id: int, table: str, quarantine: str, buckets: int = ID_BUCKETS) -> None:
+    The stored events are bucketed by id, so that reading the table does not shuffle them. When many
+    changes have gathered, a new table started from this one holds them as stored events.
+    """
+    spark, columns = stored.sparkSession, ", ".join(EVENT_COLUMNS)
+    rows = dealt(stored.select(*EVENT_COLUMNS), "event_id").dropDuplicates()
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    save_table(rows.write.mode("overwrite").format("parquet").bucketBy(buckets, "event_id"), spark, f"{table}_stored")
+    none = stored.select(*EVENT_COLUMNS).limit(0).withColumns({
+        "applied": F.current_timestamp(), "feed": F.lit(""), "batch_id": F.lit(0).cast("long")})
+    save_table(none.write.mode("overwrite").format("parquet").partitionBy("feed", "batch_id"), spark, f"{table}_changes")
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {table} AS
+        SELECT {columns} FROM {table}_stored AS s
+        WHERE NOT EXISTS (SELECT 1 FROM {table}_changes AS c WHERE c.event_id = s.event_id)
+          AND (event_id IS NOT NULL OR (SELECT COUNT(*) FROM {table}_changes WHERE event_id IS NULL) = 0)
+        UNION ALL
+        SELECT event.* FROM (SELECT max_by(struct({columns}), struct(applied, batch_id)) AS event
+                             FROM {table}_changes GROUP BY event_id)""")
+
+
+def upsert_batch(lines: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
     """Parse one batch of staged lines, quarantine bad ones and upsert the rest by event_id.
 
     ``lines`` are rows of ``stage_file_stream``. An event without an id replaces the stored one
-    without an id.
+    without an id. A batch is known by its number and its feed's folder ``quarantine``.
     """
     spark = lines.sparkSession
     with Scratch(spark, "ingest") as scratch:
@@ -67,14 +77,10 @@ def upsert_batch(lines: DataFrame, batch_id: int, table: str, quarantine: str, b
         rejected.join(lines, ["file_path", "line_number"]).write.mode("overwrite").parquet(
             posixpath.join(quarantine, f"batch_id={batch_id}")
         )
-        empty = spark.table(table).limit(0).drop("id_bucket")
-        winners = scratch.store(merge_delivery(empty, parsed).withColumn("id_bucket", id_bucket(buckets)))
-        hit = sorted(r.id_bucket for r in winners.select("id_bucket").distinct().collect())
-        stored = spark.table(table)
-        # Bucket numbers as literals let the scan skip the other partitions.
-        carried = stored.where(F.col("id_bucket").isin(hit)).join(
-            winners.select(F.col("event_id").alias("new_id")), F.col("event_id").eqNullSafe(F.col("new_id")), "left_anti")
-        replace_buckets(carried.select(*stored.columns).unionByName(winners.select(*stored.columns)), table, "id_bucket", hit)
+        winners = merge_delivery(parsed.select(*EVENT_COLUMNS).limit(0), parsed)
+        feed = uuid.uuid5(uuid.NAMESPACE_URL, quarantine).hex
+        spark.sql(f"INSERT OVERWRITE {table}_changes PARTITION (feed = '{feed}', batch_id = {batch_id}) "
+                  "SELECT *, current_timestamp() FROM {winners}", winners=winners)
 
 
 def ingest(stream: DataFrame, table: str, quarantine: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -67,6 +67,22 @@ def test_ingest_resumes_after_stop(spark, scratch_dir):
     assert spark.read.parquet(quarantine).count() == 1
 
 
+def test_ingest_writes_only_what_a_batch_brings(spark, scratch_dir):
+    # Staged lines made up for the test; the second feed numbers its batches from zero again.
+    ingest.start_event_table(events_df(spark, [event(i, i) for i in range(1, 2001)] + [event(None, 0)]), "ingest_size_test")
+    written = spark.table("ingest_size_test_stored").inputFiles()
+    for feed, eid, reason in (("a", 7, "first"), ("b", 7, "second"), ("b", "", "no id")):
+        lines = [(f"{feed}.csv", 0, HEADER), (f"{feed}.csv", 0, _line(eid, 1, 2, "2024-01-01 00:01:00", reason))]
+        batch = spark.createDataFrame(lines, "file_path string, block long, value string").coalesce(1)
+        ingest.upsert_batch(batch, int(eid == ""), "ingest_size_test", os.path.join(scratch_dir, feed))
+    spark.catalog.refreshTable("ingest_size_test")
+    got = spark.table("ingest_size_test")
+    assert {(r.event_id, r.reason) for r in got.where("reason IS NOT NULL").collect()} == {(7, "second"), (None, "no id")}
+    assert got.count() == 2001
+    assert spark.table("ingest_size_test_stored").inputFiles() == written
+    assert spark.table("ingest_size_test_changes").count() == 3
+
+
 def test_late_event_merges_sessions(spark, scratch_dir):
     feed = os.path.join(scratch_dir, "feed")
     early = [event(1, 0), event(2, 600), event(3, 4000)]
