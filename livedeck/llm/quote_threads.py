@@ -7,7 +7,8 @@ passages propose parents, and the one that agrees with most of the quoted text i
 Following parents gives each message its conversation and place in it.
 
 Thousands may have written the same short text. Its writers and those who quote it are then
-never paired: each quote gets the latest writer before it, from one pass in order of the ids.
+never paired: messages are told apart by their sets of such passages, and each quote gets the
+latest message before it of the set that agrees most, from one pass in order of the ids.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from livedeck.runtime import Scratch
 
 _MARKS = r"^(?:[ \t]*>)+[ \t]?"
-#: Of a passage with more writers than this, only the latest before each quote is a candidate.
+#: Messages that share only passages with more holders than this are compared by their sets of them.
 MANY_WRITERS = 50
 
 
@@ -96,30 +97,66 @@ def _parents_of_whole_quotes(parsed: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _parents_of_cut_quotes(replies: DataFrame, parsed: DataFrame, scratch: Scratch) -> DataFrame:
-    """``(message_id, parent_id)`` by the passages that ``replies`` share with earlier messages."""
-    def keys(messages: DataFrame, levels: str) -> DataFrame:
-        """Each passage alone, and together with the whole level below it."""
-        below = F.filter("blocks", lambda x: x.level == F.col("p.level") + 1)
-        return messages.select("message_id", "folder", "blocks", F.explode("passages").alias("p")).where(levels).select(
-            "message_id", F.col("p.level").alias("level"), F.explode(F.array_distinct(F.array(
-                F.xxhash64("folder", "p.hash"), F.xxhash64("folder", "p.hash", F.get(below, F.lit(0)).hash)))).alias("key"))
-
-    asked = scratch.store(keys(replies, "p.level > 0").distinct())
-    written = scratch.store(keys(parsed, "p.level = 0").join(asked.select("key").distinct(), "key", "left_semi").distinct())
-    many = written.groupBy("key").count().where(F.col("count") > MANY_WRITERS).select("key")
+    """``(message_id, parent_id)`` by the passages that ``replies`` share with earlier messages.
+
+    A candidate wrote a passage itself that the reply quotes. Those that share a passage of few
+    holders are compared one by one. What all others share are passages of many holders only, and
+    these are compared by their sets of such passages.
+    """
+    def keys(messages: DataFrame, passages: Column) -> DataFrame:
+        """Each passage with its level, as ``key``; ``own`` if the candidate wrote it itself."""
+        return messages.select("message_id", "level", "folder", F.explode(passages).alias("p")).select(
+            "message_id", "level", F.struct(F.xxhash64("folder", "p.level", "p.hash").alias("key"), (F.col("p.level") == 0).alias("own"),
+                                            "p.weight").alias("p")).withColumn("key", F.col("p.key")).distinct()
+
+    levels = F.array_distinct(F.transform(F.filter("passages", lambda x: x.level > 0), lambda x: x.level))
+    asked = scratch.store(keys(replies.withColumn("level", F.explode(levels)), _raised(F.col("passages"), F.col("level"))))
+    written = scratch.store(keys(parsed.withColumn("level", F.lit(0)), F.col("passages")).join(
+        asked.select("key").distinct(), "key", "left_semi"))
+    many = scratch.store(written.groupBy("key").count().where(F.col("count") > MANY_WRITERS).select("key"))
     few = asked.join(many, "key", "left_anti").join(
-        written.join(many, "key", "left_anti").select("key", F.col("message_id").alias("author")), "key").where("author < message_id")
-    latest = _latest_before(asked.join(many, "key", "left_semi").select("key", "message_id").distinct(),
-                            written.join(many, "key", "left_semi"), scratch).join(asked, ["key", "message_id"])
-    candidates = few.select("message_id", "level", "author").union(latest.select("message_id", "level", "author")).distinct()
+        written.join(many, "key", "left_anti").select("key", F.col("message_id").alias("author")), "key").where(
+        "author < message_id").select("message_id", "level", "author").distinct()
     shared = F.array_intersect(_raised(F.col("passages"), F.col("level")), F.col("theirs"))
-    return (
-        candidates.join(replies.select("message_id", "passages"), "message_id")
+    compared = (
+        few.join(replies.select("message_id", "passages"), "message_id")
         .join(parsed.select(F.col("message_id").alias("author"), F.col("passages").alias("theirs")), "author")
-        .withColumn("agrees", F.aggregate(shared, F.lit(0).cast("long"), lambda total, x: total + x.weight))
-        .groupBy("message_id").agg(F.max(F.struct("agrees", -F.col("level"), "author")).alias("best"))
-        .select("message_id", F.col("best.author").alias("parent_id"))
+        .withColumn("shared", shared).where(F.exists("shared", lambda x: x.level == 0))
+        .select("message_id", "level", "author", _weight("shared").alias("agrees"))
     )
+    return compared.unionByName(_latest_by_common_passages(
+        asked.join(many, "key", "left_semi"), written.join(many, "key", "left_semi"), scratch)).groupBy("message_id").agg(
+        F.max(F.struct("agrees", -F.col("level"), "author")).alias("best")).select("message_id", F.col("best.author").alias("parent_id"))
+
+
+def _weight(passages: str) -> Column:
+    return F.aggregate(passages, F.lit(0).cast("long"), lambda total, x: total + x.weight)
+
+
+def _latest_by_common_passages(asked: DataFrame, written: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(message_id, level, author, agrees)``: for all that a reply may share, the latest before it that holds it.
+
+    Messages with the same set of passages are alike but for their ids. So sets are paired, not
+    messages, and what two sets have in common is looked up once for all messages that hold it.
+    A message that holds more than that is found by the larger common set as well.
+    """
+    def sets(rows: DataFrame, name: str) -> DataFrame:
+        return scratch.store(rows.groupBy("message_id", "level").agg(F.sort_array(F.collect_set("p")).alias(name)))
+
+    def by_own(kinds: DataFrame, name: str) -> DataFrame:
+        """Each set once per passage in it that a candidate must have written itself."""
+        return kinds.select(name).distinct().select(name, F.explode(F.filter(name, lambda x: x.own)).alias("own"))
+
+    wanted, held = sets(asked, "wanted"), sets(written, "held")
+    common = scratch.store(by_own(wanted, "wanted").join(by_own(held, "held"), "own").select(
+        "wanted", F.array_intersect("wanted", "held").alias("common")).distinct())
+    holders = by_own(common, "common").join(by_own(held, "held"), "own").where(
+        F.size(F.array_except("common", "held")) == 0).select("held", "common").distinct()
+    key = F.xxhash64("common").alias("key")
+    looked_up = scratch.store(wanted.join(common, "wanted").select("message_id", "level", key, _weight("common").alias("agrees")))
+    latest = _latest_before(looked_up.select("key", "message_id").distinct(),
+                            held.join(holders, "held").select(key, "message_id"), scratch)
+    return looked_up.join(latest, ["key", "message_id"]).select("message_id", "level", "author", "agrees")
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:

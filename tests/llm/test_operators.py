@@ -316,6 +316,13 @@ def test_cut_quotes_find_the_message_that_agrees_most(spark):
     assert _parents(spark, [*texts[:2], *many, texts[3]])[62] == 1
 
 
+def test_cut_quotes_of_common_lines_find_the_one_message_that_has_them_all(spark):
+    # Messages made up for the test: each line has over 60 writers, but only message 5 wrote both.
+    texts = ["Kind regards", "Best wishes"] * 70
+    texts[5] = "Kind regards\nSee below\nBest wishes"
+    assert _parents(spark, [*texts, "> Kind regards\n> Best wishes\nThanks."])[140] == 5
+
+
 @pytest.mark.parametrize("operator", [
     near_duplicates, license_scan.scan_licenses,
     lambda d: resampling.resample(d, d, 0.5), lambda d: string_tiling.contaminated(d, d.select(F.col("doc_id").alias("item_id"), "text"))])
