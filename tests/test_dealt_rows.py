@@ -3,7 +3,7 @@
 import os
 
 from livedeck.operators import audits
-from livedeck.plans import reports, watching
+from livedeck.plans import loading, reports, watching
 
 SLOTS = "card_position short, card_id long, event_id long, match_end_card boolean"
 
@@ -26,6 +26,10 @@ def test_key_violations(spark):
     assert {tuple(r) for r in found.collect()} == {("card_hands", "1|1", 3, 2), ("card_hands", "NULL|2", 1, 1)}
 
 
+def test_keys_checked_before_a_load(spark):
+    assert not _compared_as_read(loading._violations("card_hands", _slots(spark), {}))
+
+
 def test_hand_card_frequency(spark, scratch_dir):
     _slots(spark).write.parquet(os.path.join(scratch_dir, "card_hands.parquet"))
     spark.createDataFrame([(1,)], "card_id short").write.parquet(os.path.join(scratch_dir, "cards.parquet"))
