@@ -12,9 +12,10 @@ in [start, end] has f = end, so rounds never overlap, and tagging each event wit
 interval joins that define rounds into a grouping by end id:
 
 1. ``tag_round_ends`` computes f for every event: a running minimum in each (K, time
-   bucket) plus the minimum over later buckets from a small summary.
-2. Round starts, reshuffle counts and the last reshuffle come from aggregations by end id,
-   which combine map-side, so one very long round is not one task's work.
+   bucket) that starts from the minimum over later buckets, taken from a small summary.
+2. Round starts come from an aggregation of numbers by end id, which combines map-side, so one
+   very long round is not one task's work. The deals then join their start once, for the hands
+   and reshuffles. An end is an event of its own round, so its time and outcome come along.
 3. Deals and picks join their round on end id to keep those timed at or after its start.
    Rounds without a pick are known from the aggregation and added, not found by an outer join.
 """
@@ -30,10 +31,9 @@ from livedeck.operators.timeline import (
     DEFAULT_BUCKET_SECONDS,
     PART_COLS,
     across_buckets,
-    attach_summary,
     in_bucket,
     materialize,
-    with_layout,
+    with_parts,
 )
 
 DEAL = 0
@@ -42,6 +42,11 @@ TERMINALS = (2, 3, 4, 5, 6)
 WON = (2, 4)
 LOST = (3, 5)
 
+# Stands for the id of a terminal without one, which comes before all others.
+NO_ID = -(1 << 63)
+# Later than the time of any event, in microseconds.
+AFTER_ALL = (1 << 63) - 1
+
 TS = "timestamp_utc"
 K = list(TIMELINE_KEY)
 
@@ -56,52 +61,37 @@ def is_terminal(type_col: Column) -> Column:
 
 
 def round_events(events: DataFrame) -> DataFrame:
-    """Distinct events that can take part in a round: full key, a time and a round type."""
-    return (
-        events.filter(
-            F.col("user_id").isNotNull()
-            & F.col("season_id").isNotNull()
-            & F.col("game_id").isNotNull()
-            & F.col(TS).isNotNull()
-            & F.col("message_type_id").between(DEAL, TERMINALS[-1])
-        )
-        .select(*_EVENT_COLS)
-        .dropDuplicates()
-    )
+    """Events that can take part in a round, repeats included: full key, a time and a round type."""
+    return events.filter(
+        F.col("user_id").isNotNull()
+        & F.col("season_id").isNotNull()
+        & F.col("game_id").isNotNull()
+        & F.col(TS).isNotNull()
+        & F.col("message_type_id").between(DEAL, TERMINALS[-1])
+    ).select(*_EVENT_COLS)
 
 
 def tag_round_ends(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                    checkpoint: bool = True) -> DataFrame:
-    """Round events with their round end: the terminal of K with the smallest id timed at or after them.
+    """Distinct round events with ``end_event_id``: the smallest id of K's terminals timed at or after them.
 
-    Adds ``end_event_id`` and, from the same terminal, ``round_end`` (its time) and
-    ``outcome`` (its message type). The minimum runs over structs led by the terminal's
-    id, so the end's details travel with it and need no lookup join. By default the result
-    is checkpointed, for callers that read it more than once (rounds, orphan terminals).
+    ``events`` are read twice. The first pass reads a few numbers of each and leaves the smallest
+    terminal of each (K, bucket). What later buckets have of it enters a bucket as one more row
+    after all others, so that the second pass shuffles and sorts the events once. By default the
+    result is checkpointed, for callers that read it more than once (rounds, orphan terminals).
     """
-    lay = with_layout(round_events(events), TS, bucket_seconds)
-    terminal = F.when(
-        is_terminal(F.col("message_type_id")),
-        F.struct(F.col("event_id").alias("id"), F.col(TS).alias("ts"), F.col("message_type").alias("outcome")),
-    )
+    laid = with_parts(round_events(events), TS, bucket_seconds).withColumn(
+        "_terminal", F.when(is_terminal(F.col("message_type_id")), F.coalesce("event_id", F.lit(NO_ID))))
+    later = F.min("_first").over(across_buckets(F.col("_tb").desc()).rowsBetween(Window.unboundedPreceding, -1))
+    carried = laid.groupBy(*PART_COLS).agg(F.min("_terminal").alias("_first")).select(
+        *PART_COLS, F.lit(AFTER_ALL).alias("_us"), later.alias("_terminal")).where("_terminal IS NOT NULL")
+    # Repeats of an event share its bucket, so they are found without a shuffle of their own.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = laid.unionByName(carried, allowMissingColumns=True).repartition(tasks, *PART_COLS).dropDuplicates()
     at_or_after = in_bucket(F.col("_us").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    lay = lay.withColumn("_local_end", F.min(terminal).over(at_or_after))
-    summary = (
-        lay.groupBy(*PART_COLS)
-        .agg(F.min(terminal).alias("_btmin"))
-        .withColumn(
-            "_later_end",
-            F.min("_btmin").over(across_buckets(F.col("_tb").desc()).rowsBetween(Window.unboundedPreceding, -1)),
-        )
-        .select(*PART_COLS, "_later_end")
-    )
-    end = F.least(F.col("_local_end"), F.col("_later_end"))
-    tagged = attach_summary(lay, summary).select(
-        *_EVENT_COLS,
-        end["id"].alias("end_event_id"),
-        end["ts"].alias("round_end"),
-        end["outcome"].alias("outcome"),
-    )
+    end = F.min("_terminal").over(at_or_after)
+    tagged = rows.withColumn("_end", end).where(F.col(TS).isNotNull()).select(
+        *_EVENT_COLS, F.when(F.col("_end") != NO_ID, F.col("_end")).alias("end_event_id"))
     return materialize(tagged) if checkpoint else tagged
 
 
@@ -132,46 +122,38 @@ def rounds(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> D
     tagged = tag_round_ends(events, bucket_seconds)
     in_round = tagged.filter(F.col("end_event_id").isNotNull())
 
-    deal_id = F.when(F.col("message_type_id") == DEAL, F.col("event_id"))
+    is_deal, is_end = F.col("message_type_id") == DEAL, F.col("event_id") == F.col("end_event_id")
+    deal_id = F.when(is_deal, F.col("event_id"))
     starts = (
-        in_round.filter(F.col("message_type_id").isin(DEAL, PICK))
-        .groupBy("end_event_id")
+        in_round.groupBy("end_event_id")
         .agg(
             F.min(deal_id).alias("start_event_id"),
-            F.min_by(
-                F.struct(
-                    F.col(TS).alias("round_start"),
-                    *[F.col(c) for c in K],
-                    F.col("hand_shuffled_card_ids").alias("first_hand"),
-                    F.col("match_end_card_ids").alias("first_special_hand"),
-                    F.col("round_end"),
-                    F.col("outcome"),
-                ),
-                deal_id,
-            ).alias("_s"),
+            F.min_by(TS, deal_id).alias("round_start"),
+            *[F.min_by(c, deal_id).alias(c) for c in K],
+            F.min(F.when(is_end, F.col(TS))).alias("round_end"),
             F.max(F.when(F.col("message_type_id") == PICK, F.col(TS))).alias("_last_pick"),
         )
         .filter(F.col("start_event_id").isNotNull())
-        .select("end_event_id", "start_event_id", "_s.*", "_last_pick")
     )
 
-    reshuffles = (
-        in_round.filter(F.col("message_type_id") == DEAL)
-        .select("end_event_id", "event_id", TS, "hand_shuffled_card_ids", "match_end_card_ids")
-        .join(starts.select("end_event_id", "start_event_id", "round_start"), "end_event_id")
-        .filter((F.col(TS) >= F.col("round_start")) & (F.col("event_id") != F.col("start_event_id")))
+    hands = F.struct(F.col("hand_shuffled_card_ids").alias("hand"), F.col("match_end_card_ids").alias("special"))
+    reshuffle_id = F.when(is_deal & (F.col("event_id") != F.col("start_event_id")), F.col("event_id"))
+    rounds_of_deals = (
+        in_round.filter(is_deal | is_end)
+        .select("end_event_id", "event_id", F.col(TS).alias("_at"), "message_type_id", "message_type",
+                "hand_shuffled_card_ids", "match_end_card_ids")
+        .join(starts, "end_event_id")
+        .filter(F.col("_at") >= F.col("round_start"))
         .groupBy("end_event_id")
         .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.max("event_id").alias("last_reshuffle_event_id"),
-            F.max_by(
-                F.struct(
-                    F.col("hand_shuffled_card_ids").alias("hand"),
-                    F.col("match_end_card_ids").alias("special"),
-                ),
-                F.col("event_id"),
-            ).alias("_last"),
+            *[F.first(c).alias(c) for c in starts.columns if c != "end_event_id"],
+            F.first(F.when(is_deal & (F.col("event_id") == F.col("start_event_id")), hands), ignorenulls=True).alias("_first"),
+            F.first(F.when(is_end, F.col("message_type")), ignorenulls=True).alias("outcome"),
+            F.count(reshuffle_id).alias("reshuffle_count"),
+            F.max(reshuffle_id).alias("last_reshuffle_event_id"),
+            F.max_by(hands, reshuffle_id).alias("_last"),
         )
+        .withColumns({"first_hand": F.col("_first.hand"), "first_special_hand": F.col("_first.special")})
     )
     picks = in_round.filter(F.col("message_type_id") == PICK).select(
         "end_event_id", F.col(TS).alias("_picked_at"), F.col("selected_card_id").alias("picked_card_id")
@@ -179,13 +161,12 @@ def rounds(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> D
 
     # Adaptive execution splits a round of very many picks, as both sides of their inner join
     # come straight from a shuffle: the rounds are read back, not aggregated in the same stage.
-    whole = materialize(starts.join(reshuffles, "end_event_id", "left"))
+    whole = materialize(rounds_of_deals)
     has_pick = F.coalesce(F.col("_last_pick") >= F.col("round_start"), F.lit(False))
     picked = picks.join(whole.filter(has_pick), "end_event_id").filter(F.col("_picked_at") >= F.col("round_start"))
     unpicked = whole.filter(~has_pick).withColumn("picked_card_id", F.lit(None).cast(picks.schema["picked_card_id"].dataType))
 
-    count = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
-    reshuffled = count > 0
+    reshuffled = F.col("reshuffle_count") > 0
     return (
         picked.drop("_picked_at").unionByName(unpicked)
         .select(
@@ -198,7 +179,7 @@ def rounds(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> D
             "round_start",
             "round_end",
             seconds_between(F.col("round_start"), F.col("round_end")).alias("duration_seconds"),
-            count.alias("reshuffle_count"),
+            "reshuffle_count",
             "first_hand",
             "first_special_hand",
             F.when(reshuffled, F.col("_last.hand")).otherwise(F.col("first_hand")).alias("final_hand"),

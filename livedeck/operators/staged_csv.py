@@ -35,7 +35,7 @@ def field_value(raw: Column, quoted: bool = True) -> Column:
         return F.when((raw != "") & (raw != F.lit(NULL_MARKER)), raw)
     unquoted = F.replace(F.regexp_extract(raw, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     return (
-        F.when(raw.rlike(QUOTED_FIELD), unquoted)
+        F.when(raw.startswith('"') & raw.rlike(QUOTED_FIELD), unquoted)
         .when((raw == "") | (raw == F.lit(NULL_MARKER)), F.lit(None).cast("string"))
         .otherwise(raw)
     )

@@ -46,6 +46,16 @@ def restore(c: Column) -> Column:
     return F.when(c != NULL_KEY_PART, c).cast("short")
 
 
+def with_parts(df: DataFrame, ts: str, bucket_seconds: int) -> DataFrame:
+    """Add key surrogates, the time bucket and the time in microseconds."""
+    return (
+        df.withColumn("_sk", surrogate(F.col("season_id")))
+        .withColumn("_gk", surrogate(F.col("game_id")))
+        .withColumn("_tb", time_bucket(F.col(ts), bucket_seconds))
+        .withColumn("_us", F.unix_micros(F.col(ts)))
+    )
+
+
 def with_layout(df: DataFrame, ts: str = "timestamp_utc",
                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS, checkpoint: bool = True) -> DataFrame:
     """Add key surrogates, the time bucket and epoch columns, then partition by (K, bucket).
@@ -56,13 +66,7 @@ def with_layout(df: DataFrame, ts: str = "timestamp_utc",
     so the windows, the summary aggregation and the summary join add no shuffle of events.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = (
-        df.withColumn("_sk", surrogate(F.col("season_id")))
-        .withColumn("_gk", surrogate(F.col("game_id")))
-        .withColumn("_tb", time_bucket(F.col(ts), bucket_seconds))
-        .withColumn("_us", F.unix_micros(F.col(ts)))
-        .repartition(n, *PART_COLS)
-    )
+    laid = with_parts(df, ts, bucket_seconds).repartition(n, *PART_COLS)
     return materialize_bucketed(laid, PART_COLS, n) if checkpoint else laid
 
 

@@ -19,6 +19,7 @@ from livedeck import TIMELINE_KEY
 from livedeck.operators import rounds as rounds_ops
 from livedeck.operators import sessions as session_ops
 from livedeck.operators.staged_csv import merge_delivery, parse_event_lines
+from livedeck.operators.timeline import materialize
 from livedeck.runtime import checkpoint_root
 from livedeck.schemas import EVENT_COLUMNS
 from livedeck.sources.tables import read_table
@@ -103,19 +104,20 @@ def timelines_of_delivery(stored_events: DataFrame, lines: DataFrame) -> tuple[D
     """The keys that a staged delivery touches, and their events before and after it.
 
     The touched keys come from the delivery; their events after the merge are the stored
-    events of those keys with the delivery's versions applied.
+    events of those keys with the delivery's versions applied. Lines and events are stored, as
+    each is read several times: a line is parsed once.
     """
     checkpoint_root(stored_events.sparkSession)
-    parsed = parse_event_lines(lines)
+    parsed = materialize(parse_event_lines(lines))
     winners, keys = delivery_changes(stored_events, parsed)
     keys = keys.checkpoint()
-    stored_of_keys = _semi_on_keys(stored_events.select(*EVENT_COLUMNS), keys, "left_semi")
+    stored_of_keys = materialize(_semi_on_keys(stored_events.select(*EVENT_COLUMNS), keys, "left_semi"))
     # Null-safe: a delivered event without an id is an event of its keys like any other.
     winning = _semi_on_keys(winners, keys, "left_semi").select(F.col("event_id").alias("_winner"))
     delivered_of_keys = parsed.join(winning, F.col("event_id").eqNullSafe(F.col("_winner")), "left_semi")
     events_of_keys = merge_delivery(stored_of_keys, delivered_of_keys)
     # Events whose new version moved to another key leave the keys they came from.
-    return keys, stored_of_keys, _semi_on_keys(events_of_keys, keys, "left_semi").select(*EVENT_COLUMNS)
+    return keys, stored_of_keys, materialize(_semi_on_keys(events_of_keys, keys, "left_semi").select(*EVENT_COLUMNS))
 
 
 def refresh_from_delivery(stored_events: DataFrame, lines: DataFrame, table: str,

@@ -90,3 +90,9 @@ def test_a_round_with_most_picks_is_split(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_rounds_shuffle_events_once_before_they_are_tagged(spark):
+    tagged = rounds_ops.tag_round_ends(events_df(spark, [event(1, 0), event(2, 9, 2)]), checkpoint=False)
+    plan = _plan(tagged)
+    assert "livedeck_scratch.layout" not in plan and "Join" not in plan
