@@ -1,67 +1,82 @@
 """Live event-time window counts over the event stream.
 
-Each query keeps two pieces of state in Spark's state store: the distinct tokens already
-counted (event ids, or viewers of a window), so a repeated event counts once, and the
-per-window counts. Late events count in the window of their own time however late they
-arrive, so no watermark evicts state. The complete result is rewritten to the output table
-at each micro-batch, and progress lives in the query's checkpoint, so a restarted query
-resumes where it stopped.
+Each event gives tokens (its id, or its viewer in a window), and each token counts once. Per
+micro-batch, the tokens that no earlier batch had are stored with their counts, in a folder of the
+batch; a batch replayed after a stop overwrites its own. The result is the sum of all batches'
+counts, so late events count in the window of their own time however late they arrive. A batch
+compares its tokens only with stored ones of the days that it touches. Tokens lie in files, not in
+the executors' memory, so the history may be of any length.
 """
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from livedeck.functions.timefn import utc_date
 from livedeck.operators.rounds import TERMINALS
 from livedeck.storage import save_table
 
 
-def outcome_counts_per_minute(stream: DataFrame) -> DataFrame:
-    """Terminal events per game, one-minute window and outcome type, each event id once."""
-    outcomes = (
-        stream.filter(F.col("timestamp_utc").isNotNull() & F.col("message_type_id").between(TERMINALS[0], TERMINALS[-1]))
-        .select("event_id", "game_id", "message_type_id", "timestamp_utc")
-        .dropDuplicates(["event_id"])
-    )
-    return (
-        outcomes.groupBy("game_id", F.window("timestamp_utc", "1 minute").alias("w"), "message_type_id")
-        .agg(F.count(F.lit(1)).alias("events"))
-        .select("game_id", F.col("w.start").alias("window_start"),
-                F.col("message_type_id").alias("outcome_type_id"), "events")
-    )
-
-
-def active_viewers_5min(stream: DataFrame) -> DataFrame:
-    """Distinct viewers and distinct events per game and five-minute window.
-
-    Every event yields two tokens, its viewer and its id, tagged by kind and window; one
-    deduplication keeps each token once and one aggregation counts them per window.
-    """
-    ev = stream.filter(F.col("user_id").isNotNull() & F.col("timestamp_utc").isNotNull()).select(
-        "game_id", F.window("timestamp_utc", "5 minutes").start.alias("window_start"), "user_id", "event_id"
-    )
-    tokens = ev.select(
-        "game_id", "window_start",
-        F.explode(F.array(
-            F.struct(F.lit("v").alias("kind"), F.col("user_id").alias("token")),
-            F.struct(F.lit("e").alias("kind"), F.col("event_id").alias("token")),
-        )).alias("_t"),
-    ).select("game_id", "window_start", "_t.kind", "_t.token")
-    return (
-        tokens.dropDuplicates(["game_id", "window_start", "kind", "token"])
-        .groupBy("game_id", "window_start")
-        .agg(F.count_if(F.col("kind") == "v").alias("viewers"), F.count_if(F.col("kind") == "e").alias("events"))
-    )
-
-
-def run_to_table(counts: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain ``counts`` in ``table``: the complete result replaces the table each batch."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        save_table(batch.write.mode("overwrite").format("parquet"), batch.sparkSession, table)
-
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
+def outcome_tokens(events: DataFrame) -> DataFrame:
+    """Terminal events with their game, one-minute window and outcome type."""
+    return events.filter(
+        F.col("timestamp_utc").isNotNull() & F.col("message_type_id").between(TERMINALS[0], TERMINALS[-1])
+    ).select("game_id", F.window("timestamp_utc", "1 minute").start.alias("window_start"),
+             F.col("message_type_id").alias("outcome_type_id"), F.lit("events").alias("kind"), F.col("event_id").alias("token"))
+
+
+def viewer_tokens(events: DataFrame) -> DataFrame:
+    """Viewers and events with their game and five-minute window."""
+    ev = events.filter(F.col("user_id").isNotNull() & F.col("timestamp_utc").isNotNull()).select(
+        "game_id", F.window("timestamp_utc", "5 minutes").start.alias("window_start"), "user_id", "event_id")
+    return ev.select("game_id", "window_start", F.lit("viewers").alias("kind"), F.col("user_id").alias("token")).unionByName(
+        ev.select("game_id", "window_start", F.lit("events").alias("kind"), F.col("event_id").alias("token")))
+
+
+def count_batch(batch: DataFrame, batch_id: int, tokens: Callable[[DataFrame], DataFrame], kinds: list[str], store: str,
+                table: str) -> None:
+    """Add the tokens that are new in one micro-batch to the counts in ``table``."""
+    spark = batch.sparkSession
+    found = tokens(batch).distinct().withColumn("day", utc_date(F.col("window_start")))
+    place = [c for c in found.columns if c not in ("kind", "token", "day")]
+    seen, counts = posixpath.join(store, "tokens"), posixpath.join(store, "counts")
+    if batch_id > 0:
+        days = [r.day for r in found.select("day").distinct().collect()]
+        earlier = spark.read.parquet(seen).where(
+            (F.col("batch_id") < batch_id) & F.col("day").isin(days))
+        names = [c for c in found.columns if c != "day"]
+        earlier = earlier.select(*[F.col(c).alias(f"_{c}") for c in names])
+        found = found.join(earlier, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in names], "left_anti")
+    own = f"batch_id={batch_id}"
+    found.write.mode("overwrite").parquet(posixpath.join(seen, own))
+    new = spark.read.schema(found.schema).parquet(posixpath.join(seen, own))
+    new.groupBy(*place).agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds]).write.mode(
+        "overwrite").parquet(posixpath.join(counts, own))
+    total = spark.read.parquet(counts).where(F.col("batch_id") <= batch_id).groupBy(*place).agg(
+        *[F.sum(kind).alias(kind) for kind in kinds])
+    save_table(total.write.mode("overwrite").format("parquet"), spark, table)
+
+
+def _maintain(stream: DataFrame, tokens: Callable[[DataFrame], DataFrame], kinds: list[str], store: str, table: str,
+              checkpoint: str, available_now: bool) -> StreamingQuery:
+    def each(batch: DataFrame, batch_id: int) -> None:
+        count_batch(batch, batch_id, tokens, kinds, store, table)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def maintain_outcome_counts(stream: DataFrame, store: str, table: str, checkpoint: str, available_now: bool = True):
+    """Keep ``table`` at the terminal events per game, one-minute window and outcome type."""
+    return _maintain(stream, outcome_tokens, ["events"], store, table, checkpoint, available_now)
+
+
+def maintain_active_viewers(stream: DataFrame, store: str, table: str, checkpoint: str, available_now: bool = True):
+    """Keep ``table`` at the distinct viewers and events per game and five-minute window."""
+    return _maintain(stream, viewer_tokens, ["viewers", "events"], store, table, checkpoint, available_now)

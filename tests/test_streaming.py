@@ -15,7 +15,7 @@ from livedeck.operators import rounds as rounds_ops
 from livedeck.operators import sessions as session_ops
 from livedeck.operators.staged_csv import merge_delivery, parse_event_lines
 from livedeck.schemas import EVENT_COLUMNS
-from livedeck.streaming import ingest, timelines
+from livedeck.streaming import ingest, timelines, windows
 from livedeck.streaming.sources import event_stream
 from tests.builders import event, events_df
 
@@ -135,3 +135,13 @@ def test_a_batch_recomputes_only_what_it_can_change(spark, scratch_dir, name):
     assert fed == [40, 4]
     spark.catalog.refreshTable(f"settled_{name}")
     assert _same(spark.table(f"settled_{name}").drop("key_bucket"), model(events_df(spark, early + late)))
+
+
+def test_window_counts_keep_only_new_tokens_of_a_batch(spark, scratch_dir):
+    # The second batch repeats an event and a viewer, brings a late event, and is replayed.
+    batches = [[event(1, 0), event(2, 400)], [event(2, 400), event(3, 10), event(4, 20, user_id=2)]]
+    for i in (0, 1, 1):
+        windows.count_batch(events_df(spark, batches[i]), i, windows.viewer_tokens, ["viewers", "events"], scratch_dir, "window_counts_test")
+    spark.catalog.refreshTable("window_counts_test")
+    assert sorted((r.viewers, r.events) for r in spark.table("window_counts_test").collect()) == [(1, 1), (2, 3)]
+    assert spark.read.parquet(os.path.join(scratch_dir, "tokens", "batch_id=1")).count() == 3
